@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermoflow.functions.pandas_io import double_columns, mark_nans, restore_nans, wire_schema
 from thermoflow.operators.routing import above
 
 
@@ -47,11 +48,13 @@ def python_filter(df: DataFrame, fn: Callable[[pd.DataFrame], pd.Series], column
 def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType) -> DataFrame:
     """Zero or more output rows per input row from ``fn`` on Arrow batches of rows."""
 
+    doubles = double_columns(schema)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield fn(batch)
+            yield mark_nans(fn(batch), doubles)
 
-    return df.mapInPandas(run, schema)
+    return restore_nans(df.mapInPandas(run, wire_schema(schema)), schema)
 
 
 def side_outputs(tagged: DataFrame, names: list[str], tag: str = "output") -> dict[str, DataFrame]:
@@ -91,14 +94,23 @@ def window_reduce(
     def reduce_frame(frame: pd.DataFrame) -> pd.DataFrame:
         return frame.groupby(group, sort=False, as_index=False)[out].agg(lambda s: red(s.to_numpy()))
 
+    wired = wire_schema(schema)
+    doubles = double_columns(schema)
+
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        partials = [reduce_frame(b) for b in batches if len(b)]
+        partials = []
+        for b in batches:
+            if len(b):
+                if out + "__is_nan" in b.columns:
+                    b = b.assign(**{out: np.where(b[out + "__is_nan"].fillna(False), np.nan, b[out])}).drop(columns=[out + "__is_nan"])
+                partials.append(reduce_frame(b))
         if partials:
-            yield reduce_frame(pd.concat(partials, ignore_index=True))
+            yield mark_nans(reduce_frame(pd.concat(partials, ignore_index=True)), doubles)
 
     # Phase 1 reduces within each input partition; phase 2 co-locates each group's
     # partials (at most one per partition) and reduces them.
-    return pairs.mapInPandas(combine, schema).repartition(*group).mapInPandas(combine, schema)
+    phase1 = pairs.mapInPandas(combine, wired)
+    return restore_nans(phase1.repartition(*group).mapInPandas(combine, wired), schema)
 
 
 def keyed_fold_batch(
@@ -116,6 +128,8 @@ def keyed_fold_batch(
     The same fold runs on streams with ``thermoflow.streaming.folds.keyed_fold``.
     """
 
+    doubles = double_columns(out_schema)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
         for batch in batches:
@@ -130,6 +144,7 @@ def keyed_fold_batch(
                 out, state = fold(k, rows, state)
                 outs.append(out)
             if outs:
-                yield pd.concat(outs, ignore_index=True)
+                yield mark_nans(pd.concat(outs, ignore_index=True), doubles)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, out_schema)
+    wired = df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, wire_schema(out_schema))
+    return restore_nans(wired, out_schema)

@@ -360,11 +360,22 @@ def _live_rising(key, chunks, state: GroupState):
     yield pd.DataFrame({"id": [key[0]] * len(fired), "fire_at": pd.Series(fired, dtype="int64")})
 
 
-def live_rising_alert(spark: SparkSession, folder: str, run_seconds: float = 8.0) -> DataFrame:
+def _wait_caught_up(query: StreamingQuery, limit_s: float) -> None:
+    """Poll until the query has processed a batch and has no new input waiting."""
+    deadline = time.monotonic() + limit_s
+    while time.monotonic() < deadline:
+        time.sleep(0.5)
+        status = query.status
+        if query.recentProgress and not status["isDataAvailable"] and not status["isTriggerActive"]:
+            return
+
+
+def live_rising_alert(spark: SparkSession, folder: str, hold_s: float = 3.0, limit_s: float = 600.0) -> DataFrame:
     """Rising alert with a 3-second timer on the processing clock.
 
-    Runs with a 1-second processing-time trigger for ``run_seconds`` (timers fire in the
-    micro-batches after their deadline) and returns the alerts written so far.
+    Runs with a 1-second processing-time trigger until the landed input is processed,
+    keeps running for the hold plus two seconds so pending timers fire, then stops
+    (a processing-clock query never ends by itself).  Returns the alerts written.
     """
     run = Run(spark, "live_rising_alert")
     readings = parsed_readings(_line_stream(spark, folder, trim_id=False), ["line_no"])
@@ -372,10 +383,11 @@ def live_rising_alert(spark: SparkSession, folder: str, run_seconds: float = 8.0
         _live_rising, "id string, fire_at long", "last double, deadline long", "append", GroupStateTimeout.ProcessingTimeTimeout
     )
     query = to_files(out, run.out, run.checkpoint, available_now=False, processing_time="1 second")
-    query.processAllAvailable()
-    time.sleep(run_seconds)
-    query.processAllAvailable()
-    query.stop()
+    try:
+        _wait_caught_up(query, limit_s)
+        time.sleep(hold_s + 2.0)
+    finally:
+        query.stop()
     fired = spark.read.parquet(run.out)
     return fired.select(
         "id", F.timestamp_millis("fire_at").alias("fire_at"), F.concat(F.col("id"), F.lit(RISING_MESSAGE)).alias("message")

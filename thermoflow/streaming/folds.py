@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from thermoflow.functions.pandas_io import double_columns, mark_nans, restore_nans, wire_schema
+
 Fold = Callable[[tuple, pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple | None]]
 
 
@@ -34,7 +36,12 @@ def keyed_fold(
     out_schema: str,
     state_schema: str,
 ) -> DataFrame:
-    """Apply ``fold`` per key in ``order``, keeping its state across micro-batches."""
+    """Apply ``fold`` per key in ``order``, keeping its state across micro-batches.
+
+    NaN in the fold's double outputs survives the trip back to Spark.
+    """
+
+    doubles = double_columns(out_schema)
 
     def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable", ignore_index=True)
@@ -45,9 +52,12 @@ def keyed_fold(
                 state.remove()
         else:
             state.update(new_state)
-        yield out
+        yield mark_nans(out, doubles)
 
-    return stream.groupBy(*keys).applyInPandasWithState(run, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+    wired = stream.groupBy(*keys).applyInPandasWithState(
+        run, wire_schema(out_schema), state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+    return restore_nans(wired, out_schema)
 
 
 def jump_fold(
