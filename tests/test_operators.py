@@ -273,3 +273,31 @@ def test_topic_decode_and_parse(spark):
     good, bad = parse_records(df)
     assert sorted((r.topic_partition, r.rec_offset) for r in good.collect()) == [(0, 0), (1, 3)]
     assert len(bad.collect()) == 4
+
+
+def test_window_reduce_user_function(spark):
+    import numpy as np
+
+    from thermoflow.operators import custom
+
+    rows = [(0, "a", 100, 5.0), (1, "a", 104, 3.0), (2, "a", 109, 4.0), (3, "a", 110, 9.0), (4, "b", 105, 7.0), (5, "b", 101, float("nan"))]
+    df = with_event_time(spark.createDataFrame(rows, READING_SCHEMA)).repartition(3)
+    for fn in (np.minimum, lambda x, y: x if x < y else y):
+        got = sorted((r.id, int(r.window_start.timestamp()), r.value) for r in custom.window_reduce(df, fn, "10 seconds").collect())
+        assert got[:2] == [("a", 100, 3.0), ("a", 110, 9.0)]
+        if fn is np.minimum:
+            assert got[2][0] == "b" and math.isnan(got[2][2])
+    total = sorted((r.id, r.value) for r in custom.window_reduce(df.where("id = 'a'"), np.add, "1 day").collect())
+    assert total == [("a", 21.0)]
+
+
+def test_keyed_fold_batch_matches_window_form(spark):
+    from thermoflow.operators import custom
+    from thermoflow.streaming import folds
+
+    rows = [(i, "ab"[i % 2], i, t) for i, t in enumerate([35.0, 5.0, 45.0, 55.5, float("nan"), -6.0, 20.0, 9.0])]
+    df = spark.createDataFrame(rows, READING_SCHEMA).repartition(2)
+    out = custom.keyed_fold_batch(df, ["id"], ["seq"], folds.jump_fold(["seq", "id"]), "seq long, id string, previous_temperature double, temperature double")
+    a = sorted((r.seq, r.previous_temperature, r.temperature) for r in out.collect())
+    b = sorted((r.seq, r.previous_temperature, r.temperature) for r in alerts.jump_alerts(df).collect())
+    assert a == b

@@ -68,6 +68,23 @@ def _reducer(fn) -> Callable[[np.ndarray], float]:
     return lambda values: reduce(fn, values)
 
 
+# NumPy reductions that pandas' grouped kernels compute without a Python call per group
+# (NaN propagates, as with the ufunc itself).
+_GROUPED = {np.minimum: "min", np.maximum: "max", np.add: "sum", np.multiply: "prod"}
+
+
+def _grouped_reduce(frame: pd.DataFrame, group: list[str], out: str, fn) -> pd.DataFrame:
+    kernel = _GROUPED.get(fn)
+    grouped = frame.groupby(group, sort=False, as_index=False)
+    if kernel is None:
+        red = _reducer(fn)
+        return grouped[out].agg(lambda s: red(s.to_numpy()))
+    res = grouped[out].agg(kernel)
+    nan = frame.assign(_nan=np.isnan(frame[out].to_numpy(dtype=float))).groupby(group, sort=False, as_index=False)["_nan"].max()
+    res[out] = np.where(nan["_nan"].to_numpy(dtype=bool), np.nan, res[out].to_numpy(dtype=float))
+    return res
+
+
 def window_reduce(
     df: DataFrame,
     fn,
@@ -87,12 +104,11 @@ def window_reduce(
     """
     win = F.window(time_col, size, slide) if slide else F.window(time_col, size)
     pairs = df.select(key, win.start.alias("window_start"), win.end.alias("window_end"), F.col(value).cast("double").alias(out))
-    red = _reducer(fn)
     group = [key, "window_start", "window_end"]
     schema = pairs.schema
 
     def reduce_frame(frame: pd.DataFrame) -> pd.DataFrame:
-        return frame.groupby(group, sort=False, as_index=False)[out].agg(lambda s: red(s.to_numpy()))
+        return _grouped_reduce(frame, group, out, fn)
 
     wired = wire_schema(schema)
     doubles = double_columns(schema)
