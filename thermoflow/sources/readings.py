@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Millisecond values put in the seconds field by mistake have 13 digits; event-time work
@@ -17,6 +17,19 @@ from pyspark.sql import functions as F
 SECONDS_LIMIT = 10**11
 
 
+READINGS_DDL = "seq long, id string, ts_sec long, temperature double"
+
+
+def readings_from_rows(spark: SparkSession, rows: list[tuple[str, int, float]]) -> DataFrame:
+    """A readings frame from ``(id, ts_sec, temperature)`` tuples; ``seq`` is the list index."""
+    return spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], READINGS_DDL)
+
+
+def id_and_temperature(df: DataFrame) -> DataFrame:
+    """The ``(id, temperature)`` projection used before keying and windowing."""
+    return df.select("id", "temperature")
+
+
 def valid_readings(df: DataFrame, temp: str = "temperature") -> DataFrame:
     """Readings with a temperature (NaN included): a null temperature is incomplete."""
     return df.where(F.col(temp).isNotNull())
