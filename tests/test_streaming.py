@@ -176,3 +176,23 @@ def test_stream_jobs_equal_batch_jobs(spark, sf001):
         b = batch(spark, sf001)
         a = live(spark, sf001).select(*b.columns)
         assert_same_rows(spark_rows(a), spark_rows(b))
+
+
+def test_carried_prefix_over_micro_batches_equals_batch(spark, sf001, scratch):
+    from thermoflow.operators.ordered import keyed_prefix
+    from thermoflow.streaming.carried import carried_output, carried_prefix_stream
+
+    _land(sf001, "sensor_readings", "seq", scratch, parts=4)
+    stream = valid_readings(stream_table(spark, scratch, "sensor_readings", max_files_per_trigger=1)).select(
+        "seq", "id", "ts_sec", "temperature"
+    )
+    cols = ["seq", "id", "n", "temperature_prev", "ts_sec_first", "temperature_sum"]
+    q = carried_prefix_stream(
+        stream, ["id"], ["seq"], lambda d: d.select(*cols), f"{scratch}/carried", f"{scratch}/ck",
+        sums=["temperature"], lasts=["temperature"], firsts=["ts_sec"], count="n", max_group_rows=300,
+    )
+    run_until_idle(q)
+    assert len(q.recentProgress) >= 4
+    batch = valid_readings(read_table(spark, sf001, "sensor_readings")).select("seq", "id", "ts_sec", "temperature")
+    want = keyed_prefix(batch, ["id"], ["seq"], sums=["temperature"], lasts=["temperature"], firsts=["ts_sec"], count="n")
+    assert_same_rows(spark_rows(carried_output(spark, f"{scratch}/carried").select(*cols)), spark_rows(want.select(*cols)))

@@ -41,12 +41,19 @@ def jump_alerts(
     """
     order = order or ["seq"]
     out = keyed_prefix(df, [key], order, lasts=[value], max_group_rows=max_group_rows)
+    return jumps_from_previous(out, value, threshold, initial)
+
+
+def jumps_from_previous(
+    scanned: DataFrame, value: str = "temperature", threshold: float = JUMP_THRESHOLD, initial: float | None = None
+) -> DataFrame:
+    """The alert rows of a frame that carries ``<value>_prev`` (the key's previous value)."""
     prev = F.col(f"{value}_prev")
     if initial is not None:
         prev = F.coalesce(prev, F.lit(float(initial)))
     diff = F.col(value) - prev
     hit = diff.isNotNull() & ~F.isnan(diff) & (F.abs(diff) > F.lit(threshold))
-    return out.withColumn("previous_temperature", prev).where(hit).drop(f"{value}_prev")
+    return scanned.withColumn("previous_temperature", prev).where(hit).drop(f"{value}_prev")
 
 
 def _reading_kinds(value: Column, prev: Column) -> tuple[Column, Column]:

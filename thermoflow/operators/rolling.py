@@ -27,7 +27,12 @@ def rolling_sum(
     """
     order = order or ["seq"]
     out = keyed_prefix(df, [key], order, sums=[value], firsts=[ts], max_group_rows=max_group_rows)
-    return out.withColumn(ts, F.col(f"{ts}_first")).withColumn(value, F.col(f"{value}_sum")).drop(
+    return sum_from_scan(out, value, ts)
+
+
+def sum_from_scan(scanned: DataFrame, value: str = "temperature", ts: str = "ts_sec") -> DataFrame:
+    """Rolling-sum rows from a frame carrying ``<value>_sum`` and ``<ts>_first``."""
+    return scanned.withColumn(ts, F.col(f"{ts}_first")).withColumn(value, F.col(f"{value}_sum")).drop(
         f"{ts}_first", f"{value}_sum"
     )
 
@@ -50,10 +55,15 @@ def rolling_reduce(
     """
     order = order or ["seq"]
     out = keyed_prefix(df, [key], order, firsts=[ts], count="_n", max_group_rows=max_group_rows)
+    return reduce_from_scan(out, value, ts, step)
+
+
+def reduce_from_scan(scanned: DataFrame, value: str = "temperature", ts: str = "ts_sec", step: float = 10.0, n: str = "_n") -> DataFrame:
+    """Rolling-reduce rows from a frame carrying ``<ts>_first`` and the position ``n``."""
     return (
-        out.withColumn(ts, F.col(f"{ts}_first") + F.col("_n") - F.lit(1))
-        .withColumn(value, F.when(F.col("_n") == 1, F.col(value)).otherwise(F.col(value) + F.lit(step)))
-        .drop(f"{ts}_first", "_n")
+        scanned.withColumn(ts, F.col(f"{ts}_first") + F.col(n) - F.lit(1))
+        .withColumn(value, F.when(F.col(n) == 1, F.col(value)).otherwise(F.col(value) + F.lit(step)))
+        .drop(f"{ts}_first", n)
     )
 
 

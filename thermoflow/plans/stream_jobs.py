@@ -18,14 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from thermoflow.operators import routing, text, windows
-from thermoflow.operators.alerts import RISING_MESSAGE
-from thermoflow.operators.rolling import running_totals
+from thermoflow.operators.alerts import RISING_MESSAGE, jumps_from_previous
+from thermoflow.operators.rolling import reduce_from_scan, running_totals, sum_from_scan
 from thermoflow.session import new_run_dir
 from thermoflow.sources.kafka import decode_values, parse_records
 from thermoflow.sources.lines import malformed_lines, parsed_readings, tag_lines
 from thermoflow.sources.readings import event_time_readings, valid_readings
 from thermoflow.sources.tables import stream_table
 from thermoflow.streaming import folds
+from thermoflow.streaming.carried import carried_output, carried_prefix_stream
 from thermoflow.streaming.runner import latest, read_batch_output, run_until_idle, to_batch_outputs, to_changelog, to_files
 
 LINE_READING = ["line_no", "id", "ts_sec", "temperature"]
@@ -147,68 +148,61 @@ def kafka_reading_ingest(spark: SparkSession, folder: str) -> DataFrame:
 # --- keyed state ---------------------------------------------------------------------
 
 
+def _carried(spark: SparkSession, stream: DataFrame, job: str, keys, order, finish, **scans) -> DataFrame:
+    run = Run(spark, job)
+    run_until_idle(carried_prefix_stream(stream, keys, order, finish, run.out, run.checkpoint, **scans))
+    return carried_output(spark, run.out)
+
+
 def _jumps(spark, stream, keep, order, initial, job):
-    fold = folds.jump_fold(keep, initial=initial)
-    schema = ", ".join(f"{c} {stream.schema[c].dataType.simpleString()}" for c in keep)
-    out = folds.keyed_fold(
-        stream, ["id"], order, fold, f"{schema}, previous_temperature double, temperature double", "last double"
-    )
-    return _files(spark, out, Run(spark, job))
+    def finish(d: DataFrame) -> DataFrame:
+        return jumps_from_previous(d, initial=initial).select(*keep, "previous_temperature", "temperature")
+
+    return _carried(spark, stream, job, ["id"], order, finish, lasts=["temperature"])
 
 
 def jump_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Jump alerts over the line stream, per-sensor state kept across micro-batches."""
     readings = parsed_readings(_line_stream(spark, folder, trim_id=False), ["line_no"])
-    return _jumps(spark, readings, ["line_no", "id"], ["line_no"], None, "jump_alert").select(
-        "line_no", "id", "previous_temperature", "temperature"
-    )
+    return _jumps(spark, readings, ["line_no", "id"], ["line_no"], None, "jump_alert")
 
 
 def jump_alert_zero_seed(spark: SparkSession, folder: str) -> DataFrame:
     """Jump alerts over the line stream with the first reading compared with 0.0."""
     readings = parsed_readings(_line_stream(spark, folder, trim_id=False), ["line_no"])
-    return _jumps(spark, readings, ["line_no", "id"], ["line_no"], 0.0, "jump_alert_zero_seed").select(
-        "line_no", "id", "previous_temperature", "temperature"
-    )
+    return _jumps(spark, readings, ["line_no", "id"], ["line_no"], 0.0, "jump_alert_zero_seed")
 
 
 def kafka_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Jump alerts over the topic, ordered by create time, partition and offset."""
     readings, _ = parse_records(stream_table(spark, folder, "topic_records"))
-    return _jumps(spark, readings, ["topic_partition", "rec_offset", "id"], TOPIC_ORDER, None, "kafka_jump_alert").select(
-        "topic_partition", "rec_offset", "id", "previous_temperature", "temperature"
-    )
+    return _jumps(spark, readings, ["topic_partition", "rec_offset", "id"], TOPIC_ORDER, None, "kafka_jump_alert")
 
 
 def rolling_temperature_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Running sum per sensor after every reading, state kept across micro-batches."""
-    stream = _reading_stream(spark, folder)
-    out = folds.keyed_fold(
-        stream, ["id"], ["seq"], folds.rolling_sum_fold(["seq", "id"]),
-        "seq long, id string, ts_sec long, temperature double", "first_ts long, total double",
+    return _carried(
+        spark, _reading_stream(spark, folder), "rolling_temperature_sum", ["id"], ["seq"],
+        lambda d: sum_from_scan(d).select(*READING), sums=["temperature"], firsts=["ts_sec"],
     )
-    return _files(spark, out, Run(spark, "rolling_temperature_sum")).select(*READING)
 
 
 def rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor rolling reduce, state kept across micro-batches."""
-    stream = _reading_stream(spark, folder)
-    out = folds.keyed_fold(
-        stream, ["id"], ["seq"], folds.rolling_reduce_fold(["seq", "id"]),
-        "seq long, id string, ts_sec long, temperature double", "first_ts long, seen long",
+    return _carried(
+        spark, _reading_stream(spark, folder), "rolling_reduce", ["id"], ["seq"],
+        lambda d: reduce_from_scan(d).select(*READING), firsts=["ts_sec"], count="_n",
     )
-    return _files(spark, out, Run(spark, "rolling_reduce")).select(*READING)
 
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per word at each occurrence over the line stream."""
     lines = stream_table(spark, folder, "word_lines")
     toks = text.line_tokens(lines).where(F.length("token") > 0).withColumnRenamed("token", "word")
-    out = folds.keyed_fold(
-        toks, ["word"], ["line_no", "token_pos"], folds.occurrence_count_fold(["line_no", "token_pos", "word"]),
-        "line_no long, token_pos int, word string, count long", "seen long",
+    return _carried(
+        spark, toks, "stream_word_count", ["word"], ["line_no", "token_pos"],
+        lambda d: d.select("line_no", "token_pos", "word", "count"), count="count",
     )
-    return _files(spark, out, Run(spark, "stream_word_count")).select("line_no", "token_pos", "word", "count")
 
 
 def rising_alert(spark: SparkSession, folder: str) -> DataFrame:
