@@ -25,6 +25,7 @@ CASES = [
     (R.window_min_drop_late, R.LATE_DROPPING_MIN_SQL),
     (R.jump_alert_readings, R.READING_JUMPS_SQL),
     (R.routed_outputs_write, R.READING_ROUTES_SQL),
+    (R.redelivered_readings, R.REDELIVERED_READINGS_SQL),
     (L.ingest_reading_lines, L.TRIMMED_LINE_READINGS_SQL),
     (L.ingest_raw_id_readings, L.RAW_ID_LINE_READINGS_SQL),
     (L.freezing_split, L.FREEZING_ROUTES_SQL),

@@ -27,14 +27,21 @@ def high_filter(spark: SparkSession, folder: str) -> DataFrame:
     return routing.high_filter(read_table(spark, folder, "sensor_readings")).select(*READING_COLUMNS)
 
 
+def high_low_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings tagged with each output they belong to: ``high``, ``low`` and ``all``."""
+    split = routing.split_high_low(readings(spark, folder))
+    return routing.tag_outputs(split, {"high": ["high"], "low": ["low"], "all": ["high", "low"]})
+
+
 def high_low_split(spark: SparkSession, folder: str) -> DataFrame:
     """Readings labelled high or low, delivered as outputs ``high``, ``low`` and ``all``.
 
-    One row per reading per output; written partitioned by ``output`` the three
-    outputs land in separate folders from one scan.
+    One scan writes the three outputs to their own folders (``output=<name>``); the
+    result is the three outputs read back, one row per reading per output.
     """
-    split = routing.split_high_low(readings(spark, folder))
-    return routing.tag_outputs(split, {"high": ["high"], "low": ["low"], "all": ["high", "low"]})
+    path = new_run_dir(spark, "high_low_split") + "/outputs"
+    write_labelled(high_low_outputs(spark, folder), path)
+    return spark.read.parquet(path).select(*READING_COLUMNS, "output")
 
 
 def union_high_low(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,11 +56,28 @@ def connect_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_from_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Canonical readings with an event time; null temperatures are set aside."""
-    good, _set_aside = canonical_readings(read_table(spark, folder, "sensor_readings"))
+    """Canonical readings with an event time; readings with a null temperature are set
+    aside in their own table (``set_aside`` under the run folder)."""
+    good, set_aside = canonical_readings(read_table(spark, folder, "sensor_readings"))
+    write_table(set_aside, new_run_dir(spark, "readings_from_source") + "/set_aside")
     return good
 
 
+def redelivered_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings delivered more than once: same sensor, timestamp and temperature.
+
+    One row per repeated reading with how often it arrived and the arrival positions of
+    its first and last delivery.  A partial aggregation, so hot sensors cost nothing
+    extra; NaN temperatures group together.
+    """
+    df = readings(spark, folder)
+    return (
+        df.groupBy("id", "ts_sec", "temperature")
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+        .where(F.col("deliveries") > 1)
+    )
+
+
 def rolling_temperature_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Running temperature sum per sensor after every reading, with its first timestamp."""
     return rolling.rolling_sum(readings(spark, folder)).select(*READING_COLUMNS)
@@ -244,6 +268,11 @@ WHERE previous_temperature IS NOT NULL AND NOT (CAST(temperature - previous_temp
   AND abs(temperature - previous_temperature) > 10
 """
 
+REDELIVERED_READINGS_SQL = f"""
+SELECT id, ts_sec, temperature, count(*) AS deliveries, min(seq) AS first_seq, max(seq) AS last_seq
+FROM ({VALID_READINGS_SQL}) GROUP BY id, ts_sec, temperature HAVING count(*) > 1
+"""
+
 READING_ROUTES_SQL = f"""
 SELECT seq, CASE WHEN temperature > 30 AND NOT (CAST(temperature AS VARCHAR) LIKE '%nan') THEN 'high' ELSE 'low' END AS output
 FROM ({VALID_READINGS_SQL})

@@ -205,6 +205,20 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def start_rising_alert(
+    spark: SparkSession, folder: str, out: str, checkpoint: str, trigger: str | None = "5 seconds"
+) -> StreamingQuery:
+    """Long-running rising alert on the arrival clock; state and deadlines are saved with
+    every micro-batch (every ``trigger`` at most).  ``trigger=None`` runs to idle."""
+    readings = parsed_readings(_line_stream(spark, folder, trim_id=False), ["line_no", "arrived_at"])
+    readings = readings.withColumn("_clock", F.unix_micros("arrived_at"))
+    fired = folds.keyed_fold(
+        readings, ["id"], ["line_no"], folds.rising_fold("_clock", 3_000_000),
+        "id string, fire_at long", "last double, deadline long",
+    )
+    return to_files(fired, out, checkpoint, available_now=trigger is None, processing_time=trigger)
+
+
 def rising_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Rising alerts on the recorded arrival clock with state and deadlines in the checkpoint.
 
@@ -212,13 +226,7 @@ def rising_alert(spark: SparkSession, folder: str) -> DataFrame:
     input ends are read from the saved state and fire then.
     """
     run = Run(spark, "rising_alert")
-    readings = parsed_readings(_line_stream(spark, folder, trim_id=False), ["line_no", "arrived_at"])
-    readings = readings.withColumn("_clock", F.unix_micros("arrived_at"))
-    out = folds.keyed_fold(
-        readings, ["id"], ["line_no"], folds.rising_fold("_clock", 3_000_000),
-        "id string, fire_at long", "last double, deadline long",
-    )
-    run_until_idle(to_files(out, run.out, run.checkpoint))
+    run_until_idle(start_rising_alert(spark, folder, run.out, run.checkpoint, trigger=None))
     fired = spark.read.parquet(run.out)
     pending = (
         spark.read.format("statestore").load(run.checkpoint)
