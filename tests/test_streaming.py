@@ -4,7 +4,6 @@ import os
 import tempfile
 import time
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -196,3 +195,29 @@ def test_carried_prefix_over_micro_batches_equals_batch(spark, sf001, scratch):
     batch = valid_readings(read_table(spark, sf001, "sensor_readings")).select("seq", "id", "ts_sec", "temperature")
     want = keyed_prefix(batch, ["id"], ["seq"], sums=["temperature"], lasts=["temperature"], firsts=["ts_sec"], count="n")
     assert_same_rows(spark_rows(carried_output(spark, f"{scratch}/carried").select(*cols)), spark_rows(want.select(*cols)))
+
+
+def test_timer_processor_follows_its_rules(spark, sf0001):
+    from thermoflow.streaming.timers import rising_with_timers
+
+    got = _rows(rising_with_timers(spark, sf0001).select("id", F.unix_seconds("fire_at").alias("f")), ["id", "f"])
+    df = valid_readings(read_table(spark, sf0001, "sensor_readings")).where("ts_sec < 100000000000")
+    rows = df.select("seq", "id", "ts_sec", "temperature").orderBy("seq").collect()
+    # One micro-batch: each sensor's readings fire passed deadlines on its own clock;
+    # pending deadlines fire once the watermark (largest event time) reaches them.
+    state, fired = {}, []
+    for r in rows:
+        last, d = state.get(r.id, (0.0, None))
+        if d is not None and d <= r.ts_sec:
+            fired.append((r.id, d))
+            d = None
+        t = r.temperature
+        comparable = not (t != t or last != last)
+        if last == 0.0 or (comparable and t <= last):
+            d = None
+        elif comparable and t > last and d is None:
+            d = r.ts_sec + 3
+        state[r.id] = (t, d)
+    watermark = max(r.ts_sec for r in rows)
+    fired += [(i, d) for i, (_, d) in state.items() if d is not None and d <= watermark]
+    assert got == sorted(fired)

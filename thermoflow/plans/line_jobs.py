@@ -7,7 +7,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermoflow.operators import alerts, routing, windows
 from thermoflow.sources.lines import parse_lines, parsed_readings, tag_lines

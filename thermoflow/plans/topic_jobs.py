@@ -7,7 +7,6 @@ several partitions, so per-sensor order is ``(rec_time, topic_partition, rec_off
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermoflow.operators import alerts, windows
 from thermoflow.sources.kafka import decode_values, parse_records

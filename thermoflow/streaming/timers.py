@@ -39,23 +39,25 @@ class RisingTimerProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
         last = self.last.get()[0] if self.last.exists() else 0.0
-        deadline = self.deadline.get()[0] if self.deadline.exists() else None
-        fired = []
+        registered = self.deadline.get()[0] if self.deadline.exists() else None
+        deadline, fired = registered, []
         for ts, t in zip(batch["ts_sec"].to_numpy(dtype="int64"), batch["temperature"].to_numpy(dtype=float)):
             if deadline is not None and deadline <= int(ts) * 1000:
-                # The deadline passed before this reading: fire it now.
-                self.handle.deleteTimer(int(deadline))
+                # The deadline passed before this reading: it fires now.
                 fired.append(int(deadline) // 1000)
                 deadline = None
             comparable = not (t != t or last != last)
             if last == 0.0 or (comparable and t <= last):
-                if deadline is not None:
-                    self.handle.deleteTimer(int(deadline))
-                    deadline = None
+                deadline = None
             elif comparable and t > last and deadline is None:
                 deadline = int(ts) * 1000 + self.hold_ms
-                self.handle.registerTimer(deadline)
             last = float(t)
+        # Timers change at most twice per key and micro-batch.
+        if deadline != registered:
+            if registered is not None:
+                self.handle.deleteTimer(int(registered))
+            if deadline is not None:
+                self.handle.registerTimer(int(deadline))
         self.last.update((last,))
         if deadline is None:
             self.deadline.clear()
@@ -75,19 +77,26 @@ class RisingTimerProcessor(StatefulProcessor):
 def rising_with_timers(spark: SparkSession, folder: str) -> DataFrame:
     """Run ``RisingTimerProcessor`` over the readings stream; returns the fired alerts.
 
-    Needs the RocksDB state store provider, which is set for the session when no
-    provider has been chosen.
+    The processor API needs the RocksDB state store.  The query is started with it (a
+    query keeps the provider it started with in its checkpoint) and the session's
+    setting is put back afterwards.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
-    if not current or "HDFSBackedStateStoreProvider" in current:
-        spark.conf.set(key, ROCKSDB_PROVIDER)
     run = new_run_dir(spark, "keyed_process_timers")
     stream = event_time_readings(valid_readings(stream_table(spark, folder, "sensor_readings")))
     stream = stream.select("seq", "id", "ts_sec", "temperature", "event_time").withWatermark("event_time", "0 seconds")
     out = stream.groupBy("id").transformWithStateInPandas(
         statefulProcessor=RisingTimerProcessor(), outputStructType=OUT_SCHEMA, outputMode="Append", timeMode="EventTime"
     )
-    run_until_idle(to_files(out, f"{run}/out", f"{run}/checkpoint"))
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        query = to_files(out, f"{run}/out", f"{run}/checkpoint")
+    finally:
+        if current:
+            spark.conf.set(key, current)
+        else:
+            spark.conf.unset(key)
+    run_until_idle(query)
     fired = spark.read.parquet(f"{run}/out")
     return fired.select("id", F.timestamp_seconds("fire_at").alias("fire_at"), F.concat(F.col("id"), F.lit(RISING_MESSAGE)).alias("message"))
