@@ -221,3 +221,21 @@ def test_timer_processor_follows_its_rules(spark, sf0001):
     watermark = max(r.ts_sec for r in rows)
     fired += [(i, d) for i, (_, d) in state.items() if d is not None and d <= watermark]
     assert got == sorted(fired)
+
+
+def test_topic_window_partials_over_micro_batches(spark, sf001, scratch):
+    from thermoflow.operators import windows
+    from thermoflow.sources.kafka import parse_records
+    from thermoflow.sources.readings import event_time_readings
+    from thermoflow.streaming.runner import read_batch_output, to_batch_outputs
+
+    _land(sf001, "topic_records", "rec_time", scratch, parts=3)
+    readings, _ = parse_records(stream_table(spark, scratch, "topic_records", max_files_per_trigger=1))
+    timed = event_time_readings(readings)
+    q = to_batch_outputs(timed, {"partials": lambda b: windows.window_min(b, "10 seconds")}, f"{scratch}/out", f"{scratch}/ck")
+    run_until_idle(q)
+    assert len(q.recentProgress) >= 3
+    got = windows.merge_window_mins(read_batch_output(spark, f"{scratch}/out", "partials"))
+    batch, _ = parse_records(read_table(spark, sf001, "topic_records"))
+    want = windows.window_min(event_time_readings(batch), "10 seconds")
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))

@@ -38,6 +38,11 @@ def window_min(
     )
 
 
+def merge_window_mins(partials: DataFrame, key: str = "id", out: str = "min_temperature") -> DataFrame:
+    """Merge partial window minimums (several rows per key and window) into one row each."""
+    return partials.groupBy(key, *WINDOW_COLUMNS).agg(nan_aware_min(F.col(out)).alias(out))
+
+
 def stream_window_min(
     stream: DataFrame,
     size: str,

@@ -258,12 +258,21 @@ def word_count_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kafka_window_min(spark: SparkSession, folder: str) -> DataFrame:
-    """10-second minimum per sensor over the topic, updated per micro-batch; nothing dropped."""
+    """10-second minimum per sensor over the topic; nothing is dropped as late.
+
+    Records of one sensor interleave across partitions in no fixed order, so no
+    watermark can close a window.  Instead of keeping every window open in the state
+    store, each micro-batch writes its own partial minimums per (sensor, window), and
+    the result merges the partials: no state grows with the stream, and a replayed batch
+    rewrites its own partials.
+    """
     run = Run(spark, "kafka_window_min")
     readings, _ = parse_records(stream_table(spark, folder, "topic_records"))
-    mins = windows.window_min(event_time_readings(readings), "10 seconds")
-    run_until_idle(to_changelog(mins, run.out, run.checkpoint))
-    return latest(spark, run.out, ["id", "window_start"]).select("id", "window_start", "window_end", "min_temperature")
+    timed = event_time_readings(readings)
+    partials = {"partials": lambda b: windows.window_min(b, "10 seconds")}
+    run_until_idle(to_batch_outputs(timed, partials, run.out, run.checkpoint))
+    written = read_batch_output(spark, run.out, "partials", windows.window_min(timed, "10 seconds"))
+    return windows.merge_window_mins(written)
 
 
 def arrival_window_min(spark: SparkSession, folder: str) -> DataFrame:
