@@ -301,3 +301,20 @@ def test_keyed_fold_batch_matches_window_form(spark):
     a = sorted((r.seq, r.previous_temperature, r.temperature) for r in out.collect())
     b = sorted((r.seq, r.previous_temperature, r.temperature) for r in alerts.jump_alerts(df).collect())
     assert a == b
+
+
+def test_exported_text_folder_parses_back(spark, sf0001):
+    import tempfile
+
+    from thermoflow.plans import readings_jobs
+    from thermoflow.sources.sinks import write_text_lines
+    from thermoflow.sources.tables import read_text
+
+    df = readings_jobs.readings(spark, sf0001)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lines"
+    write_text_lines(df.select(format_readings(df).alias("value")), path)
+    expected = sorted((r.id, r.ts_sec, "NaN" if r.temperature != r.temperature else r.temperature) for r in df.collect())
+    back, bad = parse_lines(read_text(spark, path).withColumn("line_no", F.monotonically_increasing_id()), keep=["line_no"])
+    assert bad.count() == 0
+    got = sorted((r.id, r.ts_sec, "NaN" if r.temperature != r.temperature else r.temperature) for r in back.collect())
+    assert got == expected
