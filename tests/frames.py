@@ -19,7 +19,8 @@ def spark_rows(df: DataFrame) -> pd.DataFrame:
         F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) else F.col(f.name)
         for f in df.schema.fields
     ]
-    return df.select(*cols).toPandas()
+    table = df.select(*cols).toArrow()
+    return pd.DataFrame(table.to_pylist(), columns=table.column_names, dtype=object)
 
 
 def duck_rows(folder: str, sql: str) -> pd.DataFrame:
@@ -32,7 +33,10 @@ def duck_rows(folder: str, sql: str) -> pd.DataFrame:
         f'epoch_us("{name}") AS "{name}"' if str(typ).startswith("TIMESTAMP") else f'"{name}"'
         for name, typ in zip(rel.columns, rel.types)
     ]
-    return con.sql(f"SELECT {', '.join(exprs)} FROM ({sql})").df()
+    table = con.sql(f"SELECT {', '.join(exprs)} FROM ({sql})").arrow()
+    if hasattr(table, "read_all"):
+        table = table.read_all()
+    return pd.DataFrame(table.to_pylist(), columns=table.column_names, dtype=object)
 
 
 def _norm(v):

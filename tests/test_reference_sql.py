@@ -6,7 +6,9 @@ import pytest
 
 from frames import assert_same_rows, duck_rows, spark_rows
 from thermoflow.plans import line_jobs as L
+from thermoflow.plans import merged_jobs as M
 from thermoflow.plans import readings_jobs as R
+from thermoflow.plans import topic_jobs as K
 from thermoflow.plans import text_jobs as X
 
 CASES = [
@@ -35,6 +37,10 @@ CASES = [
     (L.tumbling_min_ascending, L.ASCENDING_10S_MIN_SQL),
     (L.tumbling_min_periodic, L.PERIODIC_5S_MIN_SQL),
     (L.sliding_min_bounded, L.BOUNDED_SLIDING_MIN_SQL),
+    (K.kafka_reading_ingest, K.TOPIC_INGEST_SQL),
+    (K.kafka_jump_alert, K.TOPIC_JUMPS_SQL),
+    (K.kafka_window_min, K.TOPIC_WINDOW_MIN_SQL),
+    (M.merged_readings, M.MERGED_READINGS_SQL),
     (X.line_tokens, X.LINE_TOKENS_SQL),
     (X.batch_word_count, X.WORD_COUNTS_SQL),
     (X.word_count_latest, X.NONEMPTY_WORD_COUNTS_SQL),

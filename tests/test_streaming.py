@@ -170,6 +170,15 @@ def test_stream_jobs_equal_batch_jobs(spark, sf001):
         (stream_jobs.arrival_window_min, line_jobs.arrival_window_min),
         (stream_jobs.stream_word_count, text_jobs.stream_word_count),
         (stream_jobs.kafka_read, topic_jobs.kafka_read),
+        (stream_jobs.jump_alert, line_jobs.jump_alert),
+        (stream_jobs.ingest_raw_id_readings, line_jobs.ingest_raw_id_readings),
+        (stream_jobs.resumable_freezing_split, line_jobs.freezing_split),
+        (stream_jobs.rolling_temperature_sum, readings_jobs.rolling_temperature_sum),
+        (stream_jobs.word_count_latest, text_jobs.word_count_latest),
+        (stream_jobs.kafka_reading_ingest, topic_jobs.kafka_reading_ingest),
+        (stream_jobs.tumbling_min_ascending, line_jobs.tumbling_min_ascending),
+        (stream_jobs.tumbling_min_periodic, line_jobs.tumbling_min_periodic),
+        (stream_jobs.sliding_min_bounded, line_jobs.sliding_min_bounded),
     ]
     for live, batch in pairs:
         b = batch(spark, sf001)

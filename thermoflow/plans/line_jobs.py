@@ -90,22 +90,27 @@ _TRIM = r"regexp_replace({}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 _DOUBLE_TEXT = r"'[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)'"
 
 
-def _parsed_lines_sql(trim_id: bool, need_timestamp: bool = True) -> str:
+def parsed_text_sql(source: str, keep: str, trim_id: bool, need_timestamp: bool = True) -> str:
+    """Reference SQL parsing the ``value`` text of ``source`` (a query) into readings."""
     ident = _TRIM.format("p[1]") if trim_id else "p[1]"
     ts_ok = "AND ts_sec IS NOT NULL" if need_timestamp else ""
     return f"""
-SELECT line_no, arrived_at, id, ts_sec, temperature FROM (
-  SELECT line_no, arrived_at, {ident} AS id,
+SELECT {keep}, id, ts_sec, temperature FROM (
+  SELECT {keep}, {ident} AS id,
          CASE WHEN regexp_full_match(ts_txt, '[+-]?[0-9]+') THEN TRY_CAST(ts_txt AS BIGINT) END AS ts_sec,
          CASE WHEN regexp_full_match(t_txt, {_DOUBLE_TEXT})
               THEN TRY_CAST(regexp_replace(t_txt, '[fFdD]$', '') AS DOUBLE) END AS temperature
-  FROM (SELECT line_no, arrived_at, p, {_TRIM.format("p[2]")} AS ts_txt, {_TRIM.format("p[3]")} AS t_txt
-        FROM (SELECT line_no, arrived_at, string_split(regexp_replace(value, ',+$', ''), ',') AS p FROM sensor_lines)
+  FROM (SELECT {keep}, p, {_TRIM.format("p[2]")} AS ts_txt, {_TRIM.format("p[3]")} AS t_txt
+        FROM (SELECT {keep}, string_split(regexp_replace(value, ',+$', ''), ',') AS p FROM ({source}))
         WHERE len(p) >= 3))
 WHERE temperature IS NOT NULL {ts_ok}
 """
 
 
+def _parsed_lines_sql(trim_id: bool, need_timestamp: bool = True) -> str:
+    return parsed_text_sql("SELECT * FROM sensor_lines", "line_no, arrived_at", trim_id, need_timestamp)
+
+
 TRIMMED_LINE_READINGS_SQL = f"SELECT line_no, id, ts_sec, temperature FROM ({_parsed_lines_sql(True)})"
 RAW_ID_LINE_READINGS_SQL = f"SELECT line_no, id, ts_sec, temperature FROM ({_parsed_lines_sql(False)})"
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.plans.line_jobs import line_readings
+from thermoflow.plans.line_jobs import TRIMMED_LINE_READINGS_SQL, line_readings
 from thermoflow.plans.readings_jobs import readings
-from thermoflow.plans.topic_jobs import topic_readings
+from thermoflow.plans.topic_jobs import TOPIC_INGEST_SQL, topic_readings
 from thermoflow.sources.readings import merge_sources
 from thermoflow.sources.tables import read_table
 
@@ -22,3 +22,14 @@ def merged_readings(spark: SparkSession, folder: str) -> DataFrame:
         F.col("topic_partition").alias("part_no"), F.col("rec_offset").alias("position"), "id", "ts_sec", "temperature"
     )
     return merge_sources({"readings": typed, "lines": lines, "topic": topic})
+
+
+# Reference SQL (DuckDB dialect), over views named after the tables.
+MERGED_READINGS_SQL = f"""
+SELECT 'readings' AS source, CAST(NULL AS INTEGER) AS part_no, seq AS position, id, ts_sec, temperature
+FROM sensor_readings WHERE temperature IS NOT NULL
+UNION ALL
+SELECT 'lines', CAST(NULL AS INTEGER), line_no, id, ts_sec, temperature FROM ({TRIMMED_LINE_READINGS_SQL})
+UNION ALL
+SELECT 'topic', topic_partition, rec_offset, id, ts_sec, temperature FROM ({TOPIC_INGEST_SQL})
+"""
