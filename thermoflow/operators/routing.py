@@ -81,15 +81,6 @@ def tag_outputs(split_df: DataFrame, outputs: dict[str, list[str]], routes: str
     return split_df.withColumn(out, F.explode(names)).drop(routes)
 
 
-def outputs_of(tagged: DataFrame, out: str = "output") -> dict[str, DataFrame]:
-    """Separate frames per output name of a tagged frame (each is a filter on ``out``).
-
-    Names are read from the data with a distinct on a single column.
-    """
-    names = [r[0] for r in tagged.select(out).distinct().collect()]
-    return {n: tagged.where(F.col(out) == n).drop(out) for n in sorted(names)}
-
-
 def union_all(*frames: DataFrame) -> DataFrame:
     """Merge same-schema streams or tables by column name; duplicates stay."""
     return reduce(DataFrame.unionByName, frames)

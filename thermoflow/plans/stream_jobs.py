@@ -29,6 +29,13 @@ from thermoflow.streaming import folds
 from thermoflow.streaming.carried import carried_output, carried_prefix_stream
 from thermoflow.streaming.runner import latest, read_batch_output, run_until_idle, to_batch_outputs, to_changelog, to_files
 
+# Landed files per micro-batch.  Bounded batches keep a replayed batch, a cached batch
+# and a hot key's rows of one batch to a known size however much has landed.
+FILES_PER_TRIGGER = 1024
+# Tighter for jobs whose state functions run in Python, where one key's rows of a
+# micro-batch form one pandas frame.
+PYTHON_STATE_FILES_PER_TRIGGER = 64
+
 LINE_READING = ["line_no", "id", "ts_sec", "temperature"]
 READING = ["seq", "id", "ts_sec", "temperature"]
 TOPIC_ORDER = ["rec_time", "topic_partition", "rec_offset"]
@@ -43,12 +50,12 @@ class Run:
         self.checkpoint = f"{self.root}/checkpoint"
 
 
-def _line_stream(spark: SparkSession, folder: str, trim_id: bool) -> DataFrame:
-    return tag_lines(stream_table(spark, folder, "sensor_lines"), trim_id=trim_id)
+def _line_stream(spark: SparkSession, folder: str, trim_id: bool, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    return tag_lines(stream_table(spark, folder, "sensor_lines", files_per_trigger), trim_id=trim_id)
 
 
 def _reading_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_readings(stream_table(spark, folder, "sensor_readings")).select(*READING)
+    return valid_readings(stream_table(spark, folder, "sensor_readings", FILES_PER_TRIGGER)).select(*READING)
 
 
 def _files(spark: SparkSession, stream: DataFrame, run: Run, partition_by: list[str] | None = None) -> DataFrame:
@@ -128,14 +135,14 @@ def resumable_freezing_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def kafka_read(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic record from the earliest offset with its body decoded."""
-    stream = decode_values(stream_table(spark, folder, "topic_records"))
+    stream = decode_values(stream_table(spark, folder, "topic_records", FILES_PER_TRIGGER))
     return _files(spark, stream, Run(spark, "kafka_read"))
 
 
 def kafka_reading_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Topic records to a readings table and a quarantine of bad records."""
     run = Run(spark, "kafka_reading_ingest")
-    records = stream_table(spark, folder, "topic_records")
+    records = stream_table(spark, folder, "topic_records", FILES_PER_TRIGGER)
     cols = ["topic_partition", "rec_offset", "id", "ts_sec", "temperature"]
     outputs = {
         "readings": lambda b: parse_records(b)[0].select(*cols),
@@ -175,7 +182,7 @@ def jump_alert_zero_seed(spark: SparkSession, folder: str) -> DataFrame:
 
 def kafka_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Jump alerts over the topic, ordered by create time, partition and offset."""
-    readings, _ = parse_records(stream_table(spark, folder, "topic_records"))
+    readings, _ = parse_records(stream_table(spark, folder, "topic_records", FILES_PER_TRIGGER))
     return _jumps(spark, readings, ["topic_partition", "rec_offset", "id"], TOPIC_ORDER, None, "kafka_jump_alert")
 
 
@@ -197,7 +204,7 @@ def rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per word at each occurrence over the line stream."""
-    lines = stream_table(spark, folder, "word_lines")
+    lines = stream_table(spark, folder, "word_lines", FILES_PER_TRIGGER)
     toks = text.line_tokens(lines).where(F.length("token") > 0).withColumnRenamed("token", "word")
     return _carried(
         spark, toks, "stream_word_count", ["word"], ["line_no", "token_pos"],
@@ -210,8 +217,8 @@ def start_rising_alert(
 ) -> StreamingQuery:
     """Long-running rising alert on the arrival clock; state and deadlines are saved with
     every micro-batch (every ``trigger`` at most).  ``trigger=None`` runs to idle."""
-    readings = parsed_readings(_line_stream(spark, folder, trim_id=False), ["line_no", "arrived_at"])
-    readings = readings.withColumn("_clock", F.unix_micros("arrived_at"))
+    lines = _line_stream(spark, folder, trim_id=False, files_per_trigger=PYTHON_STATE_FILES_PER_TRIGGER)
+    readings = parsed_readings(lines, ["line_no", "arrived_at"]).withColumn("_clock", F.unix_micros("arrived_at"))
     fired = folds.keyed_fold(
         readings, ["id"], ["line_no"], folds.rising_fold("_clock", 3_000_000),
         "id string, fire_at long", "last double, deadline long",
@@ -252,7 +259,7 @@ def sensor_running_totals(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Count per non-empty word, updated per micro-batch."""
     run = Run(spark, "word_count_latest")
-    counts = text.word_count(stream_table(spark, folder, "word_lines").select("value"), keep_empty=False)
+    counts = text.word_count(stream_table(spark, folder, "word_lines", FILES_PER_TRIGGER).select("value"), keep_empty=False)
     run_until_idle(to_changelog(counts, run.out, run.checkpoint))
     return latest(spark, run.out, ["word"]).select("word", "count")
 
@@ -267,7 +274,7 @@ def kafka_window_min(spark: SparkSession, folder: str) -> DataFrame:
     rewrites its own partials.
     """
     run = Run(spark, "kafka_window_min")
-    readings, _ = parse_records(stream_table(spark, folder, "topic_records"))
+    readings, _ = parse_records(stream_table(spark, folder, "topic_records", FILES_PER_TRIGGER))
     timed = event_time_readings(readings)
     partials = {"partials": lambda b: windows.window_min(b, "10 seconds")}
     run_until_idle(to_batch_outputs(timed, partials, run.out, run.checkpoint))
@@ -282,7 +289,7 @@ def arrival_window_min(spark: SparkSession, folder: str) -> DataFrame:
     the state of closed windows go; update mode keeps open windows visible.
     """
     run = Run(spark, "arrival_window_min")
-    tagged = tag_lines(stream_table(spark, folder, "sensor_lines"), trim_id=False, need_timestamp=False)
+    tagged = tag_lines(stream_table(spark, folder, "sensor_lines", FILES_PER_TRIGGER), trim_id=False, need_timestamp=False)
     readings = parsed_readings(tagged, ["arrived_at"]).withWatermark("arrived_at", "0 seconds")
     mins = windows.window_min(readings, "10 seconds", time_col="arrived_at")
     run_until_idle(to_changelog(mins, run.out, run.checkpoint))
@@ -336,7 +343,7 @@ def start_window_min(
 def live_arrival_window_min(spark: SparkSession, folder: str) -> DataFrame:
     """Minimum per sensor per 10 seconds of the processing clock, stamped as rows are read."""
     run = Run(spark, "live_arrival_window_min")
-    tagged = tag_lines(stream_table(spark, folder, "sensor_lines"), trim_id=False, need_timestamp=False)
+    tagged = tag_lines(stream_table(spark, folder, "sensor_lines", FILES_PER_TRIGGER), trim_id=False, need_timestamp=False)
     readings = parsed_readings(tagged, []).withColumn("ingest_time", F.current_timestamp())
     mins = windows.window_min(readings.withWatermark("ingest_time", "0 seconds"), "10 seconds", time_col="ingest_time")
     run_until_idle(to_changelog(mins, run.out, run.checkpoint))
@@ -389,7 +396,8 @@ def live_rising_alert(spark: SparkSession, folder: str, hold_s: float = 3.0, lim
     (a processing-clock query never ends by itself).  Returns the alerts written.
     """
     run = Run(spark, "live_rising_alert")
-    readings = parsed_readings(_line_stream(spark, folder, trim_id=False), ["line_no"])
+    lines = _line_stream(spark, folder, trim_id=False, files_per_trigger=PYTHON_STATE_FILES_PER_TRIGGER)
+    readings = parsed_readings(lines, ["line_no"])
     out = readings.groupBy("id").applyInPandasWithState(
         _live_rising, "id string, fire_at long", "last double, deadline long", "append", GroupStateTimeout.ProcessingTimeTimeout
     )

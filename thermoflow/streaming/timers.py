@@ -24,6 +24,8 @@ from thermoflow.streaming.runner import run_until_idle, to_files
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 OUT_SCHEMA = "id string, fire_at long"
+# Landed files per micro-batch: one key's rows of a batch are handled by one Python call.
+FILES_PER_TRIGGER = 64
 
 
 class RisingTimerProcessor(StatefulProcessor):
@@ -84,7 +86,7 @@ def rising_with_timers(spark: SparkSession, folder: str) -> DataFrame:
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     run = new_run_dir(spark, "keyed_process_timers")
-    stream = event_time_readings(valid_readings(stream_table(spark, folder, "sensor_readings")))
+    stream = event_time_readings(valid_readings(stream_table(spark, folder, "sensor_readings", FILES_PER_TRIGGER)))
     stream = stream.select("seq", "id", "ts_sec", "temperature", "event_time").withWatermark("event_time", "0 seconds")
     out = stream.groupBy("id").transformWithStateInPandas(
         statefulProcessor=RisingTimerProcessor(), outputStructType=OUT_SCHEMA, outputMode="Append", timeMode="EventTime"
