@@ -64,6 +64,7 @@ def test_running_word_count_per_occurrence(spark):
     assert [r.token_pos for r in rows if r.line_no == 3] == [1, 3]
 
 
+# Made-up sensor lines, deliberately malformed in the ways a line feed breaks.
 PARSE_CASES = [
     (" a , 1, 2.5", ("a", 1, 2.5), (" a ", 1, 2.5)),
     ("a,1,2.5,extra", ("a", 1, 2.5), ("a", 1, 2.5)),
