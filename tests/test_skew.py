@@ -90,3 +90,19 @@ def test_word_count_plan_combines_before_shuffle(spark):
 def test_ordered_scan_partitions_by_key_and_block(spark, skewed):
     plan = alerts.jump_alerts(skewed, max_group_rows=60)._jdf.queryExecution().executedPlan().toString()
     assert "_blk" in plan and "SinglePartition" not in plan
+
+
+def test_long_rising_runs_cut_into_pieces(spark):
+    # Made-up readings with long runs of rises, so runs span several pieces.
+    rows, seq = [], 0
+    for ident, n in [("a", 40), ("b", 7), ("c", 1)]:
+        t = 1.0
+        for i in range(n):
+            t = t + 0.5 if i % 13 else t - 3.0
+            rows.append((seq, ident, 1000 + 2 * i, t))
+            seq += 1
+    df = spark.createDataFrame(rows, SCHEMA)
+    whole = _collect(alerts.rising_alerts_event_clock(df), ["id", "fire_at"])
+    for k in (3, 11):
+        assert _collect(alerts.rising_alerts_event_clock(df, max_run_elements=k), ["id", "fire_at"]) == whole
+    assert len(whole) > 5

@@ -7,7 +7,9 @@ pending deadline) evaluated per run of readings between two non-rises.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow.operators.ordered import (
@@ -17,6 +19,7 @@ from thermoflow.operators.ordered import (
     global_prefix_max,
     keyed_prefix,
 )
+from thermoflow.session import cut_lineage
 
 JUMP_THRESHOLD = 10.0
 # Suffix of the rising alert's text, appended to the sensor id ("temperature keeps rising").
@@ -69,6 +72,36 @@ def _reading_kinds(value: Column, prev: Column) -> tuple[Column, Column]:
     return cancel, rise
 
 
+# Readings of one run folded in one group; longer runs are cut into pieces folded in turn.
+DEFAULT_MAX_RUN_ELEMENTS = 1_000_000
+
+
+def _fold_piece(hold: int):
+    """Fold of one piece of a run: ``(d, out)`` from the incoming deadline ``_d_in``."""
+
+    def step(acc: Column, e: Column) -> Column:
+        d = acc.getField("d")
+        fire = d.isNotNull() & (d <= e.getField("clock"))
+        out = F.when(fire, F.array_append(acc.getField("out"), d)).otherwise(acc.getField("out"))
+        d1 = F.when(fire, F.lit(None).cast("long")).otherwise(d)
+        d2 = (
+            F.when(e.getField("kind") == "C", F.lit(None).cast("long"))
+            .when((e.getField("kind") == "R") & d1.isNull(), e.getField("arm") + F.lit(hold))
+            .otherwise(d1)
+        )
+        return F.struct(d2.alias("d"), out.alias("out"))
+
+    init = F.struct(F.col("_d_in").alias("d"), F.array().cast("array<long>").alias("out"))
+    return F.aggregate(F.array_sort(F.col("_e")), init, step)
+
+
+def _fired(res: Column, last_piece: Column) -> Column:
+    """Deadlines a folded piece fires; the last piece of a run also fires what is pending
+    (a run that ends in a non-rise has nothing pending, so this is the end of input)."""
+    d, out = res.getField("d"), res.getField("out")
+    return F.when(last_piece & d.isNotNull(), F.array_append(out, d)).otherwise(out)
+
+
 def rising_alerts(
     df: DataFrame,
     clock: Column,
@@ -78,6 +111,7 @@ def rising_alerts(
     order: list[str] | None = None,
     value: str = "temperature",
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    max_run_elements: int = DEFAULT_MAX_RUN_ELEMENTS,
 ) -> DataFrame:
     """Deadlines that fire because a rise was not followed by a non-rise in time.
 
@@ -88,46 +122,51 @@ def rising_alerts(
     still pending at the end of input fire.  ``clock``, ``arm`` and ``hold`` share one
     integer unit; returns ``key, fire_at`` in that unit.
 
-    Between two non-rises nothing resets the state, so each such run is folded on its
-    own: the runs are numbered by a running count of non-rises, and each run's readings
-    are folded in order with a higher-order ``aggregate``.
+    A non-rise resets the deadline, so each run of readings up to and including the next
+    non-rise is folded on its own: runs are numbered by a running count of non-rises and
+    folded in order with a higher-order ``aggregate``.  A run longer than
+    ``max_run_elements`` is cut into pieces by position; the pieces are folded in turn,
+    each starting from the deadline the previous piece left, in as many passes as the
+    longest run needs (one for ordinary data).
     """
     order = order or ["seq"]
     base = df.select(key, *order, value, clock.alias("_clock"), arm.alias("_arm"))
-    first = keyed_prefix(base, [key], order, lasts=[value], max_group_rows=max_group_rows, keep_blocks=True)
+    first = keyed_prefix(base, [key], order, lasts=[value], count="_n", max_group_rows=max_group_rows, keep_blocks=True)
     prev = F.coalesce(F.col(f"{value}_prev"), F.lit(0.0))
     cancel, rise = _reading_kinds(F.col(value), prev)
     kind = F.when(cancel, F.lit("C")).when(rise, F.lit("R")).otherwise(F.lit("N"))
     first.df = first.df.withColumn("_kind", kind).withColumn("_c", cancel.cast("long"))
     runs = drop_blocks(keyed_prefix(first, sums=["_c"], keep_blocks=True))
-    runs = runs.withColumn("_run", F.col("_c_sum") - F.col("_c"))
+    runs = runs.withColumn("_run", F.col("_c_sum") - F.col("_c")).withColumn(
+        "_chunk", F.floor(F.col("_n") / F.lit(max_run_elements))
+    )
 
     elem = F.struct(*[F.col(c) for c in order], F.col("_clock").alias("clock"), F.col("_arm").alias("arm"), F.col("_kind").alias("kind"))
-    grouped = (
-        runs.groupBy(key, "_run")
+    wr = Window.partitionBy(key, "_run")
+    pieces = (
+        runs.groupBy(key, "_run", "_chunk")
         .agg(F.max((F.col("_kind") == "R").cast("int")).alias("_rises"), F.collect_list(elem).alias("_e"))
-        .where(F.col("_rises") == 1)
+        .withColumn("_run_rises", F.max("_rises").over(wr))
+        .where(F.col("_run_rises") == 1)
+        .withColumn("_piece", F.dense_rank().over(wr.orderBy("_chunk")) - 1)
+        .withColumn("_pieces", F.count(F.lit(1)).over(wr))
     )
-
-    def step(acc: Column, e: Column) -> Column:
-        d = acc.getField("d")
-        fire = d.isNotNull() & (d <= e.getField("clock"))
-        out = F.when(fire, F.array_append(acc.getField("out"), d)).otherwise(acc.getField("out"))
-        d1 = F.when(fire, F.lit(None).cast("long")).otherwise(d)
-        d2 = (
-            F.when(e.getField("kind") == "C", F.lit(None).cast("long"))
-            .when((e.getField("kind") == "R") & d1.isNull(), e.getField("arm") + F.lit(hold))
-            .otherwise(d1)
-        )
-        return F.struct(d2.alias("d"), out.alias("out"))
-
-    def finish(acc: Column) -> Column:
-        d = acc.getField("d")
-        return F.when(d.isNotNull(), F.array_append(acc.getField("out"), d)).otherwise(acc.getField("out"))
-
-    init = F.struct(F.lit(None).cast("long").alias("d"), F.array().cast("array<long>").alias("out"))
-    fired = F.aggregate(F.array_sort(F.col("_e")), init, step, finish)
-    return grouped.select(key, F.explode(fired).alias("fire_at"))
+    passes = pieces.agg(F.max("_pieces").alias("m")).first()["m"] or 0
+    fold = _fold_piece(hold)
+    if passes <= 1:
+        res = pieces.withColumn("_d_in", F.lit(None).cast("long")).select(key, fold.alias("_r"))
+        return res.select(key, F.explode(_fired(F.col("_r"), F.lit(True))).alias("fire_at"))
+
+    # Long runs: fold piece i of every run in pass i, from the deadline piece i - 1 left.
+    pieces = cut_lineage(pieces, "rising_alert_pieces")
+    outputs, carry = [], None
+    for i in range(passes):
+        cur = pieces.where(F.col("_piece") == i)
+        cur = cur.withColumn("_d_in", F.lit(None).cast("long")) if carry is None else cur.join(carry, [key, "_run"], "inner")
+        res = cut_lineage(cur.select(key, "_run", "_pieces", fold.alias("_r")), "rising_alert_pieces")
+        outputs.append(res.select(key, F.explode(_fired(F.col("_r"), F.col("_pieces") == i + 1)).alias("fire_at")))
+        carry = res.where(F.col("_pieces") > i + 1).select(key, "_run", F.col("_r.d").alias("_d_in"))
+    return reduce(DataFrame.unionByName, outputs)
 
 
 def rising_alerts_event_clock(
@@ -139,6 +178,7 @@ def rising_alerts_event_clock(
     value: str = "temperature",
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    max_run_elements: int = DEFAULT_MAX_RUN_ELEMENTS,
 ) -> DataFrame:
     """Rising alerts on event time: ``id, fire_at, message``.
 
@@ -147,7 +187,7 @@ def rising_alerts_event_clock(
     """
     order = order or ["seq"]
     clocked = global_prefix_max(df, order, ts, "_now", inclusive=True, rows_per_block=rows_per_block)
-    fired = rising_alerts(clocked, F.col("_now"), F.col(ts), hold_seconds, key, order, value, max_group_rows)
+    fired = rising_alerts(clocked, F.col("_now"), F.col(ts), hold_seconds, key, order, value, max_group_rows, max_run_elements)
     return fired.select(key, F.timestamp_seconds("fire_at").alias("fire_at"), F.concat(F.col(key), F.lit(RISING_MESSAGE)).alias("message"))
 
 
@@ -159,6 +199,7 @@ def rising_alerts_arrival_clock(
     arrived: str = "arrived_at",
     value: str = "temperature",
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    max_run_elements: int = DEFAULT_MAX_RUN_ELEMENTS,
 ) -> DataFrame:
     """Rising alerts on the recorded arrival clock: ``id, fire_at, message``.
 
@@ -166,5 +207,5 @@ def rising_alerts_arrival_clock(
     """
     order = order or ["seq"]
     now = F.unix_micros(F.col(arrived))
-    fired = rising_alerts(df, now, now, int(round(hold_seconds * 1_000_000)), key, order, value, max_group_rows)
+    fired = rising_alerts(df, now, now, int(round(hold_seconds * 1_000_000)), key, order, value, max_group_rows, max_run_elements)
     return fired.select(key, F.timestamp_micros("fire_at").alias("fire_at"), F.concat(F.col(key), F.lit(RISING_MESSAGE)).alias("message"))

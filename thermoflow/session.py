@@ -27,3 +27,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work root."""
     return f"{work_root(spark)}/thermoflow/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df, job: str):
+    """``df`` with its lineage cut: a reliable checkpoint when the session has a checkpoint
+    folder, otherwise a Parquet table written under the shared work root and read back."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    path = new_run_dir(spark, job) + "/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
