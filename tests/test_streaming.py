@@ -248,3 +248,36 @@ def test_topic_window_partials_over_micro_batches(spark, sf001, scratch):
     batch, _ = parse_records(read_table(spark, sf001, "topic_records"))
     want = windows.window_min(event_time_readings(batch), "10 seconds")
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+def test_rising_step_chained_over_chunks_equals_one_pass(spark, sf001):
+    raw = parsed_readings(tag_lines(read_table(spark, sf001, "sensor_lines"), trim_id=False), ["line_no", "arrived_at"])
+    bounds = sorted(r.line_no for r in raw.select("line_no").collect())
+    edges = [bounds[0] - 1] + [bounds[len(bounds) * i // 4] for i in (1, 2, 3)] + [bounds[-1]]
+    now = F.unix_micros("arrived_at")
+    state, fired = None, []
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        chunk = raw.where((F.col("line_no") > lo) & (F.col("line_no") <= hi))
+        f, state = alerts.rising_alerts_step(chunk, state, now, now, 3_000_000, order=["line_no"], max_group_rows=200, max_run_elements=4)
+        fired.append(f)
+        state = state.cache()
+    pending = state.where("deadline IS NOT NULL").select("id", F.col("deadline").alias("fire_at"))
+    got = fired[0]
+    for f in fired[1:] + [pending]:
+        got = got.unionByName(f)
+    want = alerts.rising_alerts_arrival_clock(raw, order=["line_no"]).select("id", F.unix_micros("fire_at").alias("fire_at"))
+    assert _rows(got, ["id", "fire_at"]) == _rows(want, ["id", "fire_at"])
+
+
+def test_rising_stream_over_micro_batches_equals_batch(spark, sf001, scratch):
+    _land(sf001, "sensor_lines", "line_no", scratch, parts=3)
+    out = f"{scratch}/rising"
+    q = run_until_idle(stream_jobs.start_rising_alert(spark, scratch, out, trigger=None, files_per_trigger=1))
+    assert q.lastProgress["batchId"] == 2
+    state = spark.read.parquet(f"{out}/state/batch_id=2")
+    got = spark.read.parquet(f"{out}/fired").drop("batch_id").unionByName(
+        state.where("deadline IS NOT NULL").select("id", F.col("deadline").alias("fire_at"))
+    )
+    raw = parsed_readings(tag_lines(read_table(spark, sf001, "sensor_lines"), trim_id=False), ["line_no", "arrived_at"])
+    want = alerts.rising_alerts_arrival_clock(raw, order=["line_no"]).select("id", F.unix_micros("fire_at").alias("fire_at"))
+    assert _rows(got, ["id", "fire_at"]) == _rows(want, ["id", "fire_at"])

@@ -102,37 +102,30 @@ def _fired(res: Column, last_piece: Column) -> Column:
     return F.when(last_piece & d.isNotNull(), F.array_append(out, d)).otherwise(out)
 
 
-def rising_alerts(
+def _rising_pieces(
     df: DataFrame,
     clock: Column,
     arm: Column,
     hold: int,
-    key: str = "id",
-    order: list[str] | None = None,
-    value: str = "temperature",
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-    max_run_elements: int = DEFAULT_MAX_RUN_ELEMENTS,
+    key: str,
+    order: list[str],
+    value: str,
+    max_group_rows: int,
+    max_run_elements: int,
+    state: DataFrame | None = None,
 ) -> DataFrame:
-    """Deadlines that fire because a rise was not followed by a non-rise in time.
-
-    Per key the state is the last temperature (starting at 0.0) and at most one
-    deadline.  For each reading, in ``order``: a pending deadline at or before the
-    reading's ``clock`` fires first; then a non-rise clears the deadline, and a rise with
-    no deadline arms one at ``arm + hold`` (a pending one is not extended).  Deadlines
-    still pending at the end of input fire.  ``clock``, ``arm`` and ``hold`` share one
-    integer unit; returns ``key, fire_at`` in that unit.
+    """Folded pieces of runs: ``key, _run, _piece, _pieces, _r`` with ``_r = (d, out)``.
 
-    A non-rise resets the deadline, so each run of readings up to and including the next
-    non-rise is folded on its own: runs are numbered by a running count of non-rises and
-    folded in order with a higher-order ``aggregate``.  A run longer than
-    ``max_run_elements`` is cut into pieces by position; the pieces are folded in turn,
-    each starting from the deadline the previous piece left, in as many passes as the
-    longest run needs (one for ordinary data).
+    ``state`` (``key, last, deadline``) seeds each key with the last temperature and the
+    pending deadline left by earlier input.
     """
-    order = order or ["seq"]
     base = df.select(key, *order, value, clock.alias("_clock"), arm.alias("_arm"))
     first = keyed_prefix(base, [key], order, lasts=[value], count="_n", max_group_rows=max_group_rows, keep_blocks=True)
-    prev = F.coalesce(F.col(f"{value}_prev"), F.lit(0.0))
+    prev = F.col(f"{value}_prev")
+    if state is not None:
+        first.df = first.df.join(state.select(key, F.col("last").alias("_last0"), F.col("deadline").alias("_d0")), key, "left")
+        prev = F.coalesce(prev, F.col("_last0"))
+    prev = F.coalesce(prev, F.lit(0.0))
     cancel, rise = _reading_kinds(F.col(value), prev)
     kind = F.when(cancel, F.lit("C")).when(rise, F.lit("R")).otherwise(F.lit("N"))
     first.df = first.df.withColumn("_kind", kind).withColumn("_c", cancel.cast("long"))
@@ -140,33 +133,111 @@ def rising_alerts(
     runs = runs.withColumn("_run", F.col("_c_sum") - F.col("_c")).withColumn(
         "_chunk", F.floor(F.col("_n") / F.lit(max_run_elements))
     )
+    carried = F.col("_d0") if state is not None else F.lit(None).cast("long")
 
     elem = F.struct(*[F.col(c) for c in order], F.col("_clock").alias("clock"), F.col("_arm").alias("arm"), F.col("_kind").alias("kind"))
     wr = Window.partitionBy(key, "_run")
+    # A run matters if it has a rise, or if it is a key's first run and a deadline is pending.
     pieces = (
         runs.groupBy(key, "_run", "_chunk")
-        .agg(F.max((F.col("_kind") == "R").cast("int")).alias("_rises"), F.collect_list(elem).alias("_e"))
+        .agg(
+            F.max((F.col("_kind") == "R").cast("int")).alias("_rises"),
+            F.collect_list(elem).alias("_e"),
+            F.first(carried, ignorenulls=True).alias("_d0"),
+        )
         .withColumn("_run_rises", F.max("_rises").over(wr))
-        .where(F.col("_run_rises") == 1)
+        .where((F.col("_run_rises") == 1) | ((F.col("_run") == 0) & F.col("_d0").isNotNull()))
         .withColumn("_piece", F.dense_rank().over(wr.orderBy("_chunk")) - 1)
         .withColumn("_pieces", F.count(F.lit(1)).over(wr))
     )
+    start = F.when((F.col("_run") == 0) & (F.col("_piece") == 0), F.col("_d0")).otherwise(F.lit(None).cast("long"))
     passes = pieces.agg(F.max("_pieces").alias("m")).first()["m"] or 0
     fold = _fold_piece(hold)
+    cols = [key, "_run", "_piece", "_pieces", fold.alias("_r")]
     if passes <= 1:
-        res = pieces.withColumn("_d_in", F.lit(None).cast("long")).select(key, fold.alias("_r"))
-        return res.select(key, F.explode(_fired(F.col("_r"), F.lit(True))).alias("fire_at"))
+        return pieces.withColumn("_d_in", start).select(*cols)
 
     # Long runs: fold piece i of every run in pass i, from the deadline piece i - 1 left.
-    pieces = cut_lineage(pieces, "rising_alert_pieces")
-    outputs, carry = [], None
+    pieces = cut_lineage(pieces.withColumn("_d_in", start), "rising_alert_pieces")
+    results, carry = [], None
     for i in range(passes):
         cur = pieces.where(F.col("_piece") == i)
-        cur = cur.withColumn("_d_in", F.lit(None).cast("long")) if carry is None else cur.join(carry, [key, "_run"], "inner")
-        res = cut_lineage(cur.select(key, "_run", "_pieces", fold.alias("_r")), "rising_alert_pieces")
-        outputs.append(res.select(key, F.explode(_fired(F.col("_r"), F.col("_pieces") == i + 1)).alias("fire_at")))
+        if carry is not None:
+            cur = cur.drop("_d_in").join(carry, [key, "_run"], "inner")
+        res = cut_lineage(cur.select(*cols), "rising_alert_pieces")
+        results.append(res)
         carry = res.where(F.col("_pieces") > i + 1).select(key, "_run", F.col("_r.d").alias("_d_in"))
-    return reduce(DataFrame.unionByName, outputs)
+    return reduce(DataFrame.unionByName, results)
+
+
+def rising_alerts(
+    df: DataFrame,
+    clock: Column,
+    arm: Column,
+    hold: int,
+    key: str = "id",
+    order: list[str] | None = None,
+    value: str = "temperature",
+    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    max_run_elements: int = DEFAULT_MAX_RUN_ELEMENTS,
+) -> DataFrame:
+    """Deadlines that fire because a rise was not followed by a non-rise in time.
+
+    Per key the state is the last temperature (starting at 0.0) and at most one
+    deadline.  For each reading, in ``order``: a pending deadline at or before the
+    reading's ``clock`` fires first; then a non-rise clears the deadline, and a rise with
+    no deadline arms one at ``arm + hold`` (a pending one is not extended).  Deadlines
+    still pending at the end of input fire.  ``clock``, ``arm`` and ``hold`` share one
+    integer unit; returns ``key, fire_at`` in that unit.
+
+    A non-rise resets the deadline, so each run of readings up to and including the next
+    non-rise is folded on its own: runs are numbered by a running count of non-rises and
+    folded in order with a higher-order ``aggregate``.  A run longer than
+    ``max_run_elements`` is cut into pieces by position; the pieces are folded in turn,
+    each starting from the deadline the previous piece left, in as many passes as the
+    longest run needs (one for ordinary data).
+    """
+    order = order or ["seq"]
+    res = _rising_pieces(df, clock, arm, hold, key, order, value, max_group_rows, max_run_elements)
+    last = F.col("_piece") == F.col("_pieces") - 1
+    return res.select(key, F.explode(_fired(F.col("_r"), last)).alias("fire_at"))
+
+
+def rising_alerts_step(
+    df: DataFrame,
+    state: DataFrame | None,
+    clock: Column,
+    arm: Column,
+    hold: int,
+    key: str = "id",
+    order: list[str] | None = None,
+    value: str = "temperature",
+    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    max_run_elements: int = DEFAULT_MAX_RUN_ELEMENTS,
+) -> tuple[DataFrame, DataFrame]:
+    """One step of the rising alert over a chunk of input that follows ``state``.
+
+    ``state`` has ``key, last, deadline`` (the last temperature and the pending
+    deadline, null when none) left by the earlier input.  Returns the deadlines fired in
+    this chunk (``key, fire_at``) and the new state; pending deadlines are not fired,
+    they stay in the state until a later reading or the end of input fires them.
+    """
+    order = order or ["seq"]
+    res = _rising_pieces(df, clock, arm, hold, key, order, value, max_group_rows, max_run_elements, state)
+    fired = res.select(key, F.explode(F.col("_r.out")).alias("fire_at"))
+    pending = res.where((F.col("_piece") == F.col("_pieces") - 1) & F.col("_r.d").isNotNull()).select(
+        key, F.col("_r.d").alias("_pending")
+    )
+    seen = df.groupBy(key).agg(F.max_by(F.col(value), F.struct(*order)).alias("_new_last"))
+    step = seen.join(pending, key, "left")
+    if state is None:
+        return fired, step.select(key, F.col("_new_last").alias("last"), F.col("_pending").alias("deadline"))
+    merged = state.join(step, key, "full_outer").select(
+        key,
+        F.when(F.col("_new_last").isNotNull() | F.col("last").isNull(), F.col("_new_last")).otherwise(F.col("last")).alias("last"),
+        F.when(F.col("_new_last").isNotNull() | F.col("last").isNull(), F.col("_pending")).otherwise(F.col("deadline")).alias("deadline"),
+    )
+    return fired, merged
 
 
 def rising_alerts_event_clock(

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from thermoflow.operators import routing, text, windows
-from thermoflow.operators.alerts import RISING_MESSAGE, jumps_from_previous
+from thermoflow.operators.alerts import RISING_MESSAGE, jumps_from_previous, rising_alerts_step
 from thermoflow.operators.rolling import reduce_from_scan, running_totals, sum_from_scan
 from thermoflow.session import new_run_dir
 from thermoflow.sources.kafka import decode_values, parse_records
@@ -213,33 +213,52 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_rising_alert(
-    spark: SparkSession, folder: str, out: str, checkpoint: str, trigger: str | None = "5 seconds"
+    spark: SparkSession, folder: str, out: str, trigger: str | None = "5 seconds", files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamingQuery:
-    """Long-running rising alert on the arrival clock; state and deadlines are saved with
-    every micro-batch (every ``trigger`` at most).  ``trigger=None`` runs to idle."""
-    lines = _line_stream(spark, folder, trim_id=False, files_per_trigger=PYTHON_STATE_FILES_PER_TRIGGER)
-    readings = parsed_readings(lines, ["line_no", "arrived_at"]).withColumn("_clock", F.unix_micros("arrived_at"))
-    fired = folds.keyed_fold(
-        readings, ["id"], ["line_no"], folds.rising_fold("_clock", 3_000_000),
-        "id string, fire_at long", "last double, deadline long",
-    )
-    return to_files(fired, out, checkpoint, available_now=trigger is None, processing_time=trigger)
+    """Long-running rising alert on the arrival clock.
+
+    Each micro-batch runs the batch fold over its readings, seeded per sensor with the
+    last temperature and pending deadline from the previous batch's state snapshot, and
+    writes its fired deadlines to ``out/fired/batch_id=<n>`` and the new state to
+    ``out/state/batch_id=<n>`` (overwrite, so a replayed batch rewrites both).  Progress
+    is saved with every micro-batch, every ``trigger`` at most; ``trigger=None`` runs to
+    idle.
+    """
+    lines = _line_stream(spark, folder, trim_id=False, files_per_trigger=files_per_trigger)
+    readings = parsed_readings(lines, ["line_no", "arrived_at"])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.persist()
+        try:
+            old = session.read.parquet(f"{out}/state/batch_id={batch_id - 1}") if batch_id > 0 else None
+            now = F.unix_micros("arrived_at")
+            fired, state = rising_alerts_step(batch, old, now, now, 3_000_000, order=["line_no"])
+            fired.write.mode("overwrite").parquet(f"{out}/fired/batch_id={batch_id}")
+            state.write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = readings.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/checkpoint")
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
 
 
 def rising_alert(spark: SparkSession, folder: str) -> DataFrame:
-    """Rising alerts on the recorded arrival clock with state and deadlines in the checkpoint.
+    """Rising alerts on the recorded arrival clock with state and deadlines kept per batch.
 
     Deadlines that fire are written by the stream; deadlines still pending when the
-    input ends are read from the saved state and fire then.
+    input ends are taken from the last state snapshot and fire then.
     """
     run = Run(spark, "rising_alert")
-    run_until_idle(start_rising_alert(spark, folder, run.out, run.checkpoint, trigger=None))
-    fired = spark.read.parquet(run.out)
-    pending = (
-        spark.read.format("statestore").load(run.checkpoint)
-        .where(F.col("value.groupState.deadline") >= 0)
-        .select(F.col("key.id").alias("id"), F.col("value.groupState.deadline").alias("fire_at"))
-    )
+    query = run_until_idle(start_rising_alert(spark, folder, run.out, trigger=None))
+    last = query.lastProgress["batchId"] if query.lastProgress else -1
+    empty = spark.createDataFrame([], "id string, fire_at long")
+    fired = read_batch_output(spark, run.out, "fired", empty) if last >= 0 else empty
+    pending = empty
+    if last >= 0:
+        state = spark.read.parquet(f"{run.out}/state/batch_id={last}")
+        pending = state.where(F.col("deadline").isNotNull()).select("id", F.col("deadline").alias("fire_at"))
     both = fired.unionByName(pending)
     return both.select(
         "id", F.timestamp_micros("fire_at").alias("fire_at"), F.concat(F.col("id"), F.lit(RISING_MESSAGE)).alias("message")
