@@ -1,6 +1,7 @@
 """Golden cases for the operators on small hand-made rows, odd rows included."""
 
 import math
+import numpy as np
 
 import pytest
 from pyspark.sql import functions as F
@@ -304,6 +305,45 @@ def test_keyed_fold_batch_matches_window_form(spark):
     assert a == b
 
 
+def test_keyed_fold_batch_splits_hot_keys_with_lookback(spark):
+    from thermoflow.operators import custom
+    from thermoflow.streaming import folds
+
+    def moving_sum_fold(key, rows, state):
+        """Sum of each value and the key's two values before it; state: the last two values."""
+        t = rows["temperature"].to_numpy(dtype=float)
+        before = np.array(state if state is not None else [], dtype=float)
+        full = np.concatenate([before, t])
+        sums = np.array([full[max(0, i - 2) : i + 1].sum() for i in range(len(before), len(full))])
+        out = rows[["seq", "id"]].copy()
+        out["total"] = sums
+        return out, tuple(full[-2:])
+
+    # Key "g" has a wide gap in its order (empty blocks), "s" cubic spacing (blocks of one
+    # or two rows late in its range), "c" is small; temperatures include NaN and nulls.
+    rows = [(i, "g", i, float(i % 17) * 3.0) for i in range(100)]
+    rows += [(10_000_000 + i, "g", i, float(i % 5) * 11.0) for i in range(100)]
+    rows += [(i**3, "s", i, float("nan") if i % 23 == 0 else float((i * 7) % 29)) for i in range(150)]
+    rows += [(5, "c", 1, 1.0), (6, "c", 2, None), (7, "c", 3, 50.0)]
+    df = spark.createDataFrame(rows, READING_SCHEMA).repartition(3)
+
+    def collect(out, value):
+        return sorted((r.id, r.seq, "nan" if r[value] != r[value] else r[value]) for r in out.collect())
+
+    jump_schema = "seq long, id string, previous_temperature double, temperature double"
+    plain = custom.keyed_fold_batch(df, ["id"], ["seq"], folds.jump_fold(["seq", "id"]), jump_schema)
+    split = custom.keyed_fold_batch(df, ["id"], ["seq"], folds.jump_fold(["seq", "id"]), jump_schema, lookback=1, max_group_rows=20)
+    assert collect(split, "previous_temperature") == collect(plain, "previous_temperature")
+    assert collect(split, "temperature") == collect(plain, "temperature")
+
+    total_schema = "seq long, id string, total double"
+    plain = custom.keyed_fold_batch(df, ["id"], ["seq"], moving_sum_fold, total_schema)
+    assert len(collect(plain, "total")) == len(rows)
+    for lookback in (2, 3):
+        split = custom.keyed_fold_batch(df, ["id"], ["seq"], moving_sum_fold, total_schema, lookback=lookback, max_group_rows=20)
+        assert collect(split, "total") == collect(plain, "total")
+
+
 def test_exported_text_folder_parses_back(spark, sf0001):
     import tempfile
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from frames import assert_same_rows, duck_rows, spark_rows
+from thermoflow.plans import custom_jobs as C
 from thermoflow.plans import line_jobs as L
 from thermoflow.plans import merged_jobs as M
 from thermoflow.plans import readings_jobs as R
@@ -45,6 +46,7 @@ CASES = [
     (X.batch_word_count, X.WORD_COUNTS_SQL),
     (X.word_count_latest, X.NONEMPTY_WORD_COUNTS_SQL),
     (X.stream_word_count, X.RUNNING_WORD_COUNTS_SQL),
+    (C.keyed_state_fold, C.FOLDED_JUMPS_SQL),
 ]
 
 

@@ -11,11 +11,12 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermoflow.functions.pandas_io import double_columns, mark_nans, restore_nans, wire_schema
+from thermoflow.operators import ordered
 from thermoflow.operators.routing import above
 
 
@@ -135,6 +136,9 @@ def keyed_fold_batch(
     order: list[str],
     fold: Callable[[tuple, pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple | None]],
     out_schema: str,
+    *,
+    lookback: int | None = None,
+    max_group_rows: int = ordered.DEFAULT_MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Run an ordered per-key fold over a table, streaming through sorted partitions.
 
@@ -142,25 +146,86 @@ def keyed_fold_batch(
     partition; the fold sees each key's rows in order, in Arrow batches, with its state
     carried between batches, so only the state, never a whole key, is held in memory.
     The same fold runs on streams with ``thermoflow.streaming.folds.keyed_fold``.
+
+    An arbitrary fold cannot be split, so each key is one task.  When the fold's state
+    after a row depends only on the key's last ``lookback`` rows (a previous value, a
+    short moving window), pass ``lookback``: keys with more than ``max_group_rows`` rows
+    are then cut into blocks of their order range (``ordered.assign_blocks``), and each
+    block runs in its own task after the fold is primed, output discarded, with the
+    ``lookback`` rows that come before the block.  Results equal the one-task fold.
     """
 
     doubles = double_columns(out_schema)
+    segment = list(keys)
+    if lookback is not None:
+        if lookback < 1:
+            raise ValueError("lookback must be at least 1")
+        blocked = ordered.assign_blocks(df, keys, order, max_group_rows)
+        if blocked.carry_rows == 0:
+            df = blocked.df.drop(ordered.BLK)
+        else:
+            df = blocked.df.withColumn(PRIME, F.lit(False)).unionByName(_primers(blocked, lookback))
+            segment = [*keys, ordered.BLK]
+    helpers = [c for c in (ordered.BLK, ordered.HOT, PRIME) if c in df.columns]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
         for batch in batches:
-            starts = (batch[keys] != batch[keys].shift()).any(axis=1).to_numpy()
+            starts = (batch[segment] != batch[segment].shift()).any(axis=1).to_numpy()
             bounds = list(np.flatnonzero(starts)) + [len(batch)]
             outs = []
             for lo, hi in zip(bounds[:-1], bounds[1:]):
                 rows = batch.iloc[lo:hi].reset_index(drop=True)
-                k = tuple(rows.loc[0, keys])
-                if k != current:
-                    current, state = k, None
-                out, state = fold(k, rows, state)
-                outs.append(out)
+                seg = tuple(rows.loc[0, segment])
+                if seg != current:
+                    current, state = seg, None
+                k = seg[: len(keys)]
+                if PRIME in rows.columns:
+                    prime = rows[PRIME].to_numpy(dtype=bool)
+                    if prime.any():
+                        _, state = fold(k, rows.loc[prime].drop(columns=helpers).reset_index(drop=True), state)
+                        rows = rows.loc[~prime].reset_index(drop=True)
+                if len(rows):
+                    out, state = fold(k, rows.drop(columns=helpers), state)
+                    outs.append(out)
             if outs:
                 yield mark_nans(pd.concat(outs, ignore_index=True), doubles)
 
-    wired = df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, wire_schema(out_schema))
+    # Primer rows precede their block's rows in the order, so they are folded first.
+    wired = df.repartition(*segment).sortWithinPartitions(*segment, *order).mapInPandas(run, wire_schema(out_schema))
     return restore_nans(wired, out_schema)
+
+
+PRIME = "_prime"
+
+
+def _primers(blocked: ordered.Blocked, lookback: int) -> DataFrame:
+    """For every block of a hot key after its first, the ``lookback`` rows before the block.
+
+    Each block gives its last ``lookback`` rows (its *tail*; a smaller block gives all its
+    rows).  The last ``lookback`` tail rows before a block are then exactly the key's last
+    ``lookback`` rows before it.  With ``pos`` a tail row's place among its key's tails
+    and ``cb`` the number of tails before a block, the row primes the blocks whose ``cb``
+    lies in ``[pos, pos + lookback - 1]``: an equi-join after exploding that range, at
+    most ``lookback`` targets per row.  Tails number ``lookback`` per block, so the window
+    over a key's tails is as small as the block summaries of ``ordered.keyed_prefix``.
+    """
+    keys, order = blocked.keys, blocked.order
+    hot = blocked.df.where(F.col(ordered.HOT))
+    from_end = Window.partitionBy(*keys, ordered.BLK).orderBy(*[F.col(c).desc() for c in order])
+    tails = hot.withColumn("_back", F.row_number().over(from_end)).where(F.col("_back") <= lookback).drop("_back")
+    tails = tails.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    earlier = Window.partitionBy(*keys).orderBy(ordered.BLK).rowsBetween(Window.unboundedPreceding, -1)
+    targets = (
+        tails.groupBy(*keys, ordered.BLK)
+        .agg(F.count(F.lit(1)).alias("_bn"))
+        .select(*keys, F.col(ordered.BLK).alias("_target"), F.sum("_bn").over(earlier).alias("_cb"))
+        .where(F.col("_cb").isNotNull())
+    )
+    spread = tails.withColumn("_cb", F.explode(F.sequence(F.col("_pos"), F.col("_pos") + F.lit(lookback - 1))))
+    return (
+        spread.join(targets, [*keys, "_cb"])
+        .drop(ordered.BLK, "_pos", "_cb")
+        .withColumnRenamed("_target", ordered.BLK)
+        .withColumn(PRIME, F.lit(True))
+    )

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoflow.operators import custom
-from thermoflow.plans.readings_jobs import READING_COLUMNS, readings
+from thermoflow.plans.readings_jobs import READING_COLUMNS, READING_JUMPS_SQL, readings
 from thermoflow.sources.readings import event_time_readings
 from thermoflow.streaming import folds
 
@@ -46,13 +46,26 @@ def window_user_reduce(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_state_fold(spark: SparkSession, folder: str) -> DataFrame:
-    """A user fold with per-sensor state over the readings in arrival order (jump alerts)."""
+    """A user fold with per-sensor state over the readings in arrival order (jump alerts).
+
+    The fold's state is the previous temperature, so ``lookback=1`` lets a sensor with
+    a large share of the readings run as many blocks in parallel.
+    """
     fold = folds.jump_fold(["seq", "id"])
     return custom.keyed_fold_batch(
-        readings(spark, folder), ["id"], ["seq"], fold, "seq long, id string, previous_temperature double, temperature double"
+        readings(spark, folder),
+        ["id"],
+        ["seq"],
+        fold,
+        "seq long, id string, previous_temperature double, temperature double",
+        lookback=1,
     )
 
 
+# The user fold computes the readings' jump alerts, so it answers to the same SQL.
+FOLDED_JUMPS_SQL = READING_JUMPS_SQL
+
+
 def keyed_process_timers(spark: SparkSession, folder: str) -> DataFrame:
     """User per-sensor logic with named states and timers (the rising alert on event time)."""
     from thermoflow.streaming.timers import rising_with_timers
