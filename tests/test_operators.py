@@ -1,8 +1,8 @@
 """Golden cases for the operators on small hand-made rows, odd rows included."""
 
 import math
-import numpy as np
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
