@@ -197,7 +197,8 @@ def near_duplicates(
         .withColumn("blocks", F.ceil(F.col("size") / F.lit(block)))
         .select("node", F.col("component").alias("cluster"), "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
     )
-    texts = written(slim.join(members, F.col("doc_id") == F.col("node")).drop("doc_id").dropDuplicates(["node"]), "near_dedup")
+    # A merge join at every size: what it costs on a small corpus then tells what it will cost on a large one.
+    texts = written(slim.join(members.hint("merge"), F.col("doc_id") == F.col("node")).drop("doc_id").dropDuplicates(["node"]), "near_dedup")
     compare = _verified_links(shingle_words, percent, miss)
     alone = texts.select("cluster", "block", "node", F.col("node").alias("component"), F.lit(0).alias("side"), "text")
     links = written(alone.groupBy("cluster", "block").applyInArrow(compare, LINKS), "near_dedup")
