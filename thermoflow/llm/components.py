@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from thermoflow.llm.tables import written
 
 
-def _with_minimum(edges: DataFrame, node: str, minimum: DataFrame) -> DataFrame:
-    """Bring a node's minimum to all of its edges.
+def join_summary(rows: DataFrame, key: str, summary: DataFrame, how: str = "inner") -> DataFrame:
+    """Bring a grouped summary (one row per ``key``) back to all rows of the key.
 
     The second key gives both sides an exchange of their own, so adaptive execution can
-    split the edges of a node that has very many of them.
+    split the rows of a key that has very many of them.
     """
-    spread = lambda df: df.withColumn("spread", F.pmod(F.col(node), F.lit(9973)))
-    return spread(edges).join(spread(minimum), [node, "spread"]).drop("spread")
+    spread = lambda df: df.withColumn("spread", F.pmod(F.col(key), F.lit(9973)))
+    return spread(rows).join(spread(summary), [key, "spread"], how).drop("spread")
 
 
 def components(edges: DataFrame, job: str = "components") -> DataFrame:
@@ -37,7 +37,7 @@ def components(edges: DataFrame, job: str = "components") -> DataFrame:
         before = state
         both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
         least = both.groupBy("node").agg(F.min("to").alias("m")).select("node", F.least("node", "m").alias("m"))
-        large = _with_minimum(both, "node", least).where("to > node").select(F.col("to").alias("node"), F.col("m").alias("to")).distinct()
+        large = join_summary(both, "node", least).where("to > node").select(F.col("to").alias("node"), F.col("m").alias("to")).distinct()
         least = large.groupBy("node").agg(F.min("to").alias("m"))
-        small = _with_minimum(large, "node", least).where("to != m").select(F.col("to").alias("node"), F.col("m").alias("to"))
+        small = join_summary(large, "node", least).where("to != m").select(F.col("to").alias("node"), F.col("m").alias("to"))
         links = written(small.unionByName(least.withColumnRenamed("m", "to")).distinct(), job)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.llm.components import components
+from thermoflow.llm.components import components, join_summary
 from thermoflow.llm.tables import written
 from thermoflow.llm.words import LOWER, blocks, mix, shingles, span_hashes, text_bytes, word_spans
 
@@ -188,12 +188,12 @@ def near_duplicates(
     classes = written(sets.where("n_shingles > 0 and doc_id is not null").groupBy(same).agg(F.min("doc_id").alias("node")), "near_dedup")
     banded = sets.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last").select("band", "pivot")
-    clusters = components(banded.join(pivots, "band").where("pivot < node").select("pivot", "node").distinct(), "near_dedup")
+    clusters = components(join_summary(banded, "band", pivots).where("pivot < node").select("pivot", "node").distinct(), "near_dedup")
     clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
 
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     members = (
-        clusters.join(sizes, "component")
+        join_summary(clusters, "component", sizes)
         .withColumn("blocks", F.ceil(F.col("size") / F.lit(block)))
         .select("node", F.col("component").alias("cluster"), "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
     )
@@ -209,7 +209,7 @@ def near_duplicates(
         labelled = wide.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         counted = labelled.groupBy("cluster", "component").agg(F.count("*").alias("n"))
         main = counted.groupBy("cluster").agg(F.max(F.struct("n", "component")).alias("m")).select("cluster", F.col("m.component").alias("main"))
-        rest = labelled.join(main, "cluster").where("component != main").drop("main")
+        rest = join_summary(labelled, "cluster", main).where("component != main").drop("main")
         left = rest.select("cluster", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("against"), "block", "node", "component", F.lit(0).alias("side"), "text")
         outside = rest.select("cluster", "block").distinct()
         right = labelled.withColumnRenamed("block", "against").join(outside, "cluster").select("cluster", "against", "block", "node", "component", F.lit(1).alias("side"), "text")
