@@ -2,12 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from thermoflow.llm.language import fit_language_model
 from thermoflow.llm.near_dedup import near_duplicates
+from thermoflow.llm.packing import pack_documents
+from thermoflow.llm.quality import fit_quality_model
+from thermoflow.llm.secrets import BASE_RULES, find_secrets, written_out
 from thermoflow.llm.tables import corpus_table
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def held_out(id_col: str, parts: int, part: int) -> Column:
+    """Whether a document belongs to the part kept away from training."""
+    return F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(parts)) == part
+
+
+def base_digests(spans: str, kinds: list[str]) -> list[Column]:
+    """Counts per kind, the digest of the kinds' spans, and all spans written out."""
+
+    def of(*names: str) -> Column:
+        return F.filter(spans, lambda s: s["kind"].isin(*names))
+
+    counts = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in kinds]
+    return [*counts, F.sha2(written_out(of(*kinds)), 256).alias("base_sha256"), written_out(F.col(spans)).alias("spans")]
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its near-duplicate group over 4-word shingles, similarity 0.8."""
     return near_duplicates(corpus_table(spark, folder, "documents"), shingle_words=4)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, tokenised and packed into sequences of at most 2048 tokens."""
+    return pack_documents(corpus_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts and a digest for the base rules, spans for all."""
+    found = find_secrets(corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *base_digests("secrets", [r.kind for r in BASE_RULES]))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the documents."""
+    docs = corpus_table(spark, folder, "documents")
+    model = fit_language_model(docs.where(~held_out("doc_id", 4, 2)))
+    found = docs.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), model.predict(F.col("text")).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"), F.col("p.accepted").alias("accepted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labels."""
+    docs = corpus_table(spark, folder, "documents")
+    model = fit_quality_model(docs, corpus_table(spark, folder, "labels").where(~held_out("doc_id", 3, 1)))
+    scored = docs.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
