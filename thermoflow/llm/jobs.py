@@ -7,12 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoflow.llm.bpe_trie import encode_text
+from thermoflow.llm.fingerprints import splice_fingerprints
 from thermoflow.llm.language import fit_language_model
 from thermoflow.llm.near_dedup import near_duplicates
+from thermoflow.llm.neighbours import nearest_neighbours
 from thermoflow.llm.packing import pack_documents
+from thermoflow.llm.pii import KINDS, fit_shape_crf, label_by_patterns
 from thermoflow.llm.quality import fit_quality_model
 from thermoflow.llm.secrets import BASE_RULES, find_secrets, written_out
 from thermoflow.llm.tables import corpus_table
+from thermoflow.llm.token_counts import count_tokens
 
 
 def tokenizer_file(name: str) -> str:
@@ -65,3 +70,49 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality_model(docs, corpus_table(spark, folder, "labels").where(~held_out("doc_id", 3, 1)))
     scored = docs.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and a digest for the patterns, spans for all.
+
+    The tagger is trained on documents that the patterns have labelled.  Its additions are in
+    ``spans`` only, with kinds that start with ``like_``.
+    """
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_shape_crf(label_by_patterns(docs))
+    found = docs.select("doc_id", model.find(F.col("text")).alias("found"))
+    return found.select("doc_id", *base_digests("found", KINDS))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """UTF-8 bytes and tokens of every document, and whether it has more than 4096 tokens."""
+    docs = corpus_table(spark, folder, "documents")
+    counted = docs.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        count_tokens(F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its text spliced with the next document's."""
+    return splice_fingerprints(corpus_table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = corpus_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    docs = corpus_table(spark, folder, "documents")
+    encoded = docs.select("doc_id", encode_text(F.col("text"), tokenizer_file("word_bpe_49k.json")).alias("e"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("e.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("e.ids", 256).alias("ids_sha256"),
+        F.sha2("e.decoded", 256).alias("decoded_sha256"),
+    )

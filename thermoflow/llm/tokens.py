@@ -21,11 +21,11 @@ _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 _MOST_PIECES = 400_000
 
 
-def _byte_of() -> dict[str, int]:
-    """Bytes by the printable characters that stand for them in byte-level vocabularies."""
+def byte_characters() -> dict[int, str]:
+    """The printable characters that stand for bytes in byte-level vocabularies."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
 class ByteBpe(dict):
@@ -37,7 +37,7 @@ class ByteBpe(dict):
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        byte_of = _byte_of()
+        byte_of = {c: b for b, c in byte_characters().items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self.special}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
