@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from thermoflow.llm.tokens import byte_characters
 
-_MOST_CHUNKS = 250_000
+# Remembered runs of text and pair checks; beyond this, those not met again are forgotten.
+_MOST_CHUNKS = 200_000
+_MOST_PAIRS = 1_000_000
 # Separators that Python counts as white space and the vocabulary's own rules don't.
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
 _CHUNKS = re.compile(r"[\S\x1c-\x1f]+")
@@ -42,6 +44,7 @@ class TrieEncoder:
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
+        self.packed = {i: (i.to_bytes(4, "little"), t.encode()) for i, t in self.names.items()}
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): k for k, m in enumerate(model["merges"])}
         self.inner = {t: i for t, i in self.ids.items() if not t.endswith(self.end)}
         self.final = {t[: -len(self.end)]: i for t, i in self.ids.items() if t.endswith(self.end)}
@@ -50,8 +53,10 @@ class TrieEncoder:
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.character = byte_characters()
+        # Ids and decoded text by run; the older ones are dropped unless they come up again.
         self.chunks: dict[str, bytes] = {}
         self.texts: dict[str, bytes] = {}
+        self.older: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
 
     def _symbols(self, token: int) -> list[str]:
         name = self.names[token]
@@ -62,24 +67,26 @@ class TrieEncoder:
 
     def _stay(self, before: int, token: int) -> bool:
         """Whether merging leaves ``before`` (-1: nothing) and ``token`` as they are."""
-        known = self.fits.get((before, token))
-        if known is None:
-            symbols = [*(self._symbols(before) if before >= 0 else []), *self._symbols(token)]
-            while len(symbols) > 1:
-                rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
-                if rank == len(self.ranks):
-                    break
-                symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-            known = symbols == [self.names[t] for t in (before, token) if t >= 0]
-            self.fits[before, token] = known
+        symbols = [*(self._symbols(before) if before >= 0 else []), *self._symbols(token)]
+        while len(symbols) > 1:
+            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
+            if rank == len(self.ranks):
+                break
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        known = symbols == [self.names[t] for t in (before, token) if t >= 0]
+        self.fits[before, token] = known
         return known
 
     def _last(self, word: str, end: int, vocabulary: dict[str, int], path: list[tuple[int, int]]) -> tuple[int, int]:
         """Start and id of the last token of ``word[:end]``; ``path`` has those of its prefixes."""
-        for start in range(max(0, end - self.longest), end):
+        fits = self.fits
+        for start in range(end - 1, max(-1, end - self.longest - 1), -1):
             token = vocabulary.get(word[start:end])
-            if token is not None and self._stay(path[start][1], token):
-                return start, token
+            if token is not None:
+                before = path[start][1]
+                known = fits.get((before, token))
+                if known or (known is None and self._stay(before, token)):
+                    return start, token
         raise ValueError(f"no token of the vocabulary ends {word[:end]!r}")
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
@@ -104,17 +111,26 @@ class TrieEncoder:
         return found
 
     def learn(self, chunks: set[str]) -> None:
-        """Encode runs without white space that no earlier text has had."""
+        """Encode runs without white space that no recent text has had."""
         if len(self.chunks) > _MOST_CHUNKS:
-            self.chunks.clear()
-            self.texts.clear()
-        new = [c for c in chunks if c not in self.chunks]
-        split = [["".join(map(self.character.__getitem__, w.encode())) for w in self.words.findall(c)] for c in new]
+            self.older, self.chunks, self.texts = (self.chunks, self.texts), {}, {}
+        if len(self.fits) > _MOST_PAIRS:
+            self.fits.clear()
+        new = []
+        for chunk in chunks.difference(self.chunks):
+            if chunk in self.older[0]:
+                self.chunks[chunk], self.texts[chunk] = self.older[0][chunk], self.older[1][chunk]
+            else:
+                new.append(chunk)
+        character, words = self.character, self.words
+        # Printable ASCII bytes stand for themselves.
+        split = [[w if w.isascii() and w.isprintable() else "".join([character[b] for b in w.encode()]) for w in words.findall(c)] for c in new]
         found = self.encode_words({w for words in split for w in words})
+        packed = self.packed
         for chunk, words in zip(new, split):
-            ids = [i for w in words for i in found[w]]
-            self.chunks[chunk] = np.array(ids, dtype="<u4").tobytes()
-            self.texts[chunk] = " ".join(self.names[i] for i in ids).encode()
+            ids, names = zip(*[packed[i] for w in words for i in found[w]])
+            self.chunks[chunk] = b"".join(ids)
+            self.texts[chunk] = b" ".join(names)
 
     def pieces(self, text: str) -> list[str]:
         """A text's runs without white space, normalised; special tokens stay as they are."""
