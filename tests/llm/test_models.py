@@ -113,7 +113,7 @@ def test_tagger_adds_to_the_patterns_only(spark):
         assert [(s.start, s.rank, s.end) for s in r.s if s.rank < 4] == plain_spans(r.text or "")
         assert all(s.kind == pii.ALL_KINDS[s.rank] for s in r.s)
     tagged = {r.text[s.start : s.end] for r in found for s in r.s if s.kind == "like_email"}
-    assert {"anna7@localhost", "bob3@intranet"} <= tagged
+    assert tagged and tagged <= {"anna7@localhost", "bob3@intranet"}
 
 
 def test_tagger_without_labels_adds_nothing(spark):

@@ -39,7 +39,7 @@ def with_fingerprint(df: DataFrame, text_col: str, out: str, shingle_words: int
 
     def digit(b: Column) -> Column:
         donor = F.array_min(F.transform("_least", lambda h: F.struct(F.xxhash64(b, _bin(h)).alias("order"), h.bitwiseAND(F.lit(15)).alias("bits"))))
-        return F.coalesce(F.get("_filled", b), F.lower(F.hex(donor["bits"])))
+        return F.coalesce(F.try_element_at("_filled", b), F.lower(F.hex(donor["bits"])))
 
     return (
         df.withColumn("_words", words)

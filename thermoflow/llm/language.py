@@ -161,10 +161,11 @@ def fit_language_model(
 def _floors(nearest: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Smallest cosine accepted at every length: half of the smallest one seen in training.
 
-    A length counts with its two neighbours.  Where training has few texts, all are accepted.
+    A length counts with its two neighbours.  Longer texts than training has are held to the
+    floor of its longest ones, as similarity grows with length; shorter ones are accepted.
     """
     floors = np.zeros(21)
     for k in range(21):
         seen = nearest[abs(length - k) <= 1]
-        floors[k] = 0.5 * seen.min() if len(seen) >= 20 else 0.0
+        floors[k] = 0.5 * seen.min() if len(seen) >= 20 else floors[max(k - 1, 0)]
     return floors

@@ -25,6 +25,9 @@ KINDS = ["email", "ip", "card", "phone"]
 ALL_KINDS = [*KINDS, *(f"like_{k}" for k in KINDS)]
 LABELS = len(KINDS) + 1
 WINDOW = 64
+# Values of a word's traits: has an at sign, starts with a plus, number of digits (by size),
+# of dots (0 to 3), has a letter, has a dash or bracket.
+TRAITS = (2, 2, 6, 4, 2, 2)
 SHAPES = 384
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
@@ -83,8 +86,22 @@ def word_shapes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nda
     letter = ((low >= 0x61) & (low <= 0x7A)) | (data >= 0x80)
     digits = np.searchsorted([1, 4, 8, 14, 20], count(digit), side="right")
     dots = np.minimum(count(data == 0x2E), 3)
-    flags = (count(data == 0x40) > 0) * 2 + (data[first] == 0x2B if len(first) else 0)
-    return (((flags * 6 + digits) * 4 + dots) * 2 + (count(letter) > 0)) * 2 + (count((data == 0x2D) | (data == 0x28)) > 0)
+    at = count(data == 0x40) > 0
+    plus = data[first] == 0x2B
+    dash = count((data == 0x2D) | (data == 0x28)) > 0
+    return np.ravel_multi_index((at * 1, plus * 1, digits, dots, (count(letter) > 0) * 1, dash * 1), TRAITS)
+
+
+def _trait_table() -> np.ndarray:
+    """Which traits every shape has: one column per value of each trait, one per shape, a constant.
+
+    Traits let the CRF judge shapes that training has never shown it.  The value 0 has no
+    column, so lacking a trait is no evidence by itself.
+    """
+    values = np.stack(np.unravel_index(np.arange(SHAPES), TRAITS), axis=1)
+    columns = [np.eye(n)[values[:, k], 1:] for k, n in enumerate(TRAITS)]
+    table = np.hstack([*columns, 0.3 * np.eye(SHAPES), np.ones((SHAPES, 1))])
+    return np.vstack([table, np.zeros(table.shape[1])])
 
 
 def windows(shapes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,13 +212,23 @@ class ShapeCrf:
         return find(text)
 
 
-def train(rows: np.ndarray, labels: np.ndarray, steps: int = 100, rate: float = 0.2, decay: float = 1e-4) -> ShapeCrf:
-    """Fit the CRF by gradient ascent on the likelihood of labelled windows."""
+def train(rows: np.ndarray, labels: np.ndarray, steps: int = 60, rate: float = 0.2, decay: float = 1e-4, hidden: float = 0.4, seed: int = 5) -> ShapeCrf:
+    """Fit the CRF by gradient ascent on the likelihood of labelled windows.
+
+    In every step each trait is hidden with chance ``hidden``.  So no label comes to rest on
+    one trait alone, and a word that lacks one of the usual traits is still recognised.
+    """
+    rng = np.random.default_rng(seed)
     model = ShapeCrf(np.zeros((3, SHAPES + 1, LABELS)), np.zeros((LABELS, LABELS)))
     truth = np.eye(LABELS)[labels]
     pairs = np.einsum("nti,ntj->ij", truth[:, :-1], truth[:, 1:])
-    memory = [np.zeros_like(model.shapes), np.zeros_like(model.pairs)]
+    table = _trait_table()
+    group = np.repeat(np.arange(len(TRAITS) + 2), [*(n - 1 for n in TRAITS), SHAPES, 1])
+    traits = np.zeros((3, table.shape[1], LABELS))
+    memory = [np.zeros_like(traits), np.zeros_like(model.pairs)]
     for _ in range(steps):
+        seen = table * np.append(rng.random(len(TRAITS) + 1) >= hidden, True)[group]
+        model.shapes = seen @ traits
         score = model.emissions(rows)
         ahead, behind = np.zeros_like(score), np.zeros_like(score)
         ahead[:, 0] = score[:, 0]
@@ -219,10 +246,11 @@ def train(rows: np.ndarray, labels: np.ndarray, steps: int = 100, rate: float =
         for t in range(1, WINDOW):
             joint = ahead[:, t - 1][:, :, None] + model.pairs + (score[:, t] + behind[:, t])[:, None, :]
             expected += np.exp(joint - total).sum(axis=0)
-        for k, (value, change) in enumerate(((model.shapes, slope), (model.pairs, pairs - expected))):
+        for k, (value, change) in enumerate(((traits, seen.T @ slope), (model.pairs, pairs - expected))):
             change = change - decay * len(rows) * value
             memory[k] += change**2
             value += rate * change / (np.sqrt(memory[k]) + 1e-6)
+    model.shapes = table @ traits
     return model
 
 
@@ -248,14 +276,15 @@ def _labelled_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array(shapes, pa.binary()), pa.array(tags, pa.binary())], ["shapes", "labels"])
 
 
-def fit_shape_crf(labelled: DataFrame, text_col: str = "text", spans_col: str = "spans", limit: int = 3000) -> ShapeCrf:
+def fit_shape_crf(labelled: DataFrame, text_col: str = "text", spans_col: str = "spans", limit: int = 800) -> ShapeCrf:
     """Train from a small table of texts with labelled spans (``start, end, kind``).
 
-    At most ``limit`` windows of 64 words are used.  An empty table gives a CRF that adds
+    At most ``limit`` windows of 64 words are used, those with labelled words first.  An empty table gives a CRF that adds
     nothing to the patterns.
     """
     rows = labelled.where(F.col(text_col).isNotNull()).select(text_col, spans_col).mapInArrow(_labelled_windows, "shapes binary, labels binary")
-    found = rows.orderBy(F.xxhash64("shapes", "labels")).limit(limit).toArrow()
+    plain = F.col("labels") == F.lit(bytes(WINDOW))
+    found = rows.orderBy(plain, F.xxhash64("shapes", "labels")).limit(limit).toArrow()
     if not len(found):
         model = ShapeCrf(np.zeros((3, SHAPES + 1, LABELS)), np.zeros((LABELS, LABELS)))
         model.shapes[:, :, 0] = 1.0

@@ -141,7 +141,7 @@ def written_out(spans: Column) -> Column:
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mask``; columns and rows stay.
 
-    Overlapping secrets become one mask.  A column ``n_chars`` follows the new text.
+    Secrets that overlap or touch become one mask.  A column ``n_chars`` follows the new text.
     """
     text = F.col(text_col)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
