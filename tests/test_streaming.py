@@ -3,19 +3,22 @@
 import os
 import tempfile
 import time
+from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, spark_rows
 from thermoflow.operators import alerts, rolling, routing, text
-from thermoflow.plans import stream_jobs
+from thermoflow.operators.ordered import join_per_key, keyed_prefix
+from thermoflow.plans import line_jobs, readings_jobs, stream_jobs, text_jobs, topic_jobs
 from thermoflow.sources.lines import parsed_readings, tag_lines
 from thermoflow.sources.readings import valid_readings
 from thermoflow.sources.tables import read_table, stream_table
 from thermoflow.streaming import folds
-from thermoflow.streaming.runner import latest, run_until_idle, to_changelog, to_files
+from thermoflow.streaming.runner import latest, read_batch_output, run_until_idle, to_changelog, to_files
 
 
 def _land(src_folder, table, order, dest, parts, upto=None):
@@ -156,8 +159,6 @@ def test_word_count_changelog_over_micro_batches(spark, sf001, scratch):
 
 
 def test_stream_jobs_equal_batch_jobs(spark, sf001):
-    from thermoflow.plans import line_jobs, readings_jobs, text_jobs, topic_jobs
-
     pairs = [
         (stream_jobs.ingest_reading_lines, line_jobs.ingest_reading_lines),
         (stream_jobs.freezing_split, line_jobs.freezing_split),
@@ -187,8 +188,7 @@ def test_stream_jobs_equal_batch_jobs(spark, sf001):
 
 
 def test_carried_prefix_over_micro_batches_equals_batch(spark, sf001, scratch):
-    from thermoflow.operators.ordered import keyed_prefix
-    from thermoflow.streaming.carried import carried_output, carried_prefix_stream
+    from thermoflow.streaming.carried import carried_prefix_stream, ordered_output
 
     _land(sf001, "sensor_readings", "seq", scratch, parts=4)
     stream = valid_readings(stream_table(spark, scratch, "sensor_readings", max_files_per_trigger=1)).select(
@@ -203,7 +203,7 @@ def test_carried_prefix_over_micro_batches_equals_batch(spark, sf001, scratch):
     assert len(q.recentProgress) >= 4
     batch = valid_readings(read_table(spark, sf001, "sensor_readings")).select("seq", "id", "ts_sec", "temperature")
     want = keyed_prefix(batch, ["id"], ["seq"], sums=["temperature"], lasts=["temperature"], firsts=["ts_sec"], count="n")
-    assert_same_rows(spark_rows(carried_output(spark, f"{scratch}/carried").select(*cols)), spark_rows(want.select(*cols)))
+    assert_same_rows(spark_rows(ordered_output(spark, f"{scratch}/carried", ["id"]).select(*cols)), spark_rows(want.select(*cols)))
 
 
 def test_timer_processor_follows_its_rules(spark, sf0001):
@@ -236,7 +236,7 @@ def test_topic_window_partials_over_micro_batches(spark, sf001, scratch):
     from thermoflow.operators import windows
     from thermoflow.sources.kafka import parse_records
     from thermoflow.sources.readings import event_time_readings
-    from thermoflow.streaming.runner import read_batch_output, to_batch_outputs
+    from thermoflow.streaming.runner import to_batch_outputs
 
     _land(sf001, "topic_records", "rec_time", scratch, parts=3)
     readings, _ = parse_records(stream_table(spark, scratch, "topic_records", max_files_per_trigger=1))
@@ -269,15 +269,100 @@ def test_rising_step_chained_over_chunks_equals_one_pass(spark, sf001):
     assert _rows(got, ["id", "fire_at"]) == _rows(want, ["id", "fire_at"])
 
 
-def test_rising_stream_over_micro_batches_equals_batch(spark, sf001, scratch):
-    _land(sf001, "sensor_lines", "line_no", scratch, parts=3)
-    out = f"{scratch}/rising"
-    q = run_until_idle(stream_jobs.start_rising_alert(spark, scratch, out, trigger=None, files_per_trigger=1))
-    assert q.lastProgress["batchId"] == 2
-    state = spark.read.parquet(f"{out}/state/batch_id=2")
-    got = spark.read.parquet(f"{out}/fired").drop("batch_id").unionByName(
-        state.where("deadline IS NOT NULL").select("id", F.col("deadline").alias("fire_at"))
-    )
-    raw = parsed_readings(tag_lines(read_table(spark, sf001, "sensor_lines"), trim_id=False), ["line_no", "arrived_at"])
-    want = alerts.rising_alerts_arrival_clock(raw, order=["line_no"]).select("id", F.unix_micros("fire_at").alias("fire_at"))
-    assert _rows(got, ["id", "fire_at"]) == _rows(want, ["id", "fire_at"])
+# Ordered and windowed stream jobs with the same job over the whole table in one pass.
+ORDERED_JOBS = {
+    "jump_alert": ("sensor_lines", line_jobs.jump_alert),
+    "jump_alert_zero_seed": ("sensor_lines", line_jobs.jump_alert_zero_seed),
+    "rising_alert": ("sensor_lines", line_jobs.rising_alert),
+    "arrival_window_min": ("sensor_lines", line_jobs.arrival_window_min),
+    "rolling_temperature_sum": ("sensor_readings", readings_jobs.rolling_temperature_sum),
+    "rolling_reduce": ("sensor_readings", readings_jobs.rolling_reduce),
+    "stream_word_count": ("word_lines", text_jobs.stream_word_count),
+    "kafka_jump_alert": ("topic_records", topic_jobs.kafka_jump_alert),
+}
+ORDER = {"sensor_lines": "line_no", "sensor_readings": "seq", "word_lines": "line_no", "topic_records": "topic_partition"}
+
+
+@pytest.mark.parametrize("job", sorted(ORDERED_JOBS))
+def test_results_dont_depend_on_files_their_order_or_stops(spark, sf0001, scratch, monkeypatch, job):
+    """Files land last one first, one per batch, and the job is stopped and resumed halfway."""
+    monkeypatch.setattr(stream_jobs, "FILES_PER_TRIGGER", 1)
+    table, whole = ORDERED_JOBS[job]
+    data = pq.read_table(f"{sf0001}/{table}.parquet").sort_by(ORDER[table])
+    folder = f"{scratch}/{table}.parquet"
+    os.makedirs(folder)
+    bounds = [data.num_rows * i // 5 for i in range(6)]
+    for landed, i in enumerate(reversed(range(5))):
+        pq.write_table(data.slice(bounds[i], bounds[i + 1] - bounds[i]), f"{folder}/part-{i}.parquet")
+        os.utime(f"{folder}/part-{i}.parquet", (1_700_000_000 + landed,) * 2)
+        if landed in (2, 4):
+            result = getattr(stream_jobs, job)(spark, scratch, run_dir=f"{scratch}/run")
+    want = whole(spark, sf0001)
+    assert_same_rows(spark_rows(result.select(*want.columns)), spark_rows(want))
+
+
+@pytest.mark.parametrize("job, table", [("ingest_reading_lines", "sensor_lines"), ("word_count_latest", "word_lines"), ("kafka_read", "topic_records"), ("kafka_reading_ingest", "topic_records"), ("kafka_window_min", "topic_records")])
+def test_jobs_resume_where_they_stopped(spark, sf0001, scratch, job, table):
+    _land(sf0001, table, ORDER[table], scratch, parts=3, upto=1)
+    run = getattr(stream_jobs, job)
+    first = run(spark, scratch, run_dir=f"{scratch}/run").count()
+    _land(sf0001, table, ORDER[table], f"{scratch}/later", parts=3)
+    for i in (1, 2):
+        os.rename(f"{scratch}/later/{table}.parquet/part-00{i}.parquet", f"{scratch}/{table}.parquet/part-00{i}.parquet")
+    resumed, whole = run(spark, scratch, run_dir=f"{scratch}/run"), run(spark, sf0001)
+    assert_same_rows(spark_rows(resumed), spark_rows(whole.select(*resumed.columns)))
+    assert resumed.count() >= first
+
+
+def test_timers_over_several_batches(spark, sf0001, scratch, monkeypatch):
+    from thermoflow.streaming import timers
+
+    monkeypatch.setattr(timers, "FILES_PER_TRIGGER", 1)
+    whole = timers.rising_with_timers(spark, sf0001).count()
+    _land(sf0001, "sensor_readings", "seq", scratch, parts=4)
+    assert 0.5 * whole < timers.rising_with_timers(spark, scratch).count() < 2 * whole
+
+
+def test_live_rising_alert_loses_nothing(spark, scratch):
+    """Made-up lines over several batches: every sensor ends on a rise, so every one alerts."""
+    folder = f"{scratch}/sensor_lines.parquet"
+    os.makedirs(folder)
+    for i in range(3):
+        lines = [{"line_no": 10 * i + k, "value": f"s{i}-{k // 2}, 1777853188, {20 + k % 2}.5", "source_file": "f", "arrived_at": datetime(2026, 5, 4)} for k in range(6)]
+        pq.write_table(pa.Table.from_pylist(lines), f"{folder}/part-{i}.parquet", coerce_timestamps="us")
+    fired = stream_jobs.live_rising_alert(spark, scratch, hold_s=1.0, files_per_trigger=1)
+    assert sorted(r.id for r in fired.collect()) == sorted(f"s{i}-{k}" for i in range(3) for k in range(3))
+
+
+def test_missing_tables_and_unreadable_output_raise(spark, sf0001, scratch):
+    for folder in (sf0001, f"file://{sf0001}"):
+        assert stream_jobs.ingest_raw_id_readings(spark, folder).count() > 0
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, scratch, "sensor_lines")
+    os.makedirs(f"{scratch}/out/readings/batch_id=0")
+    # Deliberately not a Parquet file.
+    with open(f"{scratch}/out/readings/batch_id=0/part-0.parquet", "w") as file:
+        file.write("damaged")
+    empty = spark.createDataFrame([], "a long")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_batch_output(spark, f"{scratch}/out", "readings", empty).count()
+    assert read_batch_output(spark, f"{scratch}/out", "quarantine", empty).count() == 0
+
+
+def test_state_joins_keep_hot_keys_spread(spark):
+    """The state of earlier batches reaches a key's rows block by block."""
+    rows = spark.range(1000).select(F.lit("a").alias("id"), F.col("id").alias("seq"), F.lit(1.0).alias("v"))
+    state = spark.createDataFrame([("a", 5)], "id string, s long")
+    blocked = keyed_prefix(rows, ["id"], ["seq"], sums=["v"], max_group_rows=100, keep_blocks=True)
+    joined = join_per_key(blocked, state).df
+    assert joined.where("s = 5").count() == 1000
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "_blk" in plan.split("Join LeftOuter, ")[1].splitlines()[0]
+
+
+@pytest.mark.parametrize("max_group_rows", [1, 2, 3, 100])
+def test_running_sums_with_leading_nulls(spark, max_group_rows):
+    values = [None, None, 1.0, None, 2.0, None, None, 4.0]
+    rows = spark.createDataFrame([("a", i, v) for i, v in enumerate(values)], "id string, seq long, v double")
+    got = keyed_prefix(rows, ["id"], ["seq"], sums=["v"], max_group_rows=max_group_rows).orderBy("seq").collect()
+    assert [r.v_sum for r in got] == [None, None, 1.0, 1.0, 3.0, 3.0, 3.0, 7.0]

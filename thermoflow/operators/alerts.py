@@ -17,6 +17,7 @@ from thermoflow.operators.ordered import (
     DEFAULT_ROWS_PER_BLOCK,
     drop_blocks,
     global_prefix_max,
+    join_per_key,
     keyed_prefix,
 )
 from thermoflow.session import cut_lineage
@@ -123,7 +124,7 @@ def _rising_pieces(
     first = keyed_prefix(base, [key], order, lasts=[value], count="_n", max_group_rows=max_group_rows, keep_blocks=True)
     prev = F.col(f"{value}_prev")
     if state is not None:
-        first.df = first.df.join(state.select(key, F.col("last").alias("_last0"), F.col("deadline").alias("_d0")), key, "left")
+        first = join_per_key(first, state.select(key, F.col("last").alias("_last0"), F.col("deadline").alias("_d0")))
         prev = F.coalesce(prev, F.col("_last0"))
     prev = F.coalesce(prev, F.lit(0.0))
     cancel, rise = _reading_kinds(F.col(value), prev)
@@ -151,7 +152,8 @@ def _rising_pieces(
         .withColumn("_pieces", F.count(F.lit(1)).over(wr))
     )
     start = F.when((F.col("_run") == 0) & (F.col("_piece") == 0), F.col("_d0")).otherwise(F.lit(None).cast("long"))
-    passes = pieces.agg(F.max("_pieces").alias("m")).first()["m"] or 0
+    # A key with fewer rows than a piece has no run of several pieces, and needs no job to count them.
+    passes = 1 if first.largest < max_run_elements else pieces.agg(F.max("_pieces").alias("m")).first()["m"] or 0
     fold = _fold_piece(hold)
     cols = [key, "_run", "_piece", "_pieces", fold.alias("_r")]
     if passes <= 1:
@@ -223,7 +225,8 @@ def rising_alerts_step(
     they stay in the state until a later reading or the end of input fires them.
     """
     order = order or ["seq"]
-    res = _rising_pieces(df, clock, arm, hold, key, order, value, max_group_rows, max_run_elements, state)
+    # Stored once: both the fired alerts and the new state come from it.
+    res = cut_lineage(_rising_pieces(df, clock, arm, hold, key, order, value, max_group_rows, max_run_elements, state), "rising_alert")
     fired = res.select(key, F.explode(F.col("_r.out")).alias("fire_at"))
     pending = res.where((F.col("_piece") == F.col("_pieces") - 1) & F.col("_r.d").isNotNull()).select(
         key, F.col("_r.d").alias("_pending")

@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermoflow.session import cut_lineage
+
 # Rows per (key, block) group before a key is cut into blocks.
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
 # Rows per block of a global running maximum.
@@ -49,13 +51,15 @@ HOT = "_hot"
 class Blocked:
     """A frame with a ``_blk`` column; ``carry_rows`` bounds the rows of its block summary.
 
-    ``carry_rows == 0`` means no key is hot and every row is in block 0.
+    ``carry_rows == 0`` means no key is hot and every row is in block 0.  ``largest`` is the
+    number of rows of the largest key.
     """
 
     df: DataFrame
     keys: list[str]
     order: list[str]
     carry_rows: int
+    largest: int
 
 
 def _numeric(df: DataFrame, name: str) -> Column:
@@ -81,17 +85,13 @@ def assign_blocks(
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(lead).alias("_lo"), F.max(lead).alias("_hi")
     )
-    hot = (
-        stats.where(F.col("_n") > max_group_rows)
-        .withColumn("_nb", (F.ceil(F.col("_n") / F.lit(max_group_rows)) * OVERSPLIT).cast("bigint"))
-        .cache()
-    )
-    summary = hot.agg(F.count(F.lit(1)).alias("keys"), F.sum("_nb").alias("blocks")).first()
-    n_hot, n_blocks = summary["keys"], summary["blocks"] or 0
+    n_blocks_of = (F.ceil(F.col("_n") / F.lit(max_group_rows)) * OVERSPLIT).cast("bigint")
+    stats = stats.withColumn("_nb", F.when(F.col("_n") > max_group_rows, n_blocks_of))
+    summary = stats.agg(F.count("_nb").alias("keys"), F.sum("_nb").alias("blocks"), F.max("_n").alias("largest")).first()
+    n_hot, n_blocks, largest = summary["keys"], summary["blocks"] or 0, summary["largest"] or 0
     if n_hot == 0:
-        hot.unpersist()
-        return Blocked(df.withColumn(BLK, F.lit(0).cast("bigint")), keys, order, 0)
-    side = hot.select(*keys, "_lo", "_hi", "_nb")
+        return Blocked(df.withColumn(BLK, F.lit(0).cast("bigint")), keys, order, 0, largest)
+    side = cut_lineage(stats.where(F.col("_nb").isNotNull()).select(*keys, "_lo", "_hi", "_nb"), "hot_keys")
     if n_hot <= BROADCAST_ROW_LIMIT:
         side = F.broadcast(side)
     span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
@@ -102,7 +102,22 @@ def assign_blocks(
         .withColumn(BLK, F.coalesce(blk, F.lit(0)).cast("bigint"))
         .drop("_lo", "_hi", "_nb")
     )
-    return Blocked(out, keys, order, int(n_blocks))
+    return Blocked(out, keys, order, int(n_blocks), largest)
+
+
+def added(before: Column, now: Column) -> Column:
+    """Sum of two partial sums, either of which is null while only nulls have been seen."""
+    return F.when(before.isNull(), now).when(now.isNull(), before).otherwise(before + now)
+
+
+def join_per_key(data: Blocked, side: DataFrame) -> Blocked:
+    """Left-join a table with one row per key.
+
+    The table first meets the keys' blocks, one row each, and then the rows by key and block,
+    so a hot key's rows stay spread over its blocks.
+    """
+    seeds = data.df.select(*data.keys, BLK).distinct().join(side, data.keys)
+    return Blocked(data.df.join(seeds, [*data.keys, BLK], "left"), data.keys, data.order, data.carry_rows, data.largest)
 
 
 def keyed_prefix(
@@ -145,7 +160,7 @@ def keyed_prefix(
         if count:
             df = df.withColumn(count, F.col("_rn").cast("bigint"))
         df = df.drop("_rn")
-        return Blocked(df, keys, order, 0) if keep_blocks else df.drop(BLK)
+        return Blocked(df, keys, order, 0, blocked.largest) if keep_blocks else df.drop(BLK)
 
     # Block summaries of hot keys, scanned in block order into carries.
     ostruct = F.struct(*order)
@@ -171,8 +186,7 @@ def keyed_prefix(
     df = df.join(carry, [*keys, BLK], "left")
     hot = F.col(HOT)
     for c in sums:
-        cs = F.col(f"_cs_{c}")
-        df = df.withColumn(f"{c}_sum", F.when(hot & cs.isNotNull(), cs + F.col(f"{c}_sum")).otherwise(F.col(f"{c}_sum")))
+        df = df.withColumn(f"{c}_sum", F.when(hot, added(F.col(f"_cs_{c}"), F.col(f"{c}_sum"))).otherwise(F.col(f"{c}_sum")))
     for c in lasts:
         df = df.withColumn(f"{c}_prev", F.when(hot & (F.col("_rn") == 1), F.col(f"_cl_{c}")).otherwise(F.col(f"{c}_prev")))
     for c in firsts:
@@ -182,7 +196,7 @@ def keyed_prefix(
     helper = ["_rn", "_cn", *[f"_cs_{c}" for c in sums], *[f"_cl_{c}" for c in lasts], *[f"_cf_{c}" for c in firsts]]
     df = df.drop(*helper)
     if keep_blocks:
-        return Blocked(df, keys, order, blocked.carry_rows)
+        return Blocked(df, keys, order, blocked.carry_rows, blocked.largest)
     return df.drop(BLK, HOT)
 
 

@@ -1,17 +1,21 @@
 """Jobs that run as Structured Streaming queries over landed tables.
 
-Each job reads its table's folder as a file stream with a fixed schema, keeps its
-progress (and keyed state, where it has any) in a checkpoint under the shared work
-folder, writes to a durable sink, and returns what the sink holds.  The runs use the
-available-now trigger: everything landed so far is processed and the query stops; run
-again on the same checkpoint and only new files are read.  The ``start_*`` functions
-start the same queries as long-running jobs with a processing-time trigger.
+Each job reads its table's folder as a file stream with a fixed schema, writes to a durable
+sink, and returns what the sink holds.  A run processes everything landed so far and stops.
+Pass ``run_dir`` to keep a job's output, state and progress in a folder of your own: the
+next run on it reads new files only and returns the result over everything.  Without it
+every run is a fresh one in the shared work folder.
+
+Results don't depend on how the table is cut into files, nor on the order in which these
+have landed.
 """
 
 from __future__ import annotations
 
 import time
+from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +29,7 @@ from thermoflow.sources.kafka import decode_values, parse_records
 from thermoflow.sources.lines import malformed_lines, parsed_readings, tag_lines
 from thermoflow.sources.readings import event_time_readings, valid_readings
 from thermoflow.sources.tables import stream_table
-from thermoflow.streaming import folds
-from thermoflow.streaming.carried import carried_output, carried_prefix_stream
+from thermoflow.streaming.carried import carried_prefix_stream, ordered_output, ordered_stream, state_after
 from thermoflow.streaming.runner import latest, read_batch_output, run_until_idle, to_batch_outputs, to_changelog, to_files
 
 # Landed files per micro-batch.  Bounded batches keep a replayed batch, a cached batch
@@ -42,10 +45,10 @@ TOPIC_ORDER = ["rec_time", "topic_partition", "rec_offset"]
 
 
 class Run:
-    """Folders of one run: ``out`` for sinks and ``checkpoint`` for progress and state."""
+    """Folders of a job: ``out`` for sinks and ``checkpoint`` for progress and state."""
 
-    def __init__(self, spark: SparkSession, job: str):
-        self.root = new_run_dir(spark, job)
+    def __init__(self, spark: SparkSession, job: str, run_dir: str | None = None):
+        self.root = run_dir.rstrip("/") if run_dir else new_run_dir(spark, job)
         self.out = f"{self.root}/out"
         self.checkpoint = f"{self.root}/checkpoint"
 
@@ -66,9 +69,9 @@ def _files(spark: SparkSession, stream: DataFrame, run: Run, partition_by: list[
 # --- ingest and routing -------------------------------------------------------------
 
 
-def ingest_lines(spark: SparkSession, folder: str, trim_id: bool, job: str) -> tuple[DataFrame, DataFrame]:
+def ingest_lines(spark: SparkSession, folder: str, trim_id: bool, job: str, run_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Stream landed lines into a readings table and a quarantine of malformed lines."""
-    run = Run(spark, job)
+    run = Run(spark, job, run_dir)
     tagged = _line_stream(spark, folder, trim_id)
     outputs = {
         "readings": lambda b: parsed_readings(b, ["line_no"]),
@@ -82,19 +85,19 @@ def ingest_lines(spark: SparkSession, folder: str, trim_id: bool, job: str) -> t
     )
 
 
-def ingest_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_reading_lines(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Landed lines to typed readings, all fields trimmed; malformed lines quarantined."""
-    return ingest_lines(spark, folder, True, "ingest_reading_lines")[0]
+    return ingest_lines(spark, folder, True, "ingest_reading_lines", run_dir)[0]
 
 
-def ingest_raw_id_readings(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_raw_id_readings(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Landed lines to typed readings with the id untrimmed; malformed lines quarantined."""
-    return ingest_lines(spark, folder, False, "ingest_raw_id_readings")[0]
+    return ingest_lines(spark, folder, False, "ingest_raw_id_readings", run_dir)[0]
 
 
-def freezing_split(spark: SparkSession, folder: str) -> DataFrame:
+def freezing_split(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream parsed lines to ``main`` and ``freezing-alerts`` outputs plus a quarantine."""
-    run = Run(spark, "freezing_split")
+    run = Run(spark, "freezing_split", run_dir)
     tagged = _line_stream(spark, folder, trim_id=False)
 
     def routed(b: DataFrame) -> DataFrame:
@@ -126,22 +129,22 @@ def start_resumable_freezing_split(
     return to_files(stream, out, checkpoint, ["output"], available_now=trigger is None, processing_time=trigger)
 
 
-def resumable_freezing_split(spark: SparkSession, folder: str) -> DataFrame:
+def resumable_freezing_split(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """The freezing split as a resumable job; returns both outputs as written."""
-    run = Run(spark, "resumable_freezing_split")
+    run = Run(spark, "resumable_freezing_split", run_dir)
     run_until_idle(start_resumable_freezing_split(spark, folder, run.out, run.checkpoint, trigger=None))
     return spark.read.parquet(run.out).select(*LINE_READING, "output")
 
 
-def kafka_read(spark: SparkSession, folder: str) -> DataFrame:
+def kafka_read(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Every topic record from the earliest offset with its body decoded."""
     stream = decode_values(stream_table(spark, folder, "topic_records", FILES_PER_TRIGGER))
-    return _files(spark, stream, Run(spark, "kafka_read"))
+    return _files(spark, stream, Run(spark, "kafka_read", run_dir))
 
 
-def kafka_reading_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def kafka_reading_ingest(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Topic records to a readings table and a quarantine of bad records."""
-    run = Run(spark, "kafka_reading_ingest")
+    run = Run(spark, "kafka_reading_ingest", run_dir)
     records = stream_table(spark, folder, "topic_records", FILES_PER_TRIGGER)
     cols = ["topic_partition", "rec_offset", "id", "ts_sec", "temperature"]
     outputs = {
@@ -155,135 +158,117 @@ def kafka_reading_ingest(spark: SparkSession, folder: str) -> DataFrame:
 # --- keyed state ---------------------------------------------------------------------
 
 
-def _carried(spark: SparkSession, stream: DataFrame, job: str, keys, order, finish, **scans) -> DataFrame:
-    run = Run(spark, job)
+def _carried(run: Run, stream: DataFrame, keys, order, finish, **scans) -> DataFrame:
     run_until_idle(carried_prefix_stream(stream, keys, order, finish, run.out, run.checkpoint, **scans))
-    return carried_output(spark, run.out)
+    return ordered_output(stream.sparkSession, run.out, keys)
 
 
-def _jumps(spark, stream, keep, order, initial, job):
+def _jumps(run, stream, keep, order, initial):
     def finish(d: DataFrame) -> DataFrame:
         return jumps_from_previous(d, initial=initial).select(*keep, "previous_temperature", "temperature")
 
-    return _carried(spark, stream, job, ["id"], order, finish, lasts=["temperature"])
+    return _carried(run, stream, ["id"], order, finish, lasts=["temperature"])
 
 
-def jump_alert(spark: SparkSession, folder: str) -> DataFrame:
+def jump_alert(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Jump alerts over the line stream, per-sensor state kept across micro-batches."""
     readings = parsed_readings(_line_stream(spark, folder, trim_id=False), ["line_no"])
-    return _jumps(spark, readings, ["line_no", "id"], ["line_no"], None, "jump_alert")
+    return _jumps(Run(spark, "jump_alert", run_dir), readings, ["line_no", "id"], ["line_no"], None)
 
 
-def jump_alert_zero_seed(spark: SparkSession, folder: str) -> DataFrame:
+def jump_alert_zero_seed(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Jump alerts over the line stream with the first reading compared with 0.0."""
     readings = parsed_readings(_line_stream(spark, folder, trim_id=False), ["line_no"])
-    return _jumps(spark, readings, ["line_no", "id"], ["line_no"], 0.0, "jump_alert_zero_seed")
+    return _jumps(Run(spark, "jump_alert_zero_seed", run_dir), readings, ["line_no", "id"], ["line_no"], 0.0)
 
 
-def kafka_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
+def kafka_jump_alert(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Jump alerts over the topic, ordered by create time, partition and offset."""
     readings, _ = parse_records(stream_table(spark, folder, "topic_records", FILES_PER_TRIGGER))
-    return _jumps(spark, readings, ["topic_partition", "rec_offset", "id"], TOPIC_ORDER, None, "kafka_jump_alert")
+    return _jumps(Run(spark, "kafka_jump_alert", run_dir), readings, ["topic_partition", "rec_offset", "id"], TOPIC_ORDER, None)
 
 
-def rolling_temperature_sum(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_temperature_sum(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Running sum per sensor after every reading, state kept across micro-batches."""
     return _carried(
-        spark, _reading_stream(spark, folder), "rolling_temperature_sum", ["id"], ["seq"],
+        Run(spark, "rolling_temperature_sum", run_dir), _reading_stream(spark, folder), ["id"], ["seq"],
         lambda d: sum_from_scan(d).select(*READING), sums=["temperature"], firsts=["ts_sec"],
     )
 
 
-def rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_reduce(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Per-sensor rolling reduce, state kept across micro-batches."""
     return _carried(
-        spark, _reading_stream(spark, folder), "rolling_reduce", ["id"], ["seq"],
+        Run(spark, "rolling_reduce", run_dir), _reading_stream(spark, folder), ["id"], ["seq"],
         lambda d: reduce_from_scan(d).select(*READING), firsts=["ts_sec"], count="_n",
     )
 
 
-def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Running count per word at each occurrence over the line stream."""
     lines = stream_table(spark, folder, "word_lines", FILES_PER_TRIGGER)
     toks = text.line_tokens(lines).where(F.length("token") > 0).withColumnRenamed("token", "word")
     return _carried(
-        spark, toks, "stream_word_count", ["word"], ["line_no", "token_pos"],
+        Run(spark, "stream_word_count", run_dir), toks, ["word"], ["line_no", "token_pos"],
         lambda d: d.select("line_no", "token_pos", "word", "count"), count="count",
     )
 
 
 def start_rising_alert(
-    spark: SparkSession, folder: str, out: str, trigger: str | None = "5 seconds", files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, folder: str, run_dir: str, trigger: str | None = "5 seconds", files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamingQuery:
-    """Long-running rising alert on the arrival clock.
-
-    Each micro-batch runs the batch fold over its readings, seeded per sensor with the
-    last temperature and pending deadline from the previous batch's state snapshot, and
-    writes its fired deadlines to ``out/fired/batch_id=<n>`` and the new state to
-    ``out/state/batch_id=<n>`` (overwrite, so a replayed batch rewrites both).  Progress
-    is saved with every micro-batch, every ``trigger`` at most; ``trigger=None`` runs to
-    idle.
+    """Long-running rising alert on the arrival clock; read it with ``rising_alert_output``.
+
+    Each micro-batch runs the batch fold over its readings, seeded per sensor with the last
+    temperature and pending deadline that earlier batches left.  Progress is saved with every
+    micro-batch, every ``trigger`` at most; ``trigger=None`` runs to idle.
     """
+    run = Run(spark, "rising_alert", run_dir)
     lines = _line_stream(spark, folder, trim_id=False, files_per_trigger=files_per_trigger)
     readings = parsed_readings(lines, ["line_no", "arrived_at"])
+    now = F.unix_micros("arrived_at")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch.persist()
-        try:
-            old = session.read.parquet(f"{out}/state/batch_id={batch_id - 1}") if batch_id > 0 else None
-            now = F.unix_micros("arrived_at")
-            fired, state = rising_alerts_step(batch, old, now, now, 3_000_000, order=["line_no"])
-            fired.write.mode("overwrite").parquet(f"{out}/fired/batch_id={batch_id}")
-            state.write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+    def step(rows: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        return rising_alerts_step(rows, state, now, now, 3_000_000, order=["line_no"])
 
-    writer = readings.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/checkpoint")
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    return ordered_stream(readings, ["id"], ["line_no"], step, run.out, run.checkpoint, available_now=trigger is None, processing_time=trigger)
 
 
-def rising_alert(spark: SparkSession, folder: str) -> DataFrame:
-    """Rising alerts on the recorded arrival clock with state and deadlines kept per batch.
+def rising_alert_output(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Alerts of a rising-alert run as if its input ended now: deadlines still pending fire."""
+    out = Run(spark, "rising_alert", run_dir).out
+    last = spark.read.parquet(f"{out}/batches").agg(F.max("batch_id")).first()[0]
+    pending = state_after(spark, out, ["id"], last).where("deadline is not null").select("id", F.col("deadline").alias("fire_at"))
+    fired = ordered_output(spark, out, ["id"]).unionByName(pending)
+    return fired.select("id", F.timestamp_micros("fire_at").alias("fire_at"), F.concat("id", F.lit(RISING_MESSAGE)).alias("message"))
 
-    Deadlines that fire are written by the stream; deadlines still pending when the
-    input ends are taken from the last state snapshot and fire then.
-    """
-    run = Run(spark, "rising_alert")
-    query = run_until_idle(start_rising_alert(spark, folder, run.out, trigger=None))
-    last = query.lastProgress["batchId"] if query.lastProgress else -1
-    empty = spark.createDataFrame([], "id string, fire_at long")
-    fired = read_batch_output(spark, run.out, "fired", empty) if last >= 0 else empty
-    pending = empty
-    if last >= 0:
-        state = spark.read.parquet(f"{run.out}/state/batch_id={last}")
-        pending = state.where(F.col("deadline").isNotNull()).select("id", F.col("deadline").alias("fire_at"))
-    both = fired.unionByName(pending)
-    return both.select(
-        "id", F.timestamp_micros("fire_at").alias("fire_at"), F.concat(F.col("id"), F.lit(RISING_MESSAGE)).alias("message")
-    )
+
+def rising_alert(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Rising alerts on the recorded arrival clock, state and deadlines kept per batch."""
+    run = Run(spark, "rising_alert", run_dir)
+    run_until_idle(start_rising_alert(spark, folder, run.root, trigger=None))
+    return rising_alert_output(spark, run.root)
 
 
 # --- continuously updated tables -----------------------------------------------------
 
 
-def sensor_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_running_totals(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Per-sensor first timestamp and temperature total, updated per micro-batch."""
-    run = Run(spark, "sensor_running_totals")
+    run = Run(spark, "sensor_running_totals", run_dir)
     run_until_idle(to_changelog(running_totals(_reading_stream(spark, folder)), run.out, run.checkpoint))
     return latest(spark, run.out, ["id"]).select("id", "ts_sec", "temperature_sum")
 
 
-def word_count_latest(spark: SparkSession, folder: str) -> DataFrame:
+def word_count_latest(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Count per non-empty word, updated per micro-batch."""
-    run = Run(spark, "word_count_latest")
+    run = Run(spark, "word_count_latest", run_dir)
     counts = text.word_count(stream_table(spark, folder, "word_lines", FILES_PER_TRIGGER).select("value"), keep_empty=False)
     run_until_idle(to_changelog(counts, run.out, run.checkpoint))
     return latest(spark, run.out, ["word"]).select("word", "count")
 
 
-def kafka_window_min(spark: SparkSession, folder: str) -> DataFrame:
+def kafka_window_min(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """10-second minimum per sensor over the topic; nothing is dropped as late.
 
     Records of one sensor interleave across partitions in no fixed order, so no
@@ -292,7 +277,7 @@ def kafka_window_min(spark: SparkSession, folder: str) -> DataFrame:
     the result merges the partials: no state grows with the stream, and a replayed batch
     rewrites its own partials.
     """
-    run = Run(spark, "kafka_window_min")
+    run = Run(spark, "kafka_window_min", run_dir)
     readings, _ = parse_records(stream_table(spark, folder, "topic_records", FILES_PER_TRIGGER))
     timed = event_time_readings(readings)
     partials = {"partials": lambda b: windows.window_min(b, "10 seconds")}
@@ -301,49 +286,52 @@ def kafka_window_min(spark: SparkSession, folder: str) -> DataFrame:
     return windows.merge_window_mins(written)
 
 
-def arrival_window_min(spark: SparkSession, folder: str) -> DataFrame:
+def arrival_window_min(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """10-second arrival-time minimum per sensor from the line stream.
 
-    Arrival time only grows, so a watermark on it with no delay drops nothing and lets
-    the state of closed windows go; update mode keeps open windows visible.
+    No reading is late on this clock, in whatever order files land, so no watermark may
+    close a window: batches write partial minimums, which are merged when read.
     """
-    run = Run(spark, "arrival_window_min")
+    run = Run(spark, "arrival_window_min", run_dir)
     tagged = tag_lines(stream_table(spark, folder, "sensor_lines", FILES_PER_TRIGGER), trim_id=False, need_timestamp=False)
-    readings = parsed_readings(tagged, ["arrived_at"]).withWatermark("arrived_at", "0 seconds")
-    mins = windows.window_min(readings, "10 seconds", time_col="arrived_at")
-    run_until_idle(to_changelog(mins, run.out, run.checkpoint))
-    return latest(spark, run.out, ["id", "window_start"]).select("id", "window_start", "window_end", "min_temperature")
+    readings = parsed_readings(tagged, ["arrived_at"])
+
+    def partial(df: DataFrame) -> DataFrame:
+        return windows.window_min(df, "10 seconds", time_col="arrived_at")
+
+    run_until_idle(to_batch_outputs(readings, {"partials": partial}, run.out, run.checkpoint))
+    written = read_batch_output(spark, run.out, "partials", partial(readings))
+    return windows.merge_window_mins(written).select("id", "window_start", "window_end", "min_temperature")
 
 
 # --- event-time windows with late data ----------------------------------------------
 
 
-def _late_dropping_min(spark: SparkSession, folder: str, job: str, size: str, slide: str | None, delay: int) -> DataFrame:
+def _late_dropping_min(run: Run, spark: SparkSession, folder: str, size: str, slide: str | None, delay: int) -> DataFrame:
     """Stream-ingest the lines (the parsed readings are the second output), then window.
 
     The window result applies the ideal per-row watermark rule over the readings in
     line order; ``windows.stream_window_min`` is the live form, whose watermark moves
     once per micro-batch.
     """
-    run = Run(spark, job)
     readings = parsed_readings(_line_stream(spark, folder, trim_id=False), ["line_no"])
     parsed = _files(spark, readings, run)
     return windows.window_min_drop_late(event_time_readings(parsed), size, slide, delay, ["line_no"])
 
 
-def tumbling_min_ascending(spark: SparkSession, folder: str) -> DataFrame:
+def tumbling_min_ascending(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """10-second event-time minimum with no disorder allowed; late readings dropped."""
-    return _late_dropping_min(spark, folder, "tumbling_min_ascending", "10 seconds", None, 0)
+    return _late_dropping_min(Run(spark, "tumbling_min_ascending", run_dir), spark, folder, "10 seconds", None, 0)
 
 
-def tumbling_min_periodic(spark: SparkSession, folder: str) -> DataFrame:
+def tumbling_min_periodic(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """5-second event-time minimum with a 1-second watermark delay; late readings dropped."""
-    return _late_dropping_min(spark, folder, "tumbling_min_periodic", "5 seconds", None, 1)
+    return _late_dropping_min(Run(spark, "tumbling_min_periodic", run_dir), spark, folder, "5 seconds", None, 1)
 
 
-def sliding_min_bounded(spark: SparkSession, folder: str) -> DataFrame:
+def sliding_min_bounded(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """15-second windows every 5 seconds, 1 second of disorder allowed; late pairs dropped."""
-    return _late_dropping_min(spark, folder, "sliding_min_bounded", "15 seconds", "5 seconds", 1)
+    return _late_dropping_min(Run(spark, "sliding_min_bounded", run_dir), spark, folder, "15 seconds", "5 seconds", 1)
 
 
 def start_window_min(
@@ -359,9 +347,9 @@ def start_window_min(
 # --- the processing machine's own clock ---------------------------------------------
 
 
-def live_arrival_window_min(spark: SparkSession, folder: str) -> DataFrame:
+def live_arrival_window_min(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Minimum per sensor per 10 seconds of the processing clock, stamped as rows are read."""
-    run = Run(spark, "live_arrival_window_min")
+    run = Run(spark, "live_arrival_window_min", run_dir)
     tagged = tag_lines(stream_table(spark, folder, "sensor_lines", FILES_PER_TRIGGER), trim_id=False, need_timestamp=False)
     readings = parsed_readings(tagged, []).withColumn("ingest_time", F.current_timestamp())
     mins = windows.window_min(readings.withWatermark("ingest_time", "0 seconds"), "10 seconds", time_col="ingest_time")
@@ -369,61 +357,71 @@ def live_arrival_window_min(spark: SparkSession, folder: str) -> DataFrame:
     return latest(spark, run.out, ["id", "window_start"]).select("id", "window_start", "window_end", "min_temperature")
 
 
-def _live_rising(key, chunks, state: GroupState):
-    import pandas as pd
-
-    fired = []
-    if state.hasTimedOut:
-        last, deadline = state.get
-        fired.append(int(deadline))
-        state.update((float(last), -1))
-    else:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values("line_no", kind="stable")
-        last, deadline = state.get if state.exists else (0.0, -1)
-        now = state.getCurrentProcessingTimeMs()
-        if 0 <= deadline <= now:
+def _live_rising(hold_ms: int):
+    def handle(key, chunks, state: GroupState):
+        fired = []
+        if state.hasTimedOut:
+            last, deadline = state.get
             fired.append(int(deadline))
-            deadline = -1
-        for t in rows["temperature"].to_numpy(dtype=float):
-            comparable = not (t != t or last != last)
-            if last == 0.0 or (comparable and t <= last):
+            state.update((float(last), -1))
+        else:
+            rows = pd.concat(list(chunks), ignore_index=True).sort_values("line_no", kind="stable")
+            last, deadline = state.get if state.exists else (0.0, -1)
+            now = state.getCurrentProcessingTimeMs()
+            if 0 <= deadline <= now:
+                fired.append(int(deadline))
                 deadline = -1
-            elif comparable and t > last and deadline < 0:
-                deadline = now + 3000
-            last = float(t)
-        state.update((last, int(deadline)))
-        if deadline >= 0:
-            state.setTimeoutDuration(max(1, int(deadline - now)))
-    yield pd.DataFrame({"id": [key[0]] * len(fired), "fire_at": pd.Series(fired, dtype="int64")})
-
-
-def _wait_caught_up(query: StreamingQuery, limit_s: float) -> None:
-    """Poll until the query has processed a batch and has no new input waiting."""
-    deadline = time.monotonic() + limit_s
-    while time.monotonic() < deadline:
-        time.sleep(0.5)
-        status = query.status
-        if query.recentProgress and not status["isDataAvailable"] and not status["isTriggerActive"]:
+            for t in rows["temperature"].to_numpy(dtype=float):
+                comparable = not (t != t or last != last)
+                if last == 0.0 or (comparable and t <= last):
+                    deadline = -1
+                elif comparable and t > last and deadline < 0:
+                    deadline = now + hold_ms
+                last = float(t)
+            state.update((last, int(deadline)))
+            if deadline >= 0:
+                state.setTimeoutDuration(max(1, int(deadline - now)))
+        yield pd.DataFrame({"id": [key[0]] * len(fired), "fire_at": pd.Series(fired, dtype="int64")})
+
+    return handle
+
+
+def _wait_until_settled(query: StreamingQuery, hold_s: float) -> None:
+    """Wait until all input is read and every deadline armed by it has fired.
+
+    That is so once a batch without input has started ``hold_s`` after the last batch with
+    input: it has found nothing more to read and has fired all deadlines before its start.
+    A failed or stopped query raises.
+    """
+    last_input, began = None, lambda p: datetime.fromisoformat(p["timestamp"].replace("Z", "+00:00")).timestamp()
+    while True:
+        if not query.isActive:
+            raise query.exception() or RuntimeError("the query was stopped before it had read all of its input")
+        for p in query.recentProgress:
+            if p["numInputRows"]:
+                last_input = max(last_input or 0.0, began(p))
+        newest = query.lastProgress
+        if newest and not newest["numInputRows"] and began(newest) >= (last_input or 0.0) + hold_s and not query.status["isDataAvailable"]:
             return
+        time.sleep(0.2)
 
 
-def live_rising_alert(spark: SparkSession, folder: str, hold_s: float = 3.0, limit_s: float = 600.0) -> DataFrame:
-    """Rising alert with a 3-second timer on the processing clock.
+def live_rising_alert(spark: SparkSession, folder: str, run_dir: str | None = None, hold_s: float = 3.0, files_per_trigger: int = PYTHON_STATE_FILES_PER_TRIGGER) -> DataFrame:
+    """Rising alert with a timer of ``hold_s`` seconds on the processing clock.
 
-    Runs with a 1-second processing-time trigger until the landed input is processed,
-    keeps running for the hold plus two seconds so pending timers fire, then stops
-    (a processing-clock query never ends by itself).  Returns the alerts written.
+    Runs with a 1-second trigger until everything landed is processed and all deadlines have
+    fired, however long that takes, and stops (a processing-clock query never ends by
+    itself).  Returns the alerts written.
     """
-    run = Run(spark, "live_rising_alert")
-    lines = _line_stream(spark, folder, trim_id=False, files_per_trigger=PYTHON_STATE_FILES_PER_TRIGGER)
+    run = Run(spark, "live_rising_alert", run_dir)
+    lines = _line_stream(spark, folder, trim_id=False, files_per_trigger=files_per_trigger)
     readings = parsed_readings(lines, ["line_no"])
     out = readings.groupBy("id").applyInPandasWithState(
-        _live_rising, "id string, fire_at long", "last double, deadline long", "append", GroupStateTimeout.ProcessingTimeTimeout
+        _live_rising(int(hold_s * 1000)), "id string, fire_at long", "last double, deadline long", "append", GroupStateTimeout.ProcessingTimeTimeout
     )
     query = to_files(out, run.out, run.checkpoint, available_now=False, processing_time="1 second")
     try:
-        _wait_caught_up(query, limit_s)
-        time.sleep(hold_s + 2.0)
+        _wait_until_settled(query, hold_s)
     finally:
         query.stop()
     fired = spark.read.parquet(run.out)

@@ -6,8 +6,6 @@ corrupt file fails loudly instead of changing types downstream.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -76,15 +74,31 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TEXT_LINES).text(path)
 
 
-def _stream_location(path: str) -> tuple[str, str | None]:
+def _file_status(spark: SparkSession, path: str):
+    """What the path's own file system knows of it, or ``None`` where there is nothing."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(hadoop) if files.exists(hadoop) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system Spark can read."""
+    return _file_status(spark, path) is not None
+
+
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """Folder to watch and an optional file-name filter.
 
     A file source watches folders; a table stored as one file is watched through its
-    parent folder with a name filter.
+    parent folder with a name filter.  A missing table raises.
     """
-    if "://" in path or os.path.isdir(path):
+    status = _file_status(spark, path)
+    if status is None:
+        raise FileNotFoundError(f"no table at {path}")
+    if status.isDirectory():
         return path, None
-    return os.path.dirname(path) or ".", os.path.basename(path)
+    parent, _, name = path.rpartition("/")
+    return parent or ".", name
 
 
 def stream_table(
@@ -98,7 +112,7 @@ def stream_table(
     New files in the table's folder become new micro-batches; progress is kept in the
     query checkpoint, so a restarted query reads each file once.
     """
-    where, name_filter = _stream_location(table_path(folder, table))
+    where, name_filter = _stream_location(spark, table_path(folder, table))
     reader = spark.readStream.schema(SCHEMAS[table])
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)

@@ -1,16 +1,16 @@
-"""Per-key running scans across micro-batches, computed by Spark SQL in each batch.
-
-Each micro-batch runs the blocked per-key scan of ``thermoflow.operators.ordered`` over
-its own rows (so a hot key is split into parallel blocks) and is then offset by the
-per-key state left by the earlier batches: the count so far, running sums, the last
-values and the first values.  The state is a table with one row per key, written as a
-new snapshot ``state/batch_id=<n>`` with every batch; batch ``n`` reads snapshot
-``n - 1``.  Outputs go to ``out/batch_id=<n>`` in overwrite mode, so a batch replayed
-after a failure rewrites the same output and the same snapshot: the result is
-exactly-once, and progress plus state survive a stop.
-
-Within a key, micro-batches must arrive in order (the source's order: landed files by
-time, topic offsets); within a batch rows are ordered by ``order``.
+"""Ordered per-key work over a stream, independent of how the input is cut into batches.
+
+Every micro-batch stores its rows, works on them together with the per-key state that
+earlier batches left, and writes its output and the new state under its batch id.  A key's
+state holds how far its order has come.  When a batch brings rows from before that point
+(files that landed out of order, partitions read at different speeds), the key is computed
+anew from its stored rows and its earlier output is replaced.  So the result is that of one
+ordered pass over everything, whatever the files and batches.
+
+Under ``path``: ``rows``, ``out``, ``state``, ``redone`` (keys computed anew) and ``batches``, each with one
+folder ``batch_id=<n>`` per batch.  A batch replayed after a failure overwrites its own
+folders.  State folders hold the keys that the batch has changed; every ``FULL_STATE_EVERY``-th
+holds all keys, so that reading the state never goes further back.
 """
 
 from __future__ import annotations
@@ -21,33 +21,106 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermoflow.operators.ordered import DEFAULT_MAX_GROUP_ROWS, keyed_prefix
+from thermoflow.operators.ordered import DEFAULT_MAX_GROUP_ROWS, added, drop_blocks, join_per_key, keyed_prefix
 
 BATCH = "batch_id"
+FULL_STATE_EVERY = 20
+_REACHED = "_reached"
 
+# (rows in any order, state of their keys or None) -> (output, new state of these keys)
+Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]]
 
-def _state_of_batch(batch: DataFrame, keys, order, sums, lasts, firsts) -> DataFrame:
+
+def _batches(spark: SparkSession, path: str, name: str, first: int, last: int) -> DataFrame:
+    folders = [f"{path}/{name}/{BATCH}={i}" for i in range(first, last + 1)]
+    return spark.read.option("basePath", f"{path}/{name}").parquet(*folders)
+
+
+def state_after(spark: SparkSession, path: str, keys: list[str], batch_id: int) -> DataFrame:
+    """The state of every key after a batch."""
+    changes = _batches(spark, path, "state", batch_id // FULL_STATE_EVERY * FULL_STATE_EVERY, batch_id)
+    values = [c for c in changes.columns if c not in (*keys, BATCH)]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def ordered_stream(
+    stream: DataFrame,
+    keys: list[str],
+    order: list[str],
+    step: Step,
+    path: str,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start a query that applies ``step`` as if all rows came in ``order`` within their key."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def store(df: DataFrame, name: str) -> DataFrame:
+            df.write.mode("overwrite").parquet(f"{path}/{name}/{BATCH}={batch_id}")
+            return spark.read.schema(df.schema).parquet(f"{path}/{name}/{BATCH}={batch_id}")
+
+        rows = store(batch, "rows")
+        span = rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_begins"), F.max(F.struct(*order)).alias(_REACHED))
+        old = known = None
+        if batch_id == 0:
+            store(span.select(*keys).limit(0), "redone")
+        else:
+            old = state_after(spark, path, keys, batch_id - 1)
+            before = old.select(*keys, F.col(_REACHED).alias("_before"))
+            late = store(span.join(before, keys).where("_begins < _before").select(*keys), "redone")
+            if late.limit(1).count():
+                stored = _batches(spark, path, "rows", 0, batch_id).select(*rows.columns)
+                rows = rows.join(late, keys, "left_anti").unionByName(stored.join(late, keys, "left_semi"))
+                span = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias(_REACHED))
+                old = old.join(late, keys, "left_anti")
+            known = old.join(span.select(*keys), keys, "left_semi").drop(_REACHED)
+        output, state = step(rows, known)
+        store(output, "out")
+        state = state.join(span.select(*keys, _REACHED), keys)
+        if old is not None and batch_id % FULL_STATE_EVERY == 0:
+            state = state.unionByName(old.join(span.select(*keys), keys, "left_anti"))
+        store(state, "state")
+        store(spark.range(1).select(F.lit(True).alias("done")), "batches")
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def ordered_output(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """What an ordered stream has written, without output that a later batch has replaced."""
+    redone = spark.read.parquet(f"{path}/redone").groupBy(*keys).agg(F.max(BATCH).alias("_valid_from"))
+    out = spark.read.parquet(f"{path}/out")
+    if not redone.limit(1).count():
+        return out.drop(BATCH)
+    current = F.col(BATCH) >= F.coalesce("_valid_from", F.lit(0))
+    return out.join(redone, keys, "left").where(current).drop(BATCH, "_valid_from")
+
+
+def _scan_state(rows: DataFrame, old: DataFrame | None, keys, order, sums, lasts, firsts) -> DataFrame:
+    """Count, sums, last and first values of the rows' keys, continued from ``old``."""
     ostruct = F.struct(*order)
     aggs = [F.count(F.lit(1)).alias("_cnt")]
     aggs += [F.sum(c).alias(f"_s_{c}") for c in sums]
     aggs += [F.max_by(c, ostruct).alias(f"_l_{c}") for c in lasts]
     aggs += [F.min_by(c, ostruct).alias(f"_f_{c}") for c in firsts]
-    return batch.groupBy(*keys).agg(*aggs)
-
-
-def _merge_states(old: DataFrame | None, new: DataFrame, keys, sums, lasts, firsts) -> DataFrame:
+    new = rows.groupBy(*keys).agg(*aggs)
     if old is None:
         return new
-    o, n = old.alias("o"), new.alias("n")
-    both = o.join(n, keys, "full_outer")
-    cols = [*keys, (F.coalesce(F.col("o._cnt"), F.lit(0)) + F.coalesce(F.col("n._cnt"), F.lit(0))).alias("_cnt")]
-    for c in sums:
-        so, sn = F.col(f"o._s_{c}"), F.col(f"n._s_{c}")
-        cols.append(F.when(F.col("o._cnt").isNull(), sn).when(F.col("n._cnt").isNull(), so).otherwise(so + sn).alias(f"_s_{c}"))
-    for c in lasts:
-        cols.append(F.when(F.col("n._cnt").isNull(), F.col(f"o._l_{c}")).otherwise(F.col(f"n._l_{c}")).alias(f"_l_{c}"))
-    for c in firsts:
-        cols.append(F.when(F.col("o._cnt").isNull(), F.col(f"n._f_{c}")).otherwise(F.col(f"o._f_{c}")).alias(f"_f_{c}"))
+    both = new.alias("n").join(old.alias("o"), keys, "left")
+    known = F.col("o._cnt").isNotNull()
+    cols = [*keys, (F.col("n._cnt") + F.coalesce("o._cnt", F.lit(0))).alias("_cnt")]
+    cols += [added(F.col(f"o._s_{c}"), F.col(f"n._s_{c}")).alias(f"_s_{c}") for c in sums]
+    cols += [F.col(f"n._l_{c}") for c in lasts]
+    cols += [F.when(known, F.col(f"o._f_{c}")).otherwise(F.col(f"n._f_{c}")).alias(f"_f_{c}") for c in firsts]
     return both.select(*cols)
 
 
@@ -70,45 +143,26 @@ def carried_prefix_stream(
     """Start a query computing ``keyed_prefix`` columns over the whole stream.
 
     The columns are those of ``keyed_prefix`` (``c_sum``, ``c_prev``, ``c_first`` and
-    ``count``), valid across micro-batches; ``finish`` turns each batch's rows with
-    those columns into the output written under ``path/out``.
+    ``count``), valid across micro-batches; ``finish`` turns rows with those columns into
+    the output, which has to keep the keys.  Read it with ``ordered_output``.
     """
     n_col = count or "_n"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            old = spark.read.parquet(f"{path}/state/{BATCH}={batch_id - 1}") if batch_id > 0 else None
-            scanned = keyed_prefix(
-                batch, keys, order, sums=sums, lasts=lasts, firsts=firsts, count=n_col, max_group_rows=max_group_rows
-            )
-            if old is not None:
-                scanned = scanned.join(old, keys, "left")
-                seen = F.col("_cnt").isNotNull()
-                for c in sums:
-                    scanned = scanned.withColumn(f"{c}_sum", F.when(seen, F.col(f"_s_{c}") + F.col(f"{c}_sum")).otherwise(F.col(f"{c}_sum")))
-                for c in lasts:
-                    scanned = scanned.withColumn(f"{c}_prev", F.when(seen & (F.col(n_col) == 1), F.col(f"_l_{c}")).otherwise(F.col(f"{c}_prev")))
-                for c in firsts:
-                    scanned = scanned.withColumn(f"{c}_first", F.when(seen, F.col(f"_f_{c}")).otherwise(F.col(f"{c}_first")))
-                scanned = scanned.withColumn(n_col, F.col(n_col) + F.coalesce(F.col("_cnt"), F.lit(0)))
-                helper = ["_cnt", *[f"_s_{c}" for c in sums], *[f"_l_{c}" for c in lasts], *[f"_f_{c}" for c in firsts]]
-                scanned = scanned.drop(*helper)
-            finish(scanned).write.mode("overwrite").parquet(f"{path}/out/{BATCH}={batch_id}")
-            state = _merge_states(old, _state_of_batch(batch, keys, order, sums, lasts, firsts), keys, sums, lasts, firsts)
-            state.write.mode("overwrite").parquet(f"{path}/state/{BATCH}={batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def carried_output(spark: SparkSession, path: str) -> DataFrame:
-    """Everything a carried-prefix query has written, without the batch column."""
-    return spark.read.parquet(f"{path}/out").drop(BATCH)
+    def step(rows: DataFrame, old: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        blocked = keyed_prefix(
+            rows, keys, order, sums=sums, lasts=lasts, firsts=firsts, count=n_col, max_group_rows=max_group_rows, keep_blocks=True
+        )
+        if old is None:
+            return finish(drop_blocks(blocked)), _scan_state(rows, old, keys, order, sums, lasts, firsts)
+        scanned = drop_blocks(join_per_key(blocked, old))
+        seen = F.col("_cnt").isNotNull()
+        for c in sums:
+            scanned = scanned.withColumn(f"{c}_sum", added(F.col(f"_s_{c}"), F.col(f"{c}_sum")))
+        for c in lasts:
+            scanned = scanned.withColumn(f"{c}_prev", F.when(seen & (F.col(n_col) == 1), F.col(f"_l_{c}")).otherwise(F.col(f"{c}_prev")))
+        for c in firsts:
+            scanned = scanned.withColumn(f"{c}_first", F.when(seen, F.col(f"_f_{c}")).otherwise(F.col(f"{c}_first")))
+        scanned = scanned.withColumn(n_col, F.col(n_col) + F.coalesce("_cnt", F.lit(0)))
+        return finish(scanned.drop(*[c for c in old.columns if c not in keys])), _scan_state(rows, old, keys, order, sums, lasts, firsts)
+
+    return ordered_stream(stream, keys, order, step, path, checkpoint, available_now=available_now, processing_time=processing_time)

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from thermoflow.sources.tables import path_exists
+
 BATCH = "batch_id"
 
 
@@ -109,14 +111,11 @@ def read_batch_output(spark: SparkSession, path: str, name: str, schema_of: Data
     """All batches of one output written by ``to_batch_outputs``, without the batch column.
 
     When no batch has been written yet the result is empty with the schema of
-    ``schema_of``.
+    ``schema_of``.  Output that can't be read raises.
     """
-    try:
-        return spark.read.parquet(f"{path}/{name}").drop(BATCH)
-    except Exception:
-        if schema_of is None:
-            raise
+    if schema_of is not None and not path_exists(spark, f"{path}/{name}"):
         return spark.createDataFrame([], schema_of.schema)
+    return spark.read.parquet(f"{path}/{name}").drop(BATCH)
 
 
 def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:

@@ -65,7 +65,8 @@ class RisingTimerProcessor(StatefulProcessor):
             self.deadline.clear()
         else:
             self.deadline.update((int(deadline),))
-        yield pd.DataFrame({"id": [key[0]] * len(fired), "fire_at": pd.Series(fired, dtype="int64")})
+        if fired:
+            yield pd.DataFrame({"id": [key[0]] * len(fired), "fire_at": pd.Series(fired, dtype="int64")})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         fired = expiredTimerInfo.getExpiryTimeInMs()
