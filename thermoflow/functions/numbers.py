@@ -46,7 +46,7 @@ def is_nan_safe(col: Column) -> Column:
 def nan_aware_min(col: Column) -> Column:
     """Aggregate minimum that is NaN as soon as one input is NaN (JVM ``math.min`` rule).
 
-    Spark's ``min`` orders NaN above every number and so skips it; this keeps the
-    reference behavior while staying a partial (map-side) aggregate.
+    Spark's own ``min`` orders NaN above every number and so skips it.  This stays a partial
+    (map-side) aggregate.
     """
     return F.when(F.bool_or(F.isnan(col)), F.lit(float("nan"))).otherwise(F.min(col))

@@ -21,7 +21,7 @@ def split_fields(col: Column, sep: str = ",") -> Column:
     character.
     """
     esc = "\\" + sep
-    return F.split(F.regexp_replace(col, f"(?:{esc})+$", ""), esc, -1)
+    return F.split(F.regexp_replace(col, f"(?:{esc})+\\z", ""), esc, -1)
 
 
 def space_tokens(col: Column) -> Column:
@@ -30,7 +30,7 @@ def space_tokens(col: Column) -> Column:
     Empty tokens inside and at the start stay, empty tokens at the end go; an empty line
     gives one empty token and a line of spaces only gives none.  Tabs are not separators.
     """
-    stripped = F.regexp_replace(col, " +$", "")
+    stripped = F.regexp_replace(col, r" +\z", "")
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

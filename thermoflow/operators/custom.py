@@ -95,13 +95,15 @@ def window_reduce(
     value: str = "temperature",
     time_col: str = "event_time",
     out: str = "value",
+    held_rows: int = 200_000,
 ) -> DataFrame:
     """Reduce each key's values per time window with a two-argument function.
 
     ``fn`` must be associative and commutative (a numpy ufunc such as ``np.minimum`` is
-    applied vectorized).  It runs in two phases like a built-in aggregate: each input
-    partition reduces its own rows per (key, window), then the partial results (at most
-    one per partition) are shuffled and reduced again, so no group is collected whole.
+    applied vectorized).  It runs in two phases like a built-in aggregate: partitions reduce
+    their own rows, passing partial results on as soon as ``held_rows`` of them have gathered;
+    then the partials are shuffled and sorted by group and reduced as they stream past, with
+    one partial result carried from batch to batch.
     """
     win = F.window(time_col, size, slide) if slide else F.window(time_col, size)
     pairs = df.select(key, win.start.alias("window_start"), win.end.alias("window_end"), F.col(value).cast("double").alias(out))
@@ -114,20 +116,39 @@ def window_reduce(
     wired = wire_schema(schema)
     doubles = double_columns(schema)
 
-    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        partials = []
-        for b in batches:
-            if len(b):
-                if out + "__is_nan" in b.columns:
-                    b = b.assign(**{out: np.where(b[out + "__is_nan"].fillna(False), np.nan, b[out])}).drop(columns=[out + "__is_nan"])
-                partials.append(reduce_frame(b))
-        if partials:
-            yield mark_nans(reduce_frame(pd.concat(partials, ignore_index=True)), doubles)
-
-    # Phase 1 reduces within each input partition; phase 2 co-locates each group's
-    # partials (at most one per partition) and reduces them.
-    phase1 = pairs.mapInPandas(combine, wired)
-    return restore_nans(phase1.repartition(*group).mapInPandas(combine, wired), schema)
+    def plain(batch: pd.DataFrame) -> pd.DataFrame:
+        if out + "__is_nan" not in batch.columns:
+            return batch
+        values = np.where(batch[out + "__is_nan"].fillna(False), np.nan, batch[out])
+        return batch.assign(**{out: values}).drop(columns=[out + "__is_nan"])
+
+    def within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            held = reduce_frame(batch if held is None else pd.concat([held, batch], ignore_index=True))
+            if len(held) >= held_rows:
+                yield mark_nans(held, doubles)
+                held = None
+        if held is not None:
+            yield mark_nans(held, doubles)
+
+    def within_group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            reduced = reduce_frame(plain(batch) if last is None else pd.concat([last, plain(batch)], ignore_index=True))
+            # Groups keep their order, so only the last one can go on in the next batch.
+            last = reduced.iloc[-1:]
+            if len(reduced) > 1:
+                yield mark_nans(reduced.iloc[:-1], doubles)
+        if last is not None:
+            yield mark_nans(last, doubles)
+
+    partials = pairs.mapInPandas(within_partition, wired).repartition(*group).sortWithinPartitions(*group)
+    return restore_nans(partials.mapInPandas(within_group, wired), schema)
 
 
 def keyed_fold_batch(

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoflow.operators import custom
 from thermoflow.plans.readings_jobs import READING_COLUMNS, READING_JUMPS_SQL, readings
+from thermoflow.session import new_run_dir
 from thermoflow.sources.readings import event_time_readings
+from thermoflow.sources.sinks import write_labelled
 from thermoflow.streaming import folds
 
 
@@ -17,27 +19,30 @@ def user_filter(spark: SparkSession, folder: str) -> DataFrame:
     return custom.user_filter(readings(spark, folder), custom.ThresholdPredicate(30.0)).select(*READING_COLUMNS)
 
 
-FREEZING_MONITOR_SCHEMA = "seq long, id string, temperature double, output string, message string"
+FREEZING_MONITOR_SCHEMA = "seq long, id string, temperature double, message string, output string"
 
 
 def freezing_monitor(batch: pd.DataFrame) -> pd.DataFrame:
-    """A per-row user function with a named side output.
+    """A user function that emits zero, one or two rows per reading, tagged with their output.
 
-    Readings below 32 degrees go to ``freezing-alerts`` with an alarm text; every other
-    reading goes to ``main`` unchanged.
+    A reading goes to ``main``; below 32 degrees it also raises an alarm in
+    ``freezing-alerts``.  A reading that is not a number is left out.
     """
-    t = batch["temperature"].to_numpy(dtype=float)
-    with np.errstate(invalid="ignore"):
-        cold = t < 32.0
-    out = batch[["seq", "id", "temperature"]].copy()
-    out["output"] = np.where(cold, "freezing-alerts", "main")
-    out["message"] = np.where(cold, "Freezing Alarm for " + batch["id"].astype(str), None)
-    return out
+    valid = batch.loc[batch["temperature"].notna(), ["seq", "id", "temperature"]]
+    main = valid.assign(message=None, output="main")
+    cold = valid[valid["temperature"] < 32.0]
+    alarms = cold.assign(message="Freezing Alarm for " + cold["id"].astype(str), output="freezing-alerts")
+    return pd.concat([main, alarms], ignore_index=True)
 
 
 def user_flat_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Tagged rows from a user per-row function: main readings and freezing alarms."""
-    return custom.flat_map(readings(spark, folder), freezing_monitor, FREEZING_MONITOR_SCHEMA)
+    """Deliver a user function's main output and its freezing alarms, each to its own folder.
+
+    Returns both outputs as written, told apart by ``output``.
+    """
+    path = new_run_dir(spark, "user_flat_map") + "/outputs"
+    write_labelled(custom.flat_map(readings(spark, folder), freezing_monitor, FREEZING_MONITOR_SCHEMA), path)
+    return spark.read.parquet(path).select("seq", "id", "temperature", "output", "message")
 
 
 def window_user_reduce(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoflow.functions.codec import utf8_text
 from thermoflow.operators import alerts, rolling, routing, windows
 from thermoflow.session import new_run_dir
-from thermoflow.sources.kafka import encode_readings
+from thermoflow.sources.kafka import encode_readings, publish
 from thermoflow.sources.lines import format_readings
 from thermoflow.sources.readings import canonical_readings, event_time_readings, valid_readings
 from thermoflow.sources.sinks import write_labelled, write_table, write_text_lines
@@ -45,9 +46,11 @@ def high_low_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_high_low(spark: SparkSession, folder: str) -> DataFrame:
-    """Split readings into high and low and merge the two selections back into one."""
-    split = routing.split_high_low(readings(spark, folder))
-    return routing.union_all(routing.select_routes(split, "high"), routing.select_routes(split, "low"))
+    """Split readings into high and low and merge the two selections back into one.
+
+    The routes don't overlap, so both are selected in one pass over the table.
+    """
+    return routing.select_routes(routing.split_high_low(readings(spark, folder)), "high", "low")
 
 
 def connect_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,8 +163,13 @@ def export_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kafka_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Unkeyed topic messages ``id, ts_sec, temperature`` per reading."""
-    return encode_readings(readings(spark, folder), keep=["seq"])
+    """Publish every reading as an unkeyed message ``id, ts_sec, temperature``.
+
+    The messages go to a topic-shaped folder; the result is what it holds.
+    """
+    path = new_run_dir(spark, "kafka_export") + "/topic"
+    publish(encode_readings(readings(spark, folder), keep=["seq"]), "readings", folder=path)
+    return spark.read.parquet(path).select("seq", utf8_text(F.col("value")).alias("rec_value"))
 
 
 def routed_outputs_write(spark: SparkSession, folder: str) -> DataFrame:

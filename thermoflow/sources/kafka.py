@@ -1,7 +1,7 @@
 """Message-topic input and output.
 
 Records have the usual message-log shape: key and value bytes, topic, partition,
-offset, create time and time type.  ``read_topic``/``write_topic`` talk to a broker
+offset, create time and time type.  ``read_topic``/``publish`` talk to a broker
 through Spark's Kafka connector; the decode/parse/encode steps work on any frame of
 that shape, including a dump of a topic stored as a table.
 """
@@ -81,24 +81,29 @@ def encode_readings(readings: DataFrame, keep: list[str] | None = None) -> DataF
     return readings.select(*(keep or []), format_readings(readings).alias("rec_value"))
 
 
-def write_topic(
+def publish(
     messages: DataFrame,
-    bootstrap_servers: str,
     topic: str,
+    brokers: str | None = None,
+    folder: str | None = None,
     checkpoint: str | None = None,
 ):
     """Publish ``rec_value`` text as UTF-8 message values with no key.
 
-    A streaming frame starts a query (returned); a batch frame is written at once.
+    With ``brokers`` the messages go to a Kafka topic.  With ``folder`` they are written as a
+    topic-shaped table (``key, value, topic``) that readers of a topic dump understand; other
+    columns of ``messages`` are kept beside them.  A streaming frame starts a query, which is
+    returned; a batch frame is written at once.
     """
-    out = messages.select(utf8_bytes(F.col("rec_value")).alias("value"))
+    if (brokers is None) == (folder is None):
+        raise ValueError("name either the brokers or a folder")
+    value = utf8_bytes(F.col("rec_value")).alias("value")
+    if folder is not None:
+        others = [c for c in messages.columns if c != "rec_value"]
+        out, kind, options = messages.select(*others, F.lit(None).cast("binary").alias("key"), value, F.lit(topic).alias("topic")), "parquet", {"path": folder}
+    else:
+        out, kind, options = messages.select(value), "kafka", {"kafka.bootstrap.servers": brokers, "topic": topic}
     if messages.isStreaming:
-        return (
-            out.writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic)
-            .option("checkpointLocation", checkpoint)
-            .start()
-        )
-    out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
+        return out.writeStream.format(kind).options(**options).option("checkpointLocation", checkpoint).start()
+    out.write.format(kind).options(**options).save()
     return None
