@@ -9,6 +9,7 @@ from thermoflow.plans import custom_jobs as C
 from thermoflow.plans import line_jobs as L
 from thermoflow.plans import merged_jobs as M
 from thermoflow.plans import readings_jobs as R
+from thermoflow.plans import report_jobs as P
 from thermoflow.plans import topic_jobs as K
 from thermoflow.plans import text_jobs as X
 
@@ -47,6 +48,10 @@ CASES = [
     (X.word_count_latest, X.NONEMPTY_WORD_COUNTS_SQL),
     (X.stream_word_count, X.RUNNING_WORD_COUNTS_SQL),
     (C.keyed_state_fold, C.FOLDED_JUMPS_SQL),
+    (P.freezing_episodes, P.FREEZING_EPISODES_SQL),
+    (P.sensor_outages, P.SENSOR_OUTAGES_SQL),
+    (P.hourly_top_words, P.HOURLY_TOP_WORDS_SQL),
+    (P.late_reading_report, P.LATE_READINGS_SQL),
 ]
 
 
