@@ -121,16 +121,16 @@ def find_secrets(
     rules = [*BASE_RULES, *MORE_RULES] if rules is None else rules
     indexed = [r for r in rules if trigram_query(r.pattern)]
     # Stored first: its size is then known, and Spark broadcasts it only below its threshold.
-    found = written(candidates(docs, indexed, id_col, text_col), "secrets").select(F.col("id").alias("_id"), F.col("rules").alias("_rules"))
+    found = written(candidates(docs, indexed, id_col, text_col), "secrets").select(F.col("id").alias("__candidate_id"), F.col("rules").alias("__candidate_rules"))
     text = F.coalesce(F.col(text_col), F.lit(""))
     each = []
     for rank, rule in enumerate(rules):
         spans = _spans(text, rule, rank)
         if rule in indexed:
-            spans = F.when(F.array_contains("_rules", rule.kind) | F.col(id_col).isNull(), spans).otherwise(F.array().cast(SPANS))
+            spans = F.when(F.array_contains("__candidate_rules", rule.kind) | F.col(id_col).isNull(), spans).otherwise(F.array().cast(SPANS))
         each.append(spans)
-    joined = docs.join(found, F.col(id_col) == F.col("_id"), "left")
-    return joined.withColumn(out, F.array_sort(F.concat(*each))).drop("_id", "_rules")
+    joined = docs.join(found, F.col(id_col) == F.col("__candidate_id"), "left")
+    return joined.withColumn(out, F.array_sort(F.concat(*each))).drop("__candidate_id", "__candidate_rules")
 
 
 def written_out(spans: Column) -> Column:
@@ -151,9 +151,9 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         kept = F.concat(state["done"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mask))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(apart, kept).otherwise(state["done"]).alias("done"))
 
-    masked = F.aggregate("_secrets", start, step, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
-    found = find_secrets(docs, id_col, text_col, out="_secrets")
-    changed = found.withColumn(text_col, F.when(F.size("_secrets") > 0, masked).otherwise(text))
+    masked = F.aggregate("__secret_spans", start, step, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+    found = find_secrets(docs, id_col, text_col, out="__secret_spans")
+    changed = found.withColumn(text_col, F.when(F.size("__secret_spans") > 0, masked).otherwise(text))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.size("_secrets") > 0, F.length(text_col).cast("long")).otherwise(F.col("n_chars")))
+        changed = changed.withColumn("n_chars", F.when(F.size("__secret_spans") > 0, F.length(text_col).cast("long")).otherwise(F.col("n_chars")))
     return changed.select(*docs.columns)
