@@ -1,9 +1,9 @@
 """Document fingerprints by one-permutation MinHash, in DataFrame functions only.
 
 Every word shingle is hashed once.  The top bits of a hash choose one of ``BINS`` bins and
-each bin keeps its smallest hash.  An empty bin borrows from a filled one, chosen by a hash
-of both bins; that choice is the same for all texts and even over the filled bins, which
-keeps the estimate unbiased with the least variance.  One hexadecimal digit per bin, the
+each bin keeps its smallest hash.  An empty bin borrows from a filled one: the first in a
+random order of bins that is its own and the same for all texts.  So borrowing is even over
+the filled bins, which keeps the estimate unbiased with the least variance.  One hexadecimal digit per bin, the
 lowest four bits, is stored.  Digits agree by chance in one of sixteen cases, and the
 likeness of two fingerprints is corrected for that.
 """
@@ -17,6 +17,8 @@ from pyspark.sql.window import Window
 from thermoflow.llm.tables import written
 
 BINS = 128
+# Bins an empty one looks at in turn; if all are empty too, all filled bins are put in order.
+TRIES = 10
 _SHIFT = 57
 _CHANCE = 1 / 16
 
@@ -39,14 +41,15 @@ def with_fingerprint(df: DataFrame, text_col: str, out: str, shingle_words: int
 
     def digit(b: Column) -> Column:
         donor = F.array_min(F.transform("_least", lambda h: F.struct(F.xxhash64(b, _bin(h)).alias("order"), h.bitwiseAND(F.lit(15)).alias("bits"))))
-        return F.coalesce(F.try_element_at("_filled", b), F.lower(F.hex(donor["bits"])))
+        tries = [F.try_element_at("_filled", F.pmod(F.xxhash64(b, F.lit(k)), F.lit(BINS))) for k in range(TRIES)]
+        return F.coalesce(F.try_element_at("_filled", b), *tries, F.lower(F.hex(donor["bits"])))
 
     return (
         df.withColumn("_words", words)
         .withColumn("_hashes", F.sort_array(F.transform(starts, shingle)))
         .withColumn("_least", smallest)
         .withColumn("_filled", filled)
-        .withColumn(out, F.when(F.size("_words") > 0, F.array_join(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long")), digit), "")).otherwise(""))
+        .withColumn(out, F.when(F.size("_filled") > 0, F.array_join(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long")), digit), "")).otherwise(""))
         .drop("_words", "_hashes", "_least", "_filled")
     )
 
