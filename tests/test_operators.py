@@ -49,18 +49,18 @@ def test_line_tokens_positions_and_law(spark):
 
 
 def test_word_counts(spark):
-    df = spark.createDataFrame([("hello world",), ("hello flink",), ("hello  spark",)], "value string")
+    df = spark.createDataFrame([("pump on",), ("pump off",), ("pump  hot",)], "value string")
     got = {r.word: r["count"] for r in text.word_count(df).collect()}
-    assert got == {"hello": 3, "world": 1, "flink": 1, "spark": 1, "": 1}
+    assert got == {"pump": 3, "on": 1, "off": 1, "hot": 1, "": 1}
     got = {r.word: r["count"] for r in text.word_count(df, keep_empty=False).collect()}
-    assert "" not in got and got["hello"] == 3
+    assert "" not in got and got["pump"] == 3
 
 
 def test_running_word_count_per_occurrence(spark):
-    df = spark.createDataFrame([(1, "hello world"), (2, "hello flink"), (3, "hello  hello")], "line_no long, value string")
+    df = spark.createDataFrame([(1, "pump on"), (2, "pump off"), (3, "pump  pump")], "line_no long, value string")
     rows = text.running_word_count(df).orderBy("line_no", "token_pos").collect()
     assert [(r.word, r["count"]) for r in rows] == [
-        ("hello", 1), ("world", 1), ("hello", 2), ("flink", 1), ("hello", 3), ("hello", 4),
+        ("pump", 1), ("on", 1), ("pump", 2), ("off", 1), ("pump", 3), ("pump", 4),
     ]
     assert [r.token_pos for r in rows if r.line_no == 3] == [1, 3]
 
