@@ -97,11 +97,13 @@ def splice_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     near_next``.  Null texts count as empty, rows without an id come first, and equal rows
     count as one document in the order.
     """
-    slim = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    slim = slim.withColumn("place", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))).withColumn("content", F.xxhash64("text"))
+    first = F.lit(-(1 << 63))
+    slim = docs.select(F.coalesce(F.col(id_col).cast("long"), first).alias("place"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    slim = slim.withColumn("content", F.xxhash64("text"))
     own = written(with_fingerprint(slim, "text", "fingerprint").select("place", "content", F.length("text").alias("n_chars"), "fingerprint"), "fingerprints")
     key = ["place", "content"]
     order = with_next(own.dropDuplicates(key), key, [*key, "n_chars", "fingerprint"])
+    # Texts are shuffled once: the documents and the heads taken from them need the same columns.
     texts = slim.join(order, key)
     heads = texts.select(
         F.col("previous_place").alias("place"),
@@ -111,7 +113,7 @@ def splice_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     heads = heads.groupBy(*key).agg(F.first("head").alias("head"))
     edited = texts.join(heads, key).withColumn("edited", F.expr("concat(left(text, n_chars - n_chars div 4), head)"))
     return with_fingerprint(edited, "edited", "edited_fingerprint").select(
-        "doc_id",
+        F.nullif("place", first).alias("doc_id"),
         F.col("n_chars").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
         "fingerprint",
