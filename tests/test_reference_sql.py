@@ -48,6 +48,7 @@ CASES = [
     (X.word_count_latest, X.NONEMPTY_WORD_COUNTS_SQL),
     (X.stream_word_count, X.RUNNING_WORD_COUNTS_SQL),
     (C.keyed_state_fold, C.FOLDED_JUMPS_SQL),
+    (M.reading_history_load, M.READING_HISTORY_SQL),
     (P.freezing_episodes, P.FREEZING_EPISODES_SQL),
     (P.sensor_outages, P.SENSOR_OUTAGES_SQL),
     (P.hourly_top_words, P.HOURLY_TOP_WORDS_SQL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from frames import assert_same_rows, spark_rows
 from thermoflow.functions.text import space_tokens, split_fields
 from thermoflow.operators import custom
-from thermoflow.plans import custom_jobs, readings_jobs
+from thermoflow.plans import custom_jobs, merged_jobs, readings_jobs, stream_jobs, topic_jobs
 from thermoflow.sources.kafka import decode_values, encode_readings, publish
 from thermoflow.sources.lines import parsed_readings, tag_lines
 from thermoflow.sources.readings import event_time_readings
@@ -68,3 +68,27 @@ def test_only_the_separator_is_dropped_at_the_end(spark):
 def test_cut_off_characters_become_one_replacement(spark):
     records = spark.createDataFrame([(0, i, bytearray(b)) for i, b in enumerate([b"x\xe4\xb8", b"\xff\xfe", b"\xe4\xb8y", b""])], "topic_partition int, rec_offset long, rec_value binary")
     assert [r.value for r in decode_values(records).orderBy("rec_offset").collect()] == ["x�", "��", "�y", ""]
+
+
+def test_loading_history_again_adds_nothing(spark, sf0001, tmp_path):
+    history = f"{tmp_path}/history"
+    first = merged_jobs.reading_history_load(spark, sf0001, history).count()
+    assert merged_jobs.reading_history_load(spark, sf0001, history).count() == first > 0
+    feeds = {r.feed for r in spark.read.parquet(history + "_quarantine").select("feed").distinct().collect()}
+    assert feeds <= {"readings", "lines", "topic"} and "lines" in feeds
+
+
+def test_topic_alerts_are_published_once(spark, sf0001, tmp_path):
+    run = f"{tmp_path}/run"
+    alerts = stream_jobs.topic_alerts_publish(spark, sf0001, run_dir=run).collect()
+    stream_jobs.topic_alerts_publish(spark, sf0001, run_dir=run)
+    assert spark.read.parquet(f"{run}/alerts").count() == len(alerts)
+    readings = {(r.topic_partition, r.rec_offset): r for r in topic_jobs.topic_readings(spark, sf0001).collect()}
+    jumps = {(r.topic_partition, r.rec_offset): r for r in topic_jobs.kafka_jump_alert(spark, sf0001).collect()}
+    want = {(*k, "freezing-alerts"): [r.id, r.ts_sec, r.temperature] for k, r in readings.items() if r.temperature < 32}
+    want |= {(*k, "jump"): [r.id, r.previous_temperature, r.temperature] for k, r in jumps.items()}
+    got = {(r.topic_partition, r.rec_offset, r.kind): r.rec_value for r in alerts}
+    assert got.keys() == want.keys() and len(got) == len(alerts)
+    for key, text in got.items():
+        name, middle, last = text.rsplit(", ", 2)
+        assert [name, float(middle), float(last)] == [want[key][0], float(want[key][1]), want[key][2]]

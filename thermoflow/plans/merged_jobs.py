@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from thermoflow.plans.line_jobs import TRIMMED_LINE_READINGS_SQL, line_readings
 from thermoflow.plans.readings_jobs import readings
 from thermoflow.plans.topic_jobs import TOPIC_INGEST_SQL, topic_readings
+from thermoflow.session import new_run_dir
+from thermoflow.sources.kafka import parse_records
+from thermoflow.sources.lines import malformed_lines, tag_lines
 from thermoflow.sources.readings import merge_sources
-from thermoflow.sources.tables import read_table
+from thermoflow.sources.tables import path_exists, read_table
 
 
 def merged_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +27,43 @@ def merged_readings(spark: SparkSession, folder: str) -> DataFrame:
     return merge_sources({"readings": typed, "lines": lines, "topic": topic})
 
 
+HISTORY_KEY = ["id", "ts_sec", "temperature"]
+# Timestamps from here on are in milliseconds.
+SECONDS_LIMIT = 100_000_000_000
+
+
+def unusable_rows(spark: SparkSession, folder: str, repaired: DataFrame) -> DataFrame:
+    """``feed, part_no, position`` of every row that gives no usable reading."""
+    lines = malformed_lines(tag_lines(read_table(spark, folder, "sensor_lines")), ["line_no"])
+    records = parse_records(read_table(spark, folder, "topic_records"))[1]
+    typed = read_table(spark, folder, "sensor_readings").where("temperature is null")
+    nowhere = F.lit(None).cast("int").alias("part_no")
+    return (
+        repaired.where("not usable").select(F.col("source").alias("feed"), "part_no", "position")
+        .unionByName(lines.select(F.lit("lines").alias("feed"), nowhere, F.col("line_no").alias("position")))
+        .unionByName(records.select(F.lit("topic").alias("feed"), F.col("topic_partition").alias("part_no"), F.col("rec_offset").alias("position")))
+        .unionByName(typed.select(F.lit("readings").alias("feed"), nowhere, F.col("seq").alias("position")))
+    )
+
+
+def reading_history_load(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    """Load all three feeds into one history table, a folder per day; returns the table.
+
+    Timestamps in milliseconds are repaired.  Readings equal in sensor, second and temperature
+    are one, by whichever feed and however often they came, so loading the same input again
+    into ``history`` adds nothing.  Unusable rows are listed in ``<history>_quarantine``.
+    """
+    history = history or new_run_dir(spark, "reading_history_load") + "/history"
+    seconds = F.when(F.col("ts_sec") >= SECONDS_LIMIT, F.floor(F.col("ts_sec") / 1000)).otherwise(F.col("ts_sec")).cast("long")
+    repaired = merged_readings(spark, folder).withColumn("ts_sec", seconds).withColumn("usable", F.col("ts_sec").between(0, SECONDS_LIMIT - 1))
+    new = repaired.where("usable").select(*HISTORY_KEY).dropDuplicates(HISTORY_KEY).withColumn("event_date", F.to_date(F.timestamp_seconds("ts_sec")))
+    if path_exists(spark, history):
+        new = new.join(spark.read.parquet(history).select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
+    new.select(*HISTORY_KEY, "event_date").write.mode("append").partitionBy("event_date").parquet(history)
+    unusable_rows(spark, folder, repaired).write.mode("overwrite").parquet(history + "_quarantine")
+    return spark.read.parquet(history).select(*HISTORY_KEY, "event_date")
+
+
 # Reference SQL (DuckDB dialect), over views named after the tables.
 MERGED_READINGS_SQL = f"""
 SELECT 'readings' AS source, CAST(NULL AS INTEGER) AS part_no, seq AS position, id, ts_sec, temperature
@@ -33,3 +73,12 @@ SELECT 'lines', CAST(NULL AS INTEGER), line_no, id, ts_sec, temperature FROM ({T
 UNION ALL
 SELECT 'topic', topic_partition, rec_offset, id, ts_sec, temperature FROM ({TOPIC_INGEST_SQL})
 """
+
+READING_HISTORY_SQL = f"""
+WITH repaired AS (
+  SELECT id, CASE WHEN ts_sec >= 100000000000 THEN ts_sec // 1000 ELSE ts_sec END AS ts_sec, temperature
+  FROM ({MERGED_READINGS_SQL})
+)
+SELECT id, ts_sec, any_value(temperature) AS temperature, CAST(epoch_ms(ts_sec * 1000) AS DATE) AS event_date
+FROM repaired WHERE ts_sec BETWEEN 0 AND 99999999999 GROUP BY id, ts_sec, temperature + 0.0
+"""

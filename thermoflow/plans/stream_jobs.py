@@ -16,19 +16,20 @@ import time
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from thermoflow.functions.numbers import double_text
 from thermoflow.operators import routing, text, windows
-from thermoflow.operators.alerts import RISING_MESSAGE, jumps_from_previous, rising_alerts_step
+from thermoflow.operators.alerts import JUMP_THRESHOLD, RISING_MESSAGE, jumps_from_previous, rising_alerts_step
 from thermoflow.operators.rolling import reduce_from_scan, running_totals, sum_from_scan
 from thermoflow.session import new_run_dir
-from thermoflow.sources.kafka import decode_values, parse_records
+from thermoflow.sources.kafka import decode_values, parse_records, publish
 from thermoflow.sources.lines import malformed_lines, parsed_readings, tag_lines
 from thermoflow.sources.readings import event_time_readings, valid_readings
-from thermoflow.sources.tables import stream_table
+from thermoflow.sources.tables import path_exists, stream_table
 from thermoflow.streaming.carried import carried_prefix_stream, ordered_output, ordered_stream, state_after
 from thermoflow.streaming.runner import latest, read_batch_output, run_until_idle, to_batch_outputs, to_changelog, to_files
 
@@ -188,6 +189,35 @@ def kafka_jump_alert(spark: SparkSession, folder: str, run_dir: str | None = Non
     return _jumps(Run(spark, "kafka_jump_alert", run_dir), readings, ["topic_partition", "rec_offset", "id"], TOPIC_ORDER, None)
 
 
+def _alert_messages(scanned: DataFrame) -> DataFrame:
+    """Zero, one or two messages per reading that carries its sensor's previous temperature."""
+    now, before = F.col("temperature"), F.col("temperature_prev")
+    jump = F.coalesce(~F.isnan(now - before) & (F.abs(now - before) > JUMP_THRESHOLD), F.lit(False))
+
+    def message(kind: str, middle: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.concat_ws(", ", "id", middle, double_text(now)).alias("rec_value"))
+
+    freezing = F.when(routing.below(now, routing.FREEZING_THRESHOLD), message("freezing-alerts", F.col("ts_sec").cast("string")))
+    both = F.array_compact(F.array(freezing, F.when(jump, message("jump", double_text(before)))))
+    return scanned.select("topic_partition", "rec_offset", "id", F.inline(both))
+
+
+def topic_alerts_publish(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Publish a message for every freezing reading and every temperature jump of the topic.
+
+    The alert topic is the folder ``alerts`` of the run.  A resumed run publishes what is not
+    there yet, so no alert is lost or repeated.  Malformed records go to ``quarantine``.
+    """
+    run = Run(spark, "topic_alerts_publish", run_dir)
+    records = stream_table(spark, folder, "topic_records", FILES_PER_TRIGGER)
+    run_until_idle(to_files(parse_records(records)[1], f"{run.root}/quarantine", f"{run.root}/quarantine-checkpoint"))
+    alerts = _carried(run, parse_records(records)[0], ["id"], TOPIC_ORDER, _alert_messages, lasts=["temperature"]).drop("id")
+    key, topic = ["topic_partition", "rec_offset", "kind"], f"{run.root}/alerts"
+    new = alerts.join(spark.read.parquet(topic).select(*key), key, "left_anti") if path_exists(spark, topic) else alerts
+    publish(new, "alerts", folder=topic)
+    return alerts
+
+
 def rolling_temperature_sum(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Running sum per sensor after every reading, state kept across micro-batches."""
     return _carried(

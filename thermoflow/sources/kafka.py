@@ -105,5 +105,5 @@ def publish(
         out, kind, options = messages.select(value), "kafka", {"kafka.bootstrap.servers": brokers, "topic": topic}
     if messages.isStreaming:
         return out.writeStream.format(kind).options(**options).option("checkpointLocation", checkpoint).start()
-    out.write.format(kind).options(**options).save()
+    out.write.format(kind).options(**options).mode("append").save()
     return None
