@@ -95,7 +95,7 @@ def word_shapes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nda
 def _trait_table() -> np.ndarray:
     """Which traits every shape has: one column per value of each trait, one per shape, a constant.
 
-    Traits let the CRF judge shapes that training has never shown it.  The value 0 has no
+    Traits let the CRF weigh shapes that training has never shown it.  The value 0 has no
     column, so lacking a trait is no evidence by itself.
     """
     values = np.stack(np.unravel_index(np.arange(SHAPES), TRAITS), axis=1)
