@@ -18,7 +18,7 @@ _BLANK = r"[^\S\x1c-\x1f]"
 _PIECES = re.compile(rf"{_BLANK}*[\S\x1c-\x1f]+|{_BLANK}+")
 # The published split pattern of this kind of vocabulary.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MOST_PIECES = 400_000
+_MOST_PIECES = 250_000
 
 
 def byte_characters() -> dict[int, str]:
