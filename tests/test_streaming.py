@@ -314,13 +314,31 @@ def test_jobs_resume_where_they_stopped(spark, sf0001, scratch, job, table):
     assert resumed.count() >= first
 
 
-def test_timers_over_several_batches(spark, sf0001, scratch, monkeypatch):
+@pytest.mark.parametrize("landing", [(0, 1, 2, 3, 4), (4, 3, 2, 1, 0), (2, 0, 4, 1, 3)])
+def test_timer_alerts_dont_depend_on_batches(spark, sf0001, scratch, monkeypatch, landing):
     from thermoflow.streaming import timers
 
+    whole = _rows(timers.rising_with_timers(spark, sf0001), ["id", "fire_at"])
     monkeypatch.setattr(timers, "FILES_PER_TRIGGER", 1)
-    whole = timers.rising_with_timers(spark, sf0001).count()
-    _land(sf0001, "sensor_readings", "seq", scratch, parts=4)
-    assert 0.5 * whole < timers.rising_with_timers(spark, scratch).count() < 2 * whole
+    _land(sf0001, "sensor_readings", "seq", scratch, parts=5)
+    for landed, part in enumerate(landing):
+        os.utime(f"{scratch}/sensor_readings.parquet/part-{part:03d}.parquet", (1_700_000_000 + landed,) * 2)
+    assert _rows(timers.rising_with_timers(spark, scratch), ["id", "fire_at"]) == whole
+
+
+def test_timer_alert_is_taken_back_when_its_deadline_is_cancelled(spark, scratch, monkeypatch):
+    """Made-up readings: sensor b moves the watermark past a's deadline before a's last reading lands."""
+    from thermoflow.streaming import timers
+
+    monkeypatch.setattr(timers, "FILES_PER_TRIGGER", 1)
+    folder = f"{scratch}/sensor_readings.parquet"
+    os.makedirs(folder)
+    files = [[("a", 100, 1.0), ("a", 101, 2.0), ("b", 200, 1.0)], [("b", 201, 2.0), ("b", 300, 3.0)], [("a", 102, 1.5)]]
+    for i, rows in enumerate(files):
+        data = [{"seq": 10 * i + k, "id": s, "ts_sec": ts, "temperature": t, "arrived_at": datetime(2026, 5, 4)} for k, (s, ts, t) in enumerate(rows)]
+        pq.write_table(pa.Table.from_pylist(data), f"{folder}/part-{i}.parquet", coerce_timestamps="us")
+        os.utime(f"{folder}/part-{i}.parquet", (1_700_000_000 + i,) * 2)
+    assert _rows(timers.rising_with_timers(spark, scratch).select("id", F.unix_seconds("fire_at").alias("f")), ["id", "f"]) == [("b", 204)]
 
 
 def test_live_rising_alert_loses_nothing(spark, scratch):

@@ -1,20 +1,25 @@
 """Keyed processing with named state and timers (``transformWithStateInPandas``).
 
-The processor keeps two named value states per sensor, the last temperature and the
-pending deadline, and one event-time timer per pending deadline.  A rise with no
-deadline registers a timer 3 seconds after the reading; a non-rise deletes it; an
-expired timer emits the alert.  Timers fire when the watermark passes them.
+The processor keeps a sensor's last temperature and pending deadline as named states, and one
+event-time timer per pending deadline.  A rise with no deadline registers a timer 3 seconds
+after the reading; a non-rise deletes it; an expired timer emits the alert.  Timers fire when
+the watermark passes them.
+
+The alerts don't depend on how the input is cut into micro-batches.  A timer can fire before a
+reading arrives that cancels its deadline; the alert is then taken back.  Readings from before
+the point a sensor has reached are kept, and the sensor is computed anew from its stored readings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from thermoflow.operators.alerts import RISING_MESSAGE
 from thermoflow.session import new_run_dir
@@ -23,60 +28,102 @@ from thermoflow.sources.tables import stream_table
 from thermoflow.streaming.runner import run_until_idle, to_files
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-OUT_SCHEMA = "id string, fire_at long"
+# ``change`` is 1 for an alert and -1 for one taken back; only a sensor's highest ``version`` counts.
+OUT_SCHEMA = "id string, fire_at long, version long, change long"
 # Landed files per micro-batch: one key's rows of a batch are handled by one Python call.
 FILES_PER_TRIGGER = 64
+READING = np.dtype([("seq", "i8"), ("ts_sec", "i8"), ("temperature", "f8")])
+
+
+def _struct(**fields) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
 class RisingTimerProcessor(StatefulProcessor):
-    """Rising alert with named states ``last`` and ``deadline`` and event-time timers (ms)."""
+    """Rising alert with named states and event-time timers (ms).
+
+    ``last`` is the last temperature, ``deadline`` the pending deadline and whether its timer
+    has fired, ``readings`` the readings of each micro-batch, and ``progress`` the ``seq``
+    reached, the number of micro-batches and how often the sensor was computed anew.
+    """
 
     hold_ms = 3000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.last = handle.getValueState("last", StructType([StructField("v", DoubleType())]))
-        self.deadline = handle.getValueState("deadline", StructType([StructField("t", LongType())]))
+        self.last = handle.getValueState("last", _struct(v=DoubleType()))
+        self.deadline = handle.getValueState("deadline", _struct(t=LongType(), fired=BooleanType()))
+        self.readings = handle.getMapState("readings", _struct(batch=LongType()), _struct(packed=BinaryType()))
+        self.progress = handle.getValueState("progress", _struct(seq=LongType(), batches=LongType(), version=LongType()))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        batch = pd.concat(list(rows), ignore_index=True)[list(READING.names)].to_records(index=False).astype(READING)
+        reached, batches, version = self.progress.get() if self.progress.exists() else (None, 0, 0)
         last = self.last.get()[0] if self.last.exists() else 0.0
-        registered = self.deadline.get()[0] if self.deadline.exists() else None
-        deadline, fired = registered, []
-        for ts, t in zip(batch["ts_sec"].to_numpy(dtype="int64"), batch["temperature"].to_numpy(dtype=float)):
-            if deadline is not None and deadline <= int(ts) * 1000:
-                # The deadline passed before this reading: it fires now.
-                fired.append(int(deadline) // 1000)
-                deadline = None
+        deadline, announced = self.deadline.get() if self.deadline.exists() else (None, False)
+        registered = None if announced else deadline
+        self.readings.updateValue((batches,), (batch.tobytes(),))
+        changes = []
+        if reached is not None and batch["seq"].min() < reached:
+            stored = [np.frombuffer(self.readings.getValue((i,))[0], READING) for i in range(batches)]
+            batch = np.concatenate([*stored, batch])
+            last, deadline, announced, version = 0.0, None, False, version + 1
+            # Makes the new version known even if it has no alert.
+            changes.append((0, 0))
+        batch = batch[np.argsort(batch["seq"], kind="stable")]
+        for ts, t in zip(batch["ts_sec"].tolist(), batch["temperature"].tolist()):
+            if deadline is not None and deadline <= ts * 1000:
+                # The deadline passed before this reading: it fires now, unless its timer has fired.
+                if not announced:
+                    changes.append((deadline // 1000, 1))
+                deadline, announced = None, False
             comparable = not (t != t or last != last)
             if last == 0.0 or (comparable and t <= last):
-                deadline = None
+                if announced:
+                    changes.append((deadline // 1000, -1))
+                deadline, announced = None, False
             elif comparable and t > last and deadline is None:
-                deadline = int(ts) * 1000 + self.hold_ms
-            last = float(t)
+                deadline = ts * 1000 + self.hold_ms
+            last = t
         # Timers change at most twice per key and micro-batch.
-        if deadline != registered:
+        pending = None if announced else deadline
+        if pending != registered:
             if registered is not None:
-                self.handle.deleteTimer(int(registered))
-            if deadline is not None:
-                self.handle.registerTimer(int(deadline))
+                self.handle.deleteTimer(registered)
+            if pending is not None:
+                self.handle.registerTimer(pending)
         self.last.update((last,))
+        self.progress.update((int(batch["seq"][-1]), batches + 1, version))
         if deadline is None:
             self.deadline.clear()
         else:
-            self.deadline.update((int(deadline),))
-        if fired:
-            yield pd.DataFrame({"id": [key[0]] * len(fired), "fire_at": pd.Series(fired, dtype="int64")})
+            self.deadline.update((deadline, announced))
+        if changes:
+            yield self._changes(key, version, changes)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        fired = expiredTimerInfo.getExpiryTimeInMs()
-        self.deadline.clear()
-        yield pd.DataFrame({"id": [key[0]], "fire_at": [int(fired) // 1000]})
+        fired = int(expiredTimerInfo.getExpiryTimeInMs())
+        # The deadline stays: a reading from before it may still come and cancel it.
+        self.deadline.update((fired, True))
+        yield self._changes(key, self.progress.get()[2], [(fired // 1000, 1)])
+
+    @staticmethod
+    def _changes(key, version: int, changes: list[tuple[int, int]]) -> pd.DataFrame:
+        out = pd.DataFrame(changes, columns=["fire_at", "change"], dtype="int64")
+        return out.assign(id=key[0], version=version)[["id", "fire_at", "version", "change"]]
 
     def close(self) -> None:
         pass
 
 
+def _standing_alerts(changes: DataFrame) -> DataFrame:
+    """``id, fire_at`` of the alerts that were neither taken back nor replaced by a newer version."""
+    totals = changes.groupBy("id", "fire_at", "version").agg(F.sum("change").cast("int").alias("_times"))
+    newest = changes.groupBy("id").agg(F.max("version").alias("version"))
+    standing = totals.join(newest, ["id", "version"]).where("_times > 0")
+    return standing.select("id", F.explode(F.array_repeat("fire_at", F.col("_times"))).alias("fire_at"))
+
+
 def rising_with_timers(spark: SparkSession, folder: str) -> DataFrame:
     """Run ``RisingTimerProcessor`` over the readings stream; returns the fired alerts.
 
@@ -88,7 +135,8 @@ def rising_with_timers(spark: SparkSession, folder: str) -> DataFrame:
     current = spark.conf.get(key, None)
     run = new_run_dir(spark, "keyed_process_timers")
     stream = event_time_readings(valid_readings(stream_table(spark, folder, "sensor_readings", FILES_PER_TRIGGER)))
-    stream = stream.select("seq", "id", "ts_sec", "temperature", "event_time").withWatermark("event_time", "0 seconds")
+    # Spark drops late rows by their event time column; without it the processor gets every reading.
+    stream = stream.withWatermark("event_time", "0 seconds").select("seq", "id", "ts_sec", "temperature")
     out = stream.groupBy("id").transformWithStateInPandas(
         statefulProcessor=RisingTimerProcessor(), outputStructType=OUT_SCHEMA, outputMode="Append", timeMode="EventTime"
     )
@@ -101,5 +149,5 @@ def rising_with_timers(spark: SparkSession, folder: str) -> DataFrame:
         else:
             spark.conf.unset(key)
     run_until_idle(query)
-    fired = spark.read.parquet(f"{run}/out")
+    fired = _standing_alerts(spark.read.parquet(f"{run}/out"))
     return fired.select("id", F.timestamp_seconds("fire_at").alias("fire_at"), F.concat(F.col("id"), F.lit(RISING_MESSAGE)).alias("message"))
