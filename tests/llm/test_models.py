@@ -8,7 +8,7 @@ from corpus import frame, odd_texts, words
 from pyspark.sql import functions as F
 
 from thermoflow.llm import pii
-from thermoflow.llm.language import fit_language_model
+from thermoflow.llm.language import SIMILARITY_STEPS, _floors, fit_language_model
 from thermoflow.llm.quality import fit_quality_model, passage_features, train
 
 
@@ -31,6 +31,24 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert not found[-1].p.accepted
 
 
+def test_unusual_labelled_texts_are_accepted_whoever_is_sampled(spark):
+    """One labelled text in fifty is a made-up parts list that hardly looks like its language."""
+    rng = random.Random(6)
+    parts = lambda: " ".join("".join(rng.choice("bcfjkmpqvxyz") for _ in range(5)) for _ in range(28)) + " the wing"
+    docs = frame(spark, [parts() if i % 50 == 7 else " ".join(words(rng, 30)) for i in range(1000)])
+    for first_id in (0, 10_000, 20_000):
+        model = fit_language_model(docs.withColumn("doc_id", F.col("doc_id") + first_id), per_language=25, clusters=1)
+        assert docs.where(~model.predict(F.col("text"))["accepted"]).count() == 0
+
+
+def test_one_odd_text_does_not_lower_the_floor():
+    texts = np.zeros((21, SIMILARITY_STEPS + 1), dtype=int)
+    texts[8, 600] = 5000
+    usual = _floors(texts)
+    texts[8, 10] = 1
+    assert usual[8] == 0.3 and (_floors(texts) == usual).all()
+
+
 def test_language_model_without_labels_rejects_nothing(spark):
     docs = frame(spark, ["some text", None], [None, None])
     found = docs.select(fit_language_model(docs).predict(F.col("text")).alias("p")).collect()

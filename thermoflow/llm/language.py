@@ -3,7 +3,7 @@
 A text is a TF-IDF vector of hashed byte n-grams over its lower-cased letters, normalised
 to length one.  Every language has several centroids, found by clustering its training
 vectors, and a text takes the language of the centroid with the largest cosine.  A text
-that is farther from every centroid than training texts of its length ever are is rejected.
+that is much farther from every centroid than the labelled texts of its length is rejected.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from thermoflow.llm.words import blocks, text_bytes
 DIMENSIONS = 4096
 UNDETERMINED = "und"
 PREDICTION = "lang string, score double, accepted boolean"
+# Steps in which similarities are counted, and the share of odd labelled texts that sets no floor.
+SIMILARITY_STEPS = 1000
+ODD_SHARE = 0.001
 
 # ASCII letters stay, other ASCII bytes become a space; bytes of multi-byte letters stay.
 _LETTERS = np.full(256, 0x20, dtype=np.uint32)
@@ -121,6 +124,22 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["lang", "counts"])
 
 
+def _similarity_counts(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
+    """Number of texts by length class and similarity to the nearest centroid."""
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for counts in gram_counts(batch.column(0)):
+                nearest = np.clip(model.similarities(counts).max(axis=1), 0.0, 1.0)
+                columns = [_length_class(counts), (nearest * SIMILARITY_STEPS).astype(int)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in columns], ["length", "step"])
+
+    found = labelled.select("text").mapInArrow(classify, "length int, step int").groupBy("length", "step").count().toArrow()
+    texts = np.zeros((21, SIMILARITY_STEPS + 1), dtype=np.int64)
+    texts[found["length"].to_numpy(), found["step"].to_numpy()] = found["count"].to_numpy()
+    return texts
+
+
 def fit_language_model(
     docs: DataFrame,
     text_col: str = "text",
@@ -129,18 +148,19 @@ def fit_language_model(
     per_language: int = 400,
     clusters: int = 3,
 ) -> LanguageModel:
-    """Learn centroids from labelled documents.
+    """Learn centroids and rejection floors from labelled documents.
 
-    Rows without a language or a letter are left out.  About ``per_language`` documents of
-    each language are used, chosen by a hash of their id; this bounds what reaches Spark's
-    driver (16 KB a document).
+    Rows without a language or a letter are left out.  The centroids come from about
+    ``per_language`` documents of each language, chosen by a hash of their id; this bounds what
+    reaches Spark's driver (16 KB a document).  The floors come from all documents.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id")).where("lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros(0), np.zeros((0, DIMENSIONS)), np.zeros(21))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share[F.col("lang")] * F.lit(1 << 20)).where(F.col("text").rlike(r"\p{L}"))
+    readable = rows.where(F.col("text").rlike(r"\p{L}"))
+    chosen = readable.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share[F.col("lang")] * F.lit(1 << 20))
     sample = chosen.select("lang", "text").mapInArrow(_vectors, "lang string, counts binary").toArrow()
     if not len(sample):
         return LanguageModel([], np.zeros(0), np.zeros((0, DIMENSIONS)), np.zeros(21))
@@ -154,18 +174,20 @@ def fit_language_model(
         names += [lang] * len(found)
         centres.append(found)
     model = LanguageModel(names, idf, np.vstack(centres).astype(np.float32), np.zeros(21))
-    model.floors = _floors(model.similarities(counts).max(axis=1), _length_class(counts))
+    model.floors = _floors(_similarity_counts(readable, model))
     return model
 
 
-def _floors(nearest: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Smallest cosine accepted at every length: half of the smallest one seen in training.
+def _floors(texts: np.ndarray) -> np.ndarray:
+    """Smallest cosine accepted at every length: half of what all but a few labelled texts reach.
 
-    A length counts with its two neighbours.  Longer texts than training has are held to the
-    floor of its longest ones, as similarity grows with length; shorter ones are accepted.
+    ``texts`` counts them by length and similarity.  A length counts with its two neighbours.
+    Longer texts than the labelled ones are held to the floor of the longest of these, as
+    similarity grows with length; shorter ones are accepted.
     """
     floors = np.zeros(21)
     for k in range(21):
-        seen = nearest[abs(length - k) <= 1]
-        floors[k] = 0.5 * seen.min() if len(seen) >= 20 else floors[max(k - 1, 0)]
+        upto = np.cumsum(texts[max(k - 1, 0) : k + 2].sum(axis=0))
+        least = np.searchsorted(upto, ODD_SHARE * upto[-1], side="right") / SIMILARITY_STEPS
+        floors[k] = 0.5 * least if upto[-1] >= 20 else floors[max(k - 1, 0)]
     return floors
