@@ -43,3 +43,15 @@ def test_fewer_rows_than_asked_for_and_none(spark):
     found = nearest_neighbours(rows, rows.where("vec_id = 0")).collect()
     assert [(r["rank"], r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 1, 1.0), (2, 2, -1.0)]
     assert nearest_neighbours(rows.limit(0), rows.limit(0)).count() == 0
+
+
+def test_queries_of_a_small_group_get_all_their_neighbours(spark):
+    """Fifteen groups of 40 vectors far from each other, and one of only 15."""
+    rng = np.random.default_rng(0)
+    group = np.concatenate([np.repeat(np.arange(15), 40), np.full(15, 15)])
+    vectors = dict(enumerate((3 * rng.normal(size=(16, 16)))[group] + 0.2 * rng.normal(size=(len(group), 16))))
+    rows = spark.createDataFrame([(i, v.tolist(), "x") for i, v in vectors.items()], "vec_id long, embedding array<double>, part string")
+    found = {}
+    for r in nearest_neighbours(rows, rows.where("vec_id >= 600")).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {q: [i for i, _ in best] for q, best in brute(vectors, range(600, 615), 20).items()}

@@ -4,7 +4,7 @@ A neighbour graph of a bounded sample is cut into balanced parts that keep neigh
 together.  A small classifier learns the part of a vector, so every row gets a part without
 being compared with others, and a query is routed to its most probable parts.  There its
 neighbours are ranked exactly.  How many parts a query visits is set by the recall measured
-on the sample.
+on the sample; a query whose parts hold too few rows visits all.
 """
 
 from __future__ import annotations
@@ -188,9 +188,13 @@ def nearest_neighbours(
     routed = written(asked.withColumn("parts", router.parts(F.col("vector"), router.probes)), "neighbours")
     # A part is searched in blocks, so a part that holds very many rows is spread over tasks.
     size = lambda n: max(1, -(-n // block))
-    row_blocks = {r["part"]: size(r["count"]) for r in placed.groupBy("part").count().collect()}
+    held = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
+    row_blocks = {part: size(n) for part, n in held.items()}
     query_blocks = size(routed.count())
-    blocks_of = F.create_map(*[F.lit(x) for part, n in row_blocks.items() for x in (part, n)])
+    blocks_of, rows_of = (F.create_map(*[F.lit(x) for item in m.items() for x in item]) for m in (row_blocks, held))
+    # One row more than asked for, as the query itself may be among them.
+    reached = F.aggregate("parts", F.lit(0).cast("long"), lambda n, part: n + F.coalesce(rows_of[part], F.lit(0)))
+    routed = routed.withColumn("parts", F.when(reached > k, F.col("parts")).otherwise(F.array(*map(F.lit, held))))
     query_block = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int")
     left = placed.select("part", F.pmod(F.xxhash64("vec_id"), blocks_of[F.col("part")]).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"), F.lit(0).alias("side"), "vec_id", "vector")
     right = (
