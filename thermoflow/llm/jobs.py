@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.llm.bpe_trie import encode_text
+from thermoflow.llm.clustering import cluster_vectors
 from thermoflow.llm.fingerprints import splice_fingerprints
 from thermoflow.llm.language import fit_language_model
 from thermoflow.llm.near_dedup import near_duplicates
@@ -18,6 +19,8 @@ from thermoflow.llm.quality import fit_quality_model
 from thermoflow.llm.secrets import BASE_RULES, find_secrets, written_out
 from thermoflow.llm.tables import corpus_table
 from thermoflow.llm.token_counts import count_tokens
+from thermoflow.llm.toxicity import fit_toxicity_model
+from thermoflow.llm.whitening import whiten_vectors
 
 
 def tokenizer_file(name: str) -> str:
@@ -116,3 +119,22 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("e.ids", 256).alias("ids_sha256"),
         F.sha2("e.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and offending sentences of every document, learned from three quarters of the labels."""
+    docs = corpus_table(spark, folder, "documents")
+    model = fit_toxicity_model(docs, corpus_table(spark, folder, "labels").where(~held_out("doc_id", 4, 2)))
+    judged = docs.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), model.judge(F.col("text")).alias("j"))
+    scored = judged.select("doc_id", "held_out", F.col("j.score").alias("score"), F.col("j.offending").alias("offending"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "offending")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every 64-dimensional embedding after three rounds around 16 centroids."""
+    return cluster_vectors(corpus_table(spark, folder, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding."""
+    return whiten_vectors(corpus_table(spark, folder, "embeddings"))
