@@ -92,8 +92,8 @@ def test_ordered_scan_partitions_by_key_and_block(spark, skewed):
     assert "_blk" in plan and "SinglePartition" not in plan
 
 
-def test_long_rising_runs_cut_into_pieces(spark):
-    # Made-up readings with long runs of rises, so runs span several pieces.
+def test_long_rising_runs_cut_into_blocks(spark):
+    # Made-up readings with long runs of rises, so runs span several blocks.
     rows, seq = [], 0
     for ident, n in [("a", 40), ("b", 7), ("c", 1)]:
         t = 1.0
@@ -103,6 +103,6 @@ def test_long_rising_runs_cut_into_pieces(spark):
             seq += 1
     df = spark.createDataFrame(rows, SCHEMA)
     whole = _collect(alerts.rising_alerts_event_clock(df), ["id", "fire_at"])
-    for k in (3, 11):
-        assert _collect(alerts.rising_alerts_event_clock(df, max_run_elements=k), ["id", "fire_at"]) == whole
+    for k in (1, 3, 11):
+        assert _collect(alerts.rising_alerts_event_clock(df, max_group_rows=k), ["id", "fire_at"]) == whole
     assert len(whole) > 5

@@ -18,6 +18,7 @@ from thermoflow.sources.lines import parsed_readings, tag_lines
 from thermoflow.sources.readings import valid_readings
 from thermoflow.sources.tables import read_table, stream_table
 from thermoflow.streaming import folds
+from thermoflow.streaming.carried import PrefixStream
 from thermoflow.streaming.runner import latest, read_batch_output, run_until_idle, to_changelog, to_files
 
 
@@ -187,23 +188,39 @@ def test_stream_jobs_equal_batch_jobs(spark, sf001):
         assert_same_rows(spark_rows(a), spark_rows(b))
 
 
-def test_carried_prefix_over_micro_batches_equals_batch(spark, sf001, scratch):
-    from thermoflow.streaming.carried import carried_prefix_stream, ordered_output
-
+@pytest.mark.parametrize("rows_per_range, landing", [(1_000_000, (0, 1, 2, 3)), (3000, (0, 1, 2, 3)), (3000, (3, 0, 2, 1)), (300, (2, 3, 1, 0))])
+def test_prefix_stream_equals_batch(spark, sf001, scratch, rows_per_range, landing):
     _land(sf001, "sensor_readings", "seq", scratch, parts=4)
-    stream = valid_readings(stream_table(spark, scratch, "sensor_readings", max_files_per_trigger=1)).select(
-        "seq", "id", "ts_sec", "temperature"
-    )
-    cols = ["seq", "id", "n", "temperature_prev", "ts_sec_first", "temperature_sum"]
-    q = carried_prefix_stream(
-        stream, ["id"], ["seq"], lambda d: d.select(*cols), f"{scratch}/carried", f"{scratch}/ck",
-        sums=["temperature"], lasts=["temperature"], firsts=["ts_sec"], count="n", max_group_rows=300,
-    )
+    for landed, part in enumerate(landing):
+        os.utime(f"{scratch}/sensor_readings.parquet/part-{part:03d}.parquet", (1_700_000_000 + landed,) * 2)
+    columns = ["seq", "id", "ts_sec", "temperature"]
+    stream = valid_readings(stream_table(spark, scratch, "sensor_readings", max_files_per_trigger=1)).select(*columns)
+    scans = {"sums": ["temperature"], "lasts": ["temperature"], "firsts": ["ts_sec"], "count": "n"}
+    scan = PrefixStream(f"{scratch}/carried", stream.schema, ["id"], ["seq"], rows_per_range=rows_per_range, max_group_rows=300, **scans)
+    q = scan.start(stream, f"{scratch}/ck")
     run_until_idle(q)
     assert len(q.recentProgress) >= 4
-    batch = valid_readings(read_table(spark, sf001, "sensor_readings")).select("seq", "id", "ts_sec", "temperature")
-    want = keyed_prefix(batch, ["id"], ["seq"], sums=["temperature"], lasts=["temperature"], firsts=["ts_sec"], count="n")
-    assert_same_rows(spark_rows(ordered_output(spark, f"{scratch}/carried", ["id"]).select(*cols)), spark_rows(want.select(*cols)))
+    batch = valid_readings(read_table(spark, sf001, "sensor_readings")).select(*columns)
+    want = keyed_prefix(batch, ["id"], ["seq"], **scans)
+    assert_same_rows(spark_rows(scan.read(spark).select(*want.columns)), spark_rows(want))
+
+
+def test_late_rows_have_only_their_own_range_read_again(spark, scratch):
+    """Two rows in each of many batches come late; what is read for them doesn't grow with the table."""
+    rows = lambda numbers: spark.createDataFrame([(n, f"k{n % 3}", float(n)) for n in numbers], "seq long, id string, v double")
+    scan = PrefixStream(f"{scratch}/carried", rows([]).schema, ["id"], ["seq"], sums=["v"], lasts=["v"], rows_per_range=100)
+    held_back = {200 * b + 50 for b in range(8)} | {200 * b + 51 for b in range(8)}
+    for b in range(8):
+        late = [200 * (b - 1) + 50, 200 * (b - 1) + 51] if b else []
+        scan.stream.write_batch(rows([n for n in range(200 * b, 200 * b + 200) if n not in held_back] + late), b)
+    again = [r.rows_read_again for r in scan.stream.progress(spark).orderBy("batch_id").collect()]
+    assert again[0] == 0 and min(again[1:]) > 0 and max(again) <= 250
+    # A replayed batch changes nothing.
+    scan.stream.write_batch(rows([n for n in range(1400, 1600) if n not in held_back] + [1250, 1251]), 7)
+    everything = rows([n for n in range(1600) if n not in (1450, 1451)])
+    got = scan.read(spark).select("seq", "v_sum", "v_prev", "_n")
+    want = keyed_prefix(everything, ["id"], ["seq"], sums=["v"], lasts=["v"], count="_n").select(*got.columns)
+    assert _rows(got, got.columns) == _rows(want, got.columns)
 
 
 def test_timer_processor_follows_its_rules(spark, sf0001):
@@ -250,23 +267,22 @@ def test_topic_window_partials_over_micro_batches(spark, sf001, scratch):
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
 
 
-def test_rising_step_chained_over_chunks_equals_one_pass(spark, sf001):
-    raw = parsed_readings(tag_lines(read_table(spark, sf001, "sensor_lines"), trim_id=False), ["line_no", "arrived_at"])
-    bounds = sorted(r.line_no for r in raw.select("line_no").collect())
-    edges = [bounds[0] - 1] + [bounds[len(bounds) * i // 4] for i in (1, 2, 3)] + [bounds[-1]]
-    now = F.unix_micros("arrived_at")
-    state, fired = None, []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        chunk = raw.where((F.col("line_no") > lo) & (F.col("line_no") <= hi))
-        f, state = alerts.rising_alerts_step(chunk, state, now, now, 3_000_000, order=["line_no"], max_group_rows=200, max_run_elements=4)
-        fired.append(f)
-        state = state.cache()
-    pending = state.where("deadline IS NOT NULL").select("id", F.col("deadline").alias("fire_at"))
-    got = fired[0]
-    for f in fired[1:] + [pending]:
-        got = got.unionByName(f)
-    want = alerts.rising_alerts_arrival_clock(raw, order=["line_no"]).select("id", F.unix_micros("fire_at").alias("fire_at"))
-    assert _rows(got, ["id", "fire_at"]) == _rows(want, ["id", "fire_at"])
+def test_alert_topic_is_right_after_late_records_and_stops(spark, sf0001, scratch):
+    """Every second record lands late; a run was stopped before its first message."""
+    topic = f"{scratch}/run/alerts"
+    os.makedirs(topic)
+    table = pq.read_table(f"{sf0001}/topic_records.parquet").sort_by("rec_time")
+    os.makedirs(f"{scratch}/topic_records.parquet")
+    for half in (1, 0):
+        pq.write_table(table.take(list(range(half, table.num_rows, 2))), f"{scratch}/topic_records.parquet/part-{half}.parquet")
+        got = stream_jobs.topic_alerts_publish(spark, scratch, run_dir=f"{scratch}/run")
+    want = _rows(stream_jobs.topic_alerts_publish(spark, sf0001), got.columns)
+    published = spark.read.parquet(topic)
+    assert _rows(got, got.columns) == want == _rows(stream_jobs.valid_alerts(published), got.columns)
+    assert published.where("withdrawn").count() > 0 and published.where("key is not null").count() == 0
+    before = published.count()
+    stream_jobs.topic_alerts_publish(spark, scratch, run_dir=f"{scratch}/run")
+    assert spark.read.parquet(topic).count() == before
 
 
 # Ordered and windowed stream jobs with the same job over the whole table in one pass.

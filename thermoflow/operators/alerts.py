@@ -2,24 +2,20 @@
 
 Both follow each sensor's readings in arrival order.  The jump alert is a "previous
 value" scan; the rising alert is a small state machine (last temperature, at most one
-pending deadline) evaluated per run of readings between two non-rises.
+pending deadline) followed through each sensor's readings.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from thermoflow.operators.ordered import (
-    DEFAULT_MAX_GROUP_ROWS,
-    DEFAULT_ROWS_PER_BLOCK,
-    drop_blocks,
-    global_prefix_max,
-    join_per_key,
-    keyed_prefix,
-)
+from thermoflow.operators.ordered import BLK, DEFAULT_MAX_GROUP_ROWS, DEFAULT_ROWS_PER_BLOCK, assign_blocks, global_prefix_max, keyed_prefix
 from thermoflow.session import cut_lineage
 
 JUMP_THRESHOLD = 10.0
@@ -55,121 +51,95 @@ def jumps_from_previous(
     prev = F.col(f"{value}_prev")
     if initial is not None:
         prev = F.coalesce(prev, F.lit(float(initial)))
-    diff = F.col(value) - prev
-    hit = diff.isNotNull() & ~F.isnan(diff) & (F.abs(diff) > F.lit(threshold))
-    return scanned.withColumn("previous_temperature", prev).where(hit).drop(f"{value}_prev")
+    return scanned.withColumn("previous_temperature", prev).where(is_jump(F.col(value), prev, threshold)).drop(f"{value}_prev")
 
 
-def _reading_kinds(value: Column, prev: Column) -> tuple[Column, Column]:
-    """``(cancel, rise)`` for a reading and the previous temperature (0.0 when none).
-
-    A previous 0.0 means "no history" and cancels; so does a reading at or below the
-    previous one.  A rise is strictly above.  Comparisons with NaN are false, so a NaN
-    on either side neither cancels (unless the previous is 0.0) nor rises.
-    """
-    comparable = ~F.isnan(value) & ~F.isnan(prev)
-    cancel = (prev == F.lit(0.0)) | (comparable & (value <= prev))
-    rise = ~cancel & comparable & (value > prev)
-    return cancel, rise
-
-
-# Readings of one run folded in one group; longer runs are cut into pieces folded in turn.
-DEFAULT_MAX_RUN_ELEMENTS = 1_000_000
+def is_jump(value: Column, previous: Column, threshold: float = JUMP_THRESHOLD) -> Column:
+    """Whether two readings are more than ``threshold`` apart; false if either is null or NaN."""
+    diff = value - previous
+    return diff.isNotNull() & ~F.isnan(diff) & (F.abs(diff) > F.lit(threshold))
 
 
-def _fold_piece(hold: int):
-    """Fold of one piece of a run: ``(d, out)`` from the incoming deadline ``_d_in``."""
+# The rising alert follows records: readings (value, clock, time a rise arms from) and the
+# states (last value, deadline) that blocks of readings have left.  Within a block, the state
+# before it comes first, then its readings, then the state it leaves.
+BEFORE, READING, AFTER = -1, 0, 1
 
-    def step(acc: Column, e: Column) -> Column:
-        d = acc.getField("d")
-        fire = d.isNotNull() & (d <= e.getField("clock"))
-        out = F.when(fire, F.array_append(acc.getField("out"), d)).otherwise(acc.getField("out"))
-        d1 = F.when(fire, F.lit(None).cast("long")).otherwise(d)
-        d2 = (
-            F.when(e.getField("kind") == "C", F.lit(None).cast("long"))
-            .when((e.getField("kind") == "R") & d1.isNull(), e.getField("arm") + F.lit(hold))
-            .otherwise(d1)
-        )
-        return F.struct(d2.alias("d"), out.alias("out"))
-
-    init = F.struct(F.col("_d_in").alias("d"), F.array().cast("array<long>").alias("out"))
-    return F.aggregate(F.array_sort(F.col("_e")), init, step)
 
+def rising_records(df: DataFrame, clock: Column, arm: Column, key: str, order: list[str], value: str, block: Column) -> DataFrame:
+    """Readings as records for ``follow_rises``."""
+    return df.select(
+        F.col(key).alias("id"),
+        *order,
+        block.cast("long").alias("_blk"),
+        F.lit(READING).alias("_turn"),
+        F.coalesce(F.col(value).cast("double"), F.lit(float("nan"))).alias("_value"),
+        clock.cast("long").alias("_clock"),
+        arm.cast("long").alias("_arm"),
+        F.lit(None).cast("boolean").alias("_exit"),
+        F.lit(None).cast("long").alias("fire_at"),
+    )
 
-def _fired(res: Column, last_piece: Column) -> Column:
-    """Deadlines a folded piece fires; the last piece of a run also fires what is pending
-    (a run that ends in a non-rise has nothing pending, so this is the end of input)."""
-    d, out = res.getField("d"), res.getField("out")
-    return F.when(last_piece & d.isNotNull(), F.array_append(out, d)).otherwise(out)
 
+def follow_rises(records: DataFrame, order: list[str], hold: int, whole: bool) -> DataFrame:
+    """Follow every sensor's last temperature and pending deadline through its records.
 
-def _rising_pieces(
-    df: DataFrame,
-    clock: Column,
-    arm: Column,
-    hold: int,
-    key: str,
-    order: list[str],
-    value: str,
-    max_group_rows: int,
-    max_run_elements: int,
-    state: DataFrame | None = None,
-) -> DataFrame:
-    """Folded pieces of runs: ``key, _run, _piece, _pieces, _r`` with ``_r = (d, out)``.
+    With ``whole`` the records are all there is: alerts come back as ``id, fire_at``, those
+    still pending at the end included.
 
-    ``state`` (``key, last, deadline``) seeds each key with the last temperature and the
-    pending deadline left by earlier input.
+    Otherwise every block (``id, _blk``) is followed by itself, so blocks run in parallel.  What
+    happens in it up to its first sure non-rise depends on what came before.  These readings come
+    back as they are, with the alerts that are certain (``fire_at``) and one ``AFTER`` record for
+    the state at the end.  Together they stand for the block, and can be followed again.
     """
-    base = df.select(key, *order, value, clock.alias("_clock"), arm.alias("_arm"))
-    first = keyed_prefix(base, [key], order, lasts=[value], count="_n", max_group_rows=max_group_rows, keep_blocks=True)
-    prev = F.col(f"{value}_prev")
-    if state is not None:
-        first = join_per_key(first, state.select(key, F.col("last").alias("_last0"), F.col("deadline").alias("_d0")))
-        prev = F.coalesce(prev, F.col("_last0"))
-    prev = F.coalesce(prev, F.lit(0.0))
-    cancel, rise = _reading_kinds(F.col(value), prev)
-    kind = F.when(cancel, F.lit("C")).when(rise, F.lit("R")).otherwise(F.lit("N"))
-    first.df = first.df.withColumn("_kind", kind).withColumn("_c", cancel.cast("long"))
-    runs = drop_blocks(keyed_prefix(first, sums=["_c"], keep_blocks=True))
-    runs = runs.withColumn("_run", F.col("_c_sum") - F.col("_c")).withColumn(
-        "_chunk", F.floor(F.col("_n") / F.lit(max_run_elements))
-    )
-    carried = F.col("_d0") if state is not None else F.lit(None).cast("long")
-
-    elem = F.struct(*[F.col(c) for c in order], F.col("_clock").alias("clock"), F.col("_arm").alias("arm"), F.col("_kind").alias("kind"))
-    wr = Window.partitionBy(key, "_run")
-    # A run matters if it has a rise, or if it is a key's first run and a deadline is pending.
-    pieces = (
-        runs.groupBy(key, "_run", "_chunk")
-        .agg(
-            F.max((F.col("_kind") == "R").cast("int")).alias("_rises"),
-            F.collect_list(elem).alias("_e"),
-            F.first(carried, ignorenulls=True).alias("_d0"),
-        )
-        .withColumn("_run_rises", F.max("_rises").over(wr))
-        .where((F.col("_run_rises") == 1) | ((F.col("_run") == 0) & F.col("_d0").isNotNull()))
-        .withColumn("_piece", F.dense_rank().over(wr.orderBy("_chunk")) - 1)
-        .withColumn("_pieces", F.count(F.lit(1)).over(wr))
-    )
-    start = F.when((F.col("_run") == 0) & (F.col("_piece") == 0), F.col("_d0")).otherwise(F.lit(None).cast("long"))
-    # A key with fewer rows than a piece has no run of several pieces, and needs no job to count them.
-    passes = 1 if first.largest < max_run_elements else pieces.agg(F.max("_pieces").alias("m")).first()["m"] or 0
-    fold = _fold_piece(hold)
-    cols = [key, "_run", "_piece", "_pieces", fold.alias("_r")]
-    if passes <= 1:
-        return pieces.withColumn("_d_in", start).select(*cols)
-
-    # Long runs: fold piece i of every run in pass i, from the deadline piece i - 1 left.
-    pieces = cut_lineage(pieces.withColumn("_d_in", start), "rising_alert_pieces")
-    results, carry = [], None
-    for i in range(passes):
-        cur = pieces.where(F.col("_piece") == i)
-        if carry is not None:
-            cur = cur.drop("_d_in").join(carry, [key, "_run"], "inner")
-        res = cut_lineage(cur.select(*cols), "rising_alert_pieces")
-        results.append(res)
-        carry = res.where(F.col("_pieces") > i + 1).select(key, "_run", F.col("_r.d").alias("_d_in"))
-    return reduce(DataFrame.unionByName, results)
+    group = ["id"] if whole else ["id", "_blk"]
+    nullable = T.StructType([T.StructField(f.name, f.dataType) for f in records.schema])
+    schema = to_arrow_schema(nullable)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segment, last, deadline, unsure = None, None, None, False
+
+        def ended(found: list[dict]) -> None:
+            if whole and deadline is not None:
+                found.append({"id": segment[0], "fire_at": deadline})
+            elif not whole:
+                found.append({"id": segment[0], "_blk": segment[1], "_turn": AFTER, "_value": last, "_arm": deadline, "_exit": unsure})
+
+        for batch in batches:
+            kept, found = [], []
+            columns = [batch.column(batch.schema.get_field_index(c)).to_pylist() for c in (*group, "_value", "_clock", "_arm", "_exit")]
+            for i, (*place, value, clock, arm, left) in enumerate(zip(*columns)):
+                if place != segment:
+                    if segment is not None:
+                        ended(found)
+                    segment, last, deadline, unsure = place, 0.0 if whole else None, None, not whole
+                if left is not None:
+                    if not left:
+                        deadline, unsure = arm, False
+                elif unsure:
+                    kept.append(i)
+                    unsure = last is None or not (last == 0.0 or value <= last)
+                else:
+                    if deadline is not None and deadline <= clock:
+                        found.append({"id": place[0], "_blk": None if whole else place[1], "fire_at": deadline})
+                        deadline = None
+                    if last == 0.0 or value <= last:
+                        deadline = None
+                    elif value > last and deadline is None:
+                        deadline = arm + hold
+                last = value
+            if kept:
+                yield pa.RecordBatch.from_arrays(batch.take(pa.array(kept)).columns, schema=schema)
+            if found:
+                yield pa.RecordBatch.from_pylist(found, schema)
+        if segment is not None:
+            found = []
+            ended(found)
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    in_order = records.repartition(*group).sortWithinPartitions("id", "_blk", "_turn", *order)
+    followed = in_order.mapInArrow(run, nullable)
+    return followed.select("id", "fire_at") if whole else followed
 
 
 def rising_alerts(
@@ -181,7 +151,6 @@ def rising_alerts(
     order: list[str] | None = None,
     value: str = "temperature",
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-    max_run_elements: int = DEFAULT_MAX_RUN_ELEMENTS,
 ) -> DataFrame:
     """Deadlines that fire because a rise was not followed by a non-rise in time.
 
@@ -192,55 +161,28 @@ def rising_alerts(
     still pending at the end of input fire.  ``clock``, ``arm`` and ``hold`` share one
     integer unit; returns ``key, fire_at`` in that unit.
 
-    A non-rise resets the deadline, so each run of readings up to and including the next
-    non-rise is folded on its own: runs are numbered by a running count of non-rises and
-    folded in order with a higher-order ``aggregate``.  A run longer than
-    ``max_run_elements`` is cut into pieces by position; the pieces are folded in turn,
-    each starting from the deadline the previous piece left, in as many passes as the
-    longest run needs (one for ordinary data).
+    A last temperature of 0.0 means "no history" and cancels; so does a reading at or below the
+    last one.  Comparisons with NaN are false, so a NaN neither cancels nor rises.
+
+    Readings stream through sorted partitions; only the state is held in memory.  Keys with more
+    than ``max_group_rows`` rows are cut into blocks, which shrink to a few records each
+    (``follow_rises``) before the key is followed as a whole.
     """
     order = order or ["seq"]
-    res = _rising_pieces(df, clock, arm, hold, key, order, value, max_group_rows, max_run_elements)
-    last = F.col("_piece") == F.col("_pieces") - 1
-    return res.select(key, F.explode(_fired(F.col("_r"), last)).alias("fire_at"))
+    base = df.select(key, *[c for c in order if c != key], value, clock.alias("_clock"), arm.alias("_arm"))
+    blocked = assign_blocks(base, [key], order, max_group_rows)
+    records = rising_records(blocked.df, F.col("_clock"), F.col("_arm"), key, order, value, F.col(BLK))
+    if blocked.carry_rows == 0:
+        return follow_rises(records, order, hold, whole=True).withColumnRenamed("id", key)
+    # Stored once: both the certain alerts and the shorter records come from it.
+    shrunk = cut_lineage(follow_rises(records, order, hold, whole=False), "rising_alert")
+    return joined_rises(shrunk, order, hold).withColumnRenamed("id", key)
 
 
-def rising_alerts_step(
-    df: DataFrame,
-    state: DataFrame | None,
-    clock: Column,
-    arm: Column,
-    hold: int,
-    key: str = "id",
-    order: list[str] | None = None,
-    value: str = "temperature",
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-    max_run_elements: int = DEFAULT_MAX_RUN_ELEMENTS,
-) -> tuple[DataFrame, DataFrame]:
-    """One step of the rising alert over a chunk of input that follows ``state``.
-
-    ``state`` has ``key, last, deadline`` (the last temperature and the pending
-    deadline, null when none) left by the earlier input.  Returns the deadlines fired in
-    this chunk (``key, fire_at``) and the new state; pending deadlines are not fired,
-    they stay in the state until a later reading or the end of input fires them.
-    """
-    order = order or ["seq"]
-    # Stored once: both the fired alerts and the new state come from it.
-    res = cut_lineage(_rising_pieces(df, clock, arm, hold, key, order, value, max_group_rows, max_run_elements, state), "rising_alert")
-    fired = res.select(key, F.explode(F.col("_r.out")).alias("fire_at"))
-    pending = res.where((F.col("_piece") == F.col("_pieces") - 1) & F.col("_r.d").isNotNull()).select(
-        key, F.col("_r.d").alias("_pending")
-    )
-    seen = df.groupBy(key).agg(F.max_by(F.col(value), F.struct(*order)).alias("_new_last"))
-    step = seen.join(pending, key, "left")
-    if state is None:
-        return fired, step.select(key, F.col("_new_last").alias("last"), F.col("_pending").alias("deadline"))
-    merged = state.join(step, key, "full_outer").select(
-        key,
-        F.when(F.col("_new_last").isNotNull() | F.col("last").isNull(), F.col("_new_last")).otherwise(F.col("last")).alias("last"),
-        F.when(F.col("_new_last").isNotNull() | F.col("last").isNull(), F.col("_pending")).otherwise(F.col("deadline")).alias("deadline"),
-    )
-    return fired, merged
+def joined_rises(shrunk: DataFrame, order: list[str], hold: int) -> DataFrame:
+    """All alerts of blocks that ``follow_rises`` has shrunk."""
+    rest = follow_rises(shrunk.where("fire_at is null"), order, hold, whole=True)
+    return shrunk.where("fire_at is not null").select("id", "fire_at").unionByName(rest)
 
 
 def rising_alerts_event_clock(
@@ -252,7 +194,6 @@ def rising_alerts_event_clock(
     value: str = "temperature",
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-    max_run_elements: int = DEFAULT_MAX_RUN_ELEMENTS,
 ) -> DataFrame:
     """Rising alerts on event time: ``id, fire_at, message``.
 
@@ -261,7 +202,7 @@ def rising_alerts_event_clock(
     """
     order = order or ["seq"]
     clocked = global_prefix_max(df, order, ts, "_now", inclusive=True, rows_per_block=rows_per_block)
-    fired = rising_alerts(clocked, F.col("_now"), F.col(ts), hold_seconds, key, order, value, max_group_rows, max_run_elements)
+    fired = rising_alerts(clocked, F.col("_now"), F.col(ts), hold_seconds, key, order, value, max_group_rows)
     return fired.select(key, F.timestamp_seconds("fire_at").alias("fire_at"), F.concat(F.col(key), F.lit(RISING_MESSAGE)).alias("message"))
 
 
@@ -273,7 +214,6 @@ def rising_alerts_arrival_clock(
     arrived: str = "arrived_at",
     value: str = "temperature",
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-    max_run_elements: int = DEFAULT_MAX_RUN_ELEMENTS,
 ) -> DataFrame:
     """Rising alerts on the recorded arrival clock: ``id, fire_at, message``.
 
@@ -281,5 +221,5 @@ def rising_alerts_arrival_clock(
     """
     order = order or ["seq"]
     now = F.unix_micros(F.col(arrived))
-    fired = rising_alerts(df, now, now, int(round(hold_seconds * 1_000_000)), key, order, value, max_group_rows, max_run_elements)
+    fired = rising_alerts(df, now, now, int(round(hold_seconds * 1_000_000)), key, order, value, max_group_rows)
     return fired.select(key, F.timestamp_micros("fire_at").alias("fire_at"), F.concat(F.col(key), F.lit(RISING_MESSAGE)).alias("message"))

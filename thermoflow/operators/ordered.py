@@ -62,7 +62,7 @@ class Blocked:
     largest: int
 
 
-def _numeric(df: DataFrame, name: str) -> Column:
+def numeric_order(df: DataFrame, name: str) -> Column:
     """Numeric view of an order column (timestamps as microseconds)."""
     dtype = df.schema[name].dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
@@ -70,6 +70,11 @@ def _numeric(df: DataFrame, name: str) -> Column:
     return F.col(name)
 
 
+def one_block(df: DataFrame, keys: list[str], order: list[str], largest: int) -> Blocked:
+    """Every key as one block, for keys known to have at most ``largest`` rows."""
+    return Blocked(df.withColumn(BLK, F.lit(0).cast("bigint")), keys, order, 0, largest)
+
+
 def assign_blocks(
     df: DataFrame,
     keys: list[str],
@@ -81,7 +86,7 @@ def assign_blocks(
     Runs one aggregation over ``keys`` and the leading order column (a column-pruned
     scan with map-side combine).
     """
-    lead = _numeric(df, order[0])
+    lead = numeric_order(df, order[0])
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(lead).alias("_lo"), F.max(lead).alias("_hi")
     )
@@ -90,7 +95,7 @@ def assign_blocks(
     summary = stats.agg(F.count("_nb").alias("keys"), F.sum("_nb").alias("blocks"), F.max("_n").alias("largest")).first()
     n_hot, n_blocks, largest = summary["keys"], summary["blocks"] or 0, summary["largest"] or 0
     if n_hot == 0:
-        return Blocked(df.withColumn(BLK, F.lit(0).cast("bigint")), keys, order, 0, largest)
+        return one_block(df, keys, order, largest)
     side = cut_lineage(stats.where(F.col("_nb").isNotNull()).select(*keys, "_lo", "_hi", "_nb"), "hot_keys")
     if n_hot <= BROADCAST_ROW_LIMIT:
         side = F.broadcast(side)
@@ -221,7 +226,7 @@ def global_prefix_max(
     scanned in parallel and the block maxima (one row per block) give each block the
     maximum of everything before it.
     """
-    lead = _numeric(df, order[0])
+    lead = numeric_order(df, order[0])
     st = df.agg(F.count(F.lit(1)).alias("n"), F.min(lead).alias("lo"), F.max(lead).alias("hi")).first()
     n, lo, hi = st["n"], st["lo"], st["hi"]
     upper = Window.currentRow if inclusive else -1

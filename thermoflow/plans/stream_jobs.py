@@ -18,19 +18,20 @@ from datetime import datetime
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from thermoflow.functions.numbers import double_text
 from thermoflow.operators import routing, text, windows
-from thermoflow.operators.alerts import JUMP_THRESHOLD, RISING_MESSAGE, jumps_from_previous, rising_alerts_step
+from thermoflow.operators.alerts import AFTER, BEFORE, RISING_MESSAGE, follow_rises, is_jump, joined_rises, jumps_from_previous, rising_records
 from thermoflow.operators.rolling import reduce_from_scan, running_totals, sum_from_scan
-from thermoflow.session import new_run_dir
+from thermoflow.session import cut_lineage, new_run_dir
 from thermoflow.sources.kafka import decode_values, parse_records, publish
 from thermoflow.sources.lines import malformed_lines, parsed_readings, tag_lines
 from thermoflow.sources.readings import event_time_readings, valid_readings
 from thermoflow.sources.tables import path_exists, stream_table
-from thermoflow.streaming.carried import carried_prefix_stream, ordered_output, ordered_stream, state_after
+from thermoflow.streaming.carried import RANGE, OrderedStream, PrefixStream
 from thermoflow.streaming.runner import latest, read_batch_output, run_until_idle, to_batch_outputs, to_changelog, to_files
 
 # Landed files per micro-batch.  Bounded batches keep a replayed batch, a cached batch
@@ -40,6 +41,9 @@ FILES_PER_TRIGGER = 1024
 # micro-batch form one pandas frame.
 PYTHON_STATE_FILES_PER_TRIGGER = 64
 
+# A rise alerts after this many microseconds.
+RISING_HOLD = 3_000_000
+
 LINE_READING = ["line_no", "id", "ts_sec", "temperature"]
 READING = ["seq", "id", "ts_sec", "temperature"]
 TOPIC_ORDER = ["rec_time", "topic_partition", "rec_offset"]
@@ -159,16 +163,17 @@ def kafka_reading_ingest(spark: SparkSession, folder: str, run_dir: str | None =
 # --- keyed state ---------------------------------------------------------------------
 
 
-def _carried(run: Run, stream: DataFrame, keys, order, finish, **scans) -> DataFrame:
-    run_until_idle(carried_prefix_stream(stream, keys, order, finish, run.out, run.checkpoint, **scans))
-    return ordered_output(stream.sparkSession, run.out, keys)
-
+def _prefix(run: Run, stream: DataFrame, keys: list[str], order: list[str], **scans) -> DataFrame:
+    """Run an ordered scan to idle and return the scanned rows of everything landed so far."""
+    scan = PrefixStream(run.out, stream.schema, keys, order, **scans)
+    run_until_idle(scan.start(stream, run.checkpoint))
+    return scan.read(stream.sparkSession)
 
-def _jumps(run, stream, keep, order, initial):
-    def finish(d: DataFrame) -> DataFrame:
-        return jumps_from_previous(d, initial=initial).select(*keep, "previous_temperature", "temperature")
 
-    return _carried(run, stream, ["id"], order, finish, lasts=["temperature"])
+def _jumps(run: Run, stream: DataFrame, keep: list[str], order: list[str], initial: float | None) -> DataFrame:
+    may_alert = is_jump(F.col("temperature"), F.col("temperature_prev"))
+    scanned = _prefix(run, stream, ["id"], order, lasts=["temperature"], keep=may_alert)
+    return jumps_from_previous(scanned, initial=initial).select(*keep, "previous_temperature", "temperature")
 
 
 def jump_alert(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -192,56 +197,101 @@ def kafka_jump_alert(spark: SparkSession, folder: str, run_dir: str | None = Non
 def _alert_messages(scanned: DataFrame) -> DataFrame:
     """Zero, one or two messages per reading that carries its sensor's previous temperature."""
     now, before = F.col("temperature"), F.col("temperature_prev")
-    jump = F.coalesce(~F.isnan(now - before) & (F.abs(now - before) > JUMP_THRESHOLD), F.lit(False))
 
     def message(kind: str, middle: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), F.concat_ws(", ", "id", middle, double_text(now)).alias("rec_value"))
 
     freezing = F.when(routing.below(now, routing.FREEZING_THRESHOLD), message("freezing-alerts", F.col("ts_sec").cast("string")))
-    both = F.array_compact(F.array(freezing, F.when(jump, message("jump", double_text(before)))))
-    return scanned.select("topic_partition", "rec_offset", "id", F.inline(both))
+    both = F.array_compact(F.array(freezing, F.when(is_jump(now, before), message("jump", double_text(before)))))
+    return scanned.select("topic_partition", "rec_offset", F.inline(both))
+
+
+PUBLISHED = "topic_partition int, rec_offset long, kind string, withdrawn boolean, key binary, value binary, topic string"
+
 
+def valid_alerts(published: DataFrame) -> DataFrame:
+    """The alerts of an alert topic that hold: published more often than withdrawn."""
+    balance = F.sum(F.when(F.col("withdrawn"), -1).otherwise(1))
+    counted = published.groupBy("topic_partition", "rec_offset", "kind", F.col("value").cast("string").alias("rec_value")).agg(balance.alias("n"))
+    return counted.where("n > 0").drop("n")
 
-def topic_alerts_publish(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+
+def topic_alerts_publish(spark: SparkSession, folder: str, run_dir: str | None = None, brokers: str | None = None) -> DataFrame:
     """Publish a message for every freezing reading and every temperature jump of the topic.
 
-    The alert topic is the folder ``alerts`` of the run.  A resumed run publishes what is not
-    there yet, so no alert is lost or repeated.  Malformed records go to ``quarantine``.
+    The alert topic is the folder ``alerts`` of the run; with ``brokers`` its messages also go
+    to the broker's topic ``alerts``, each at least once.  Malformed records go to ``quarantine``.
+
+    A resumed run publishes what is not there yet.  Records that land late can change the
+    previous temperature of a reading and so its jump alert: the outdated message is then
+    published again with ``withdrawn`` set, followed by the right one.  ``valid_alerts`` gives
+    the messages that hold, which are those of one pass over all records.
     """
     run = Run(spark, "topic_alerts_publish", run_dir)
     records = stream_table(spark, folder, "topic_records", FILES_PER_TRIGGER)
-    run_until_idle(to_files(parse_records(records)[1], f"{run.root}/quarantine", f"{run.root}/quarantine-checkpoint"))
-    alerts = _carried(run, parse_records(records)[0], ["id"], TOPIC_ORDER, _alert_messages, lasts=["temperature"]).drop("id")
-    key, topic = ["topic_partition", "rec_offset", "kind"], f"{run.root}/alerts"
-    new = alerts.join(spark.read.parquet(topic).select(*key), key, "left_anti") if path_exists(spark, topic) else alerts
-    publish(new, "alerts", folder=topic)
+    readings, malformed = parse_records(records)
+    run_until_idle(to_files(malformed, f"{run.root}/quarantine", f"{run.root}/quarantine-checkpoint"))
+    now = F.col("temperature")
+    may_alert = is_jump(now, F.col("temperature_prev")) | routing.below(now, routing.FREEZING_THRESHOLD)
+    alerts = _alert_messages(_prefix(run, readings, ["id"], TOPIC_ORDER, lasts=["temperature"], keep=may_alert))
+
+    topic = f"{run.root}/alerts"
+    message = ["topic_partition", "rec_offset", "kind", "rec_value"]
+    if path_exists(spark, topic):
+        there = valid_alerts(spark.read.schema(PUBLISHED).parquet(topic))
+        new = alerts.join(there, message, "left_anti").withColumn("withdrawn", F.lit(False))
+        outdated = there.join(alerts, message, "left_anti").withColumn("withdrawn", F.lit(True))
+        changes = cut_lineage(outdated.unionByName(new), "alerts")
+    else:
+        changes = alerts.withColumn("withdrawn", F.lit(False))
+    publish(changes, "alerts", folder=topic)
+    if brokers:
+        sent = spark.readStream.schema(PUBLISHED).parquet(topic).withColumn("rec_value", withdrawal_text(F.col("value").cast("string"), F.col("withdrawn")))
+        run_until_idle(publish(sent, "alerts", brokers=brokers, checkpoint=f"{run.root}/broker-checkpoint"))
     return alerts
 
 
+def withdrawal_text(message: Column, withdrawn: Column) -> Column:
+    """The message as sent to a broker, where ``withdrawn: `` marks one that no longer holds."""
+    return F.when(withdrawn, F.concat(F.lit("withdrawn: "), message)).otherwise(message)
+
+
 def rolling_temperature_sum(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Running sum per sensor after every reading, state kept across micro-batches."""
-    return _carried(
-        Run(spark, "rolling_temperature_sum", run_dir), _reading_stream(spark, folder), ["id"], ["seq"],
-        lambda d: sum_from_scan(d).select(*READING), sums=["temperature"], firsts=["ts_sec"],
-    )
+    run = Run(spark, "rolling_temperature_sum", run_dir)
+    scanned = _prefix(run, _reading_stream(spark, folder), ["id"], ["seq"], sums=["temperature"], firsts=["ts_sec"])
+    return sum_from_scan(scanned).select(*READING)
 
 
 def rolling_reduce(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Per-sensor rolling reduce, state kept across micro-batches."""
-    return _carried(
-        Run(spark, "rolling_reduce", run_dir), _reading_stream(spark, folder), ["id"], ["seq"],
-        lambda d: reduce_from_scan(d).select(*READING), firsts=["ts_sec"], count="_n",
-    )
+    scanned = _prefix(Run(spark, "rolling_reduce", run_dir), _reading_stream(spark, folder), ["id"], ["seq"], firsts=["ts_sec"])
+    return reduce_from_scan(scanned).select(*READING)
 
 
 def stream_word_count(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Running count per word at each occurrence over the line stream."""
     lines = stream_table(spark, folder, "word_lines", FILES_PER_TRIGGER)
-    toks = text.line_tokens(lines).where(F.length("token") > 0).withColumnRenamed("token", "word")
-    return _carried(
-        Run(spark, "stream_word_count", run_dir), toks, ["word"], ["line_no", "token_pos"],
-        lambda d: d.select("line_no", "token_pos", "word", "count"), count="count",
-    )
+    words = text.line_tokens(lines).where(F.length("token") > 0).withColumnRenamed("token", "word").select("line_no", "token_pos", "word")
+    return _prefix(Run(spark, "stream_word_count", run_dir), words, ["word"], ["line_no", "token_pos"], count="count")
+
+
+def _rising_stream(run: Run) -> OrderedStream:
+    now = F.unix_micros("arrived_at")
+
+    def step(rows: DataFrame, n: int | None, known: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        records = rising_records(rows, now, now, "id", ["line_no"], "temperature", F.col(RANGE))
+        if known is not None:
+            records = records.unionByName(known.withColumnRenamed(RANGE, "_blk").withColumn("_turn", F.lit(BEFORE)), allowMissingColumns=True)
+        followed = follow_rises(records, ["line_no"], RISING_HOLD, whole=False).withColumnRenamed("_blk", RANGE)
+        if n != 0:
+            # Stored once: both results come from it.
+            followed = cut_lineage(followed, "rising_alert")
+        left = F.coalesce(F.col("_turn") == AFTER, F.lit(False))
+        return followed.where(~left), followed.where(left).select("id", RANGE, "_value", "_arm", "_exit")
+
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("temperature", T.DoubleType()), T.StructField("arrived_at", T.TimestampType())])
+    return OrderedStream(run.out, schema, ["id"], ["line_no"], step)
 
 
 def start_rising_alert(
@@ -249,27 +299,21 @@ def start_rising_alert(
 ) -> StreamingQuery:
     """Long-running rising alert on the arrival clock; read it with ``rising_alert_output``.
 
-    Each micro-batch runs the batch fold over its readings, seeded per sensor with the last
-    temperature and pending deadline that earlier batches left.  Progress is saved with every
-    micro-batch, every ``trigger`` at most; ``trigger=None`` runs to idle.
+    Each micro-batch follows the last temperature and pending deadline of its sensors.  Progress
+    is saved with every micro-batch, every ``trigger`` at most if ``files_per_trigger`` files take
+    less than that; ``trigger=None`` runs to idle.
     """
     run = Run(spark, "rising_alert", run_dir)
     lines = _line_stream(spark, folder, trim_id=False, files_per_trigger=files_per_trigger)
-    readings = parsed_readings(lines, ["line_no", "arrived_at"])
-    now = F.unix_micros("arrived_at")
-
-    def step(rows: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        return rising_alerts_step(rows, state, now, now, 3_000_000, order=["line_no"])
-
-    return ordered_stream(readings, ["id"], ["line_no"], step, run.out, run.checkpoint, available_now=trigger is None, processing_time=trigger)
+    readings = parsed_readings(lines, ["line_no", "arrived_at"]).select("id", "line_no", "temperature", "arrived_at")
+    return _rising_stream(run).start(readings, run.checkpoint, available_now=trigger is None, processing_time=trigger)
 
 
 def rising_alert_output(spark: SparkSession, run_dir: str) -> DataFrame:
     """Alerts of a rising-alert run as if its input ended now: deadlines still pending fire."""
-    out = Run(spark, "rising_alert", run_dir).out
-    last = spark.read.parquet(f"{out}/batches").agg(F.max("batch_id")).first()[0]
-    pending = state_after(spark, out, ["id"], last).where("deadline is not null").select("id", F.col("deadline").alias("fire_at"))
-    fired = ordered_output(spark, out, ["id"]).unionByName(pending)
+    followed, left = _rising_stream(Run(spark, "rising_alert", run_dir)).read(spark)
+    shrunk = followed.unionByName(left.withColumn("_turn", F.lit(AFTER)), allowMissingColumns=True).withColumnRenamed(RANGE, "_blk")
+    fired = joined_rises(shrunk, ["line_no"], RISING_HOLD)
     return fired.select("id", F.timestamp_micros("fire_at").alias("fire_at"), F.concat("id", F.lit(RISING_MESSAGE)).alias("message"))
 
 

@@ -74,13 +74,24 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TEXT_LINES).text(path)
 
 
+def _on_file_system(spark: SparkSession, path: str):
+    """The path and the file system it lies on, as Hadoop objects."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop, hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _file_status(spark: SparkSession, path: str):
     """What the path's own file system knows of it, or ``None`` where there is nothing."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop, files = _on_file_system(spark, path)
     return files.getFileStatus(hadoop) if files.exists(hadoop) else None
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    hadoop, files = _on_file_system(spark, path)
+    return [s.getPath().getName() for s in files.listStatus(hadoop)] if files.exists(hadoop) else []
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on any file system Spark can read."""
     return _file_status(spark, path) is not None
