@@ -115,6 +115,11 @@ def test_personal_data_patterns_match_the_plain_rules():
     assert all(pii.pattern_spans(t) == plain_spans(t) for t in texts)
 
 
+def test_long_digit_runs_are_addresses_only_if_their_value_fits():
+    assert pii.pattern_spans("0" * 5000 + "1.2.3.4") == [(0, 1, 5007)]
+    assert pii.pattern_spans("7" * 5000 + ".2.3.4") == []
+
+
 def test_tagger_adds_to_the_patterns_only(spark):
     rng = random.Random(8)
 

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from thermoflow.llm.bpe_trie import encode_text
 from thermoflow.llm.token_counts import _encoder, count_tokens, parts
+from thermoflow.llm.tokens import byte_bpe
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -39,6 +40,18 @@ def test_cuts_never_change_counts():
             assert sum(encode(list(parts(text, cut, 20)))) == encode([text])[0]
 
 
+def test_long_white_space_has_the_ids_of_the_library():
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), byte_bpe(path)
+    mixed = "".join(random.Random(4).choices(" \n\t\r\u3000", k=60_000))
+    texts = [" " * 30_001 + "word", "a" + "\n" * 30_000, "x" + mixed + "b c", mixed, "  <|endoftext|>" + " " * 20_000 + "<|endoftext|>\n\ny"]
+    for text in texts:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.ids(text) == struct.pack(f"<{len(ids)}I", *ids)
+    # Far beyond what the library's own split pattern can take.
+    assert len(encoder.ids("a" + " " * 1_200_000 + "b")) > 8
+
+
 def test_trie_encoding_equals_the_library_and_decodes(spark):
     texts = corpus(random.Random(3))
     path = os.path.join(FOLDER, "word_bpe_49k.json")

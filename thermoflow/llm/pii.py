@@ -61,7 +61,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
             found.append((start, 0, floor))
         at = text.find("@", max(at + 1, floor))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or "0") <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14:
