@@ -291,6 +291,8 @@ ORDERED_JOBS = {
     "jump_alert_zero_seed": ("sensor_lines", line_jobs.jump_alert_zero_seed),
     "rising_alert": ("sensor_lines", line_jobs.rising_alert),
     "arrival_window_min": ("sensor_lines", line_jobs.arrival_window_min),
+    "tumbling_min_ascending": ("sensor_lines", line_jobs.tumbling_min_ascending),
+    "sliding_min_bounded": ("sensor_lines", line_jobs.sliding_min_bounded),
     "rolling_temperature_sum": ("sensor_readings", readings_jobs.rolling_temperature_sum),
     "rolling_reduce": ("sensor_readings", readings_jobs.rolling_reduce),
     "stream_word_count": ("word_lines", text_jobs.stream_word_count),
@@ -317,6 +319,22 @@ def test_results_dont_depend_on_files_their_order_or_stops(spark, sf0001, scratc
     assert_same_rows(spark_rows(result.select(*want.columns)), spark_rows(want))
 
 
+def test_closed_windows_are_written_before_the_input_ends(spark, sf0001, scratch):
+    whole = {r[:2]: r for r in _rows(line_jobs.tumbling_min_ascending(spark, sf0001), ["id", "window_start", "window_end", "min_temperature"])}
+    written = []
+    for landed in (1, 2, 3):
+        _land(sf0001, "sensor_lines", "line_no", scratch, parts=3, upto=landed)
+        found, query = stream_jobs.start_closing_windows(spark, scratch, f"{scratch}/run", "10 seconds", None, 0, trigger=None)
+        run_until_idle(query)
+        written.append(_rows(found.closed(spark), ["id", "window_start", "window_end", "min_temperature"]))
+    for some, more in zip(written, written[1:]):
+        assert 0 < len(some) < len(more) and set(some) <= set(more)
+    assert len({r[:2] for r in written[-1]}) == len(written[-1]) and all(whole[r[:2]] == r for r in written[-1])
+    newest = max(r.ts_sec for r in line_jobs.ingest_raw_id_readings(spark, sf0001).where("ts_sec < 100000000000").select("ts_sec").collect())
+    still_open = set(whole.values()) - set(written[-1])
+    assert still_open and all(r[2].timestamp() > newest for r in still_open)
+
+
 @pytest.mark.parametrize("job, table", [("ingest_reading_lines", "sensor_lines"), ("word_count_latest", "word_lines"), ("kafka_read", "topic_records"), ("kafka_reading_ingest", "topic_records"), ("kafka_window_min", "topic_records")])
 def test_jobs_resume_where_they_stopped(spark, sf0001, scratch, job, table):
     _land(sf0001, table, ORDER[table], scratch, parts=3, upto=1)

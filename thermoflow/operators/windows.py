@@ -72,6 +72,7 @@ def window_min_drop_late(
     value: str = "temperature",
     count_dropped: bool = False,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    newest_before: int | None = None,
 ) -> DataFrame:
     """Window minimum that drops (reading, window) pairs behind an ideal watermark.
 
@@ -79,9 +80,12 @@ def window_min_drop_late(
     before it in ``order``, over every key.  A pair is late when the window's end plus
     ``delay_seconds`` is at or before that watermark; a sliding-window reading can count
     in some windows and miss others.  Windows holding only late pairs give no row; with
-    ``count_dropped`` each row also has ``dropped_rows``, its late pairs.
+    ``count_dropped`` each row also has ``dropped_rows``, its late pairs.  When ``df`` continues
+    earlier input, ``newest_before`` is the largest ``ts`` there.
     """
     marked = global_prefix_max(df, order, ts, "_wm", inclusive=False, rows_per_block=rows_per_block)
+    if newest_before is not None:
+        marked = marked.withColumn("_wm", F.greatest("_wm", F.lit(newest_before)))
     pairs = marked.select(key, value, "_wm", _window(time_col, size, slide).alias("w"))
     late = F.coalesce((F.unix_seconds(F.col("w.end")) + F.lit(delay_seconds)) <= F.col("_wm"), F.lit(False))
     kept_value = F.when(~late, F.col(value))

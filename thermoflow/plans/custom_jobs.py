@@ -41,8 +41,8 @@ def user_flat_map(spark: SparkSession, folder: str) -> DataFrame:
     Returns both outputs as written, told apart by ``output``.
     """
     path = new_run_dir(spark, "user_flat_map") + "/outputs"
-    write_labelled(custom.flat_map(readings(spark, folder), freezing_monitor, FREEZING_MONITOR_SCHEMA), path)
-    return spark.read.parquet(path).select("seq", "id", "temperature", "output", "message")
+    outputs = custom.flat_map(readings(spark, folder), freezing_monitor, FREEZING_MONITOR_SCHEMA)
+    return write_labelled(outputs, path).select("seq", "id", "temperature", "output", "message")
 
 
 def window_user_reduce(spark: SparkSession, folder: str) -> DataFrame:

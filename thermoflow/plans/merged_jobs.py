@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoflow.functions.time import utc_day
 from thermoflow.plans.line_jobs import TRIMMED_LINE_READINGS_SQL, line_readings
 from thermoflow.plans.readings_jobs import readings
 from thermoflow.plans.topic_jobs import TOPIC_INGEST_SQL, topic_readings
@@ -47,21 +48,30 @@ def unusable_rows(spark: SparkSession, folder: str, repaired: DataFrame) -> Data
 
 
 def reading_history_load(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
-    """Load all three feeds into one history table, a folder per day; returns the table.
+    """Load all three feeds into one history table, a folder per UTC day; returns the table.
 
     Timestamps in milliseconds are repaired.  Readings equal in sensor, second and temperature
     are one, by whichever feed and however often they came, so loading the same input again
-    into ``history`` adds nothing.  Unusable rows are listed in ``<history>_quarantine``.
+    into ``history`` adds nothing.  Unusable rows are listed once in ``<history>_quarantine``.
     """
     history = history or new_run_dir(spark, "reading_history_load") + "/history"
     seconds = F.when(F.col("ts_sec") >= SECONDS_LIMIT, F.floor(F.col("ts_sec") / 1000)).otherwise(F.col("ts_sec")).cast("long")
     repaired = merged_readings(spark, folder).withColumn("ts_sec", seconds).withColumn("usable", F.col("ts_sec").between(0, SECONDS_LIMIT - 1))
-    new = repaired.where("usable").select(*HISTORY_KEY).dropDuplicates(HISTORY_KEY).withColumn("event_date", F.to_date(F.timestamp_seconds("ts_sec")))
+    new = repaired.where("usable").select(*HISTORY_KEY).dropDuplicates(HISTORY_KEY).withColumn("event_date", utc_day(F.col("ts_sec")))
+    schema = "id string, ts_sec long, temperature double, event_date date"
     if path_exists(spark, history):
-        new = new.join(spark.read.parquet(history).select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
-    new.select(*HISTORY_KEY, "event_date").write.mode("append").partitionBy("event_date").parquet(history)
-    unusable_rows(spark, folder, repaired).write.mode("overwrite").parquet(history + "_quarantine")
-    return spark.read.parquet(history).select(*HISTORY_KEY, "event_date")
+        # With the day in the key, only the days that the new rows fall on are read.
+        new = new.join(spark.read.schema(schema).parquet(history), [*HISTORY_KEY, "event_date"], "left_anti")
+    # Few files per day; adaptive execution splits a day that holds far more than most.
+    new.select(*HISTORY_KEY, "event_date").hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(history)
+
+    quarantine, unusable = history + "_quarantine", unusable_rows(spark, folder, repaired)
+    if path_exists(spark, quarantine):
+        there = spark.read.schema(unusable.schema).parquet(quarantine)
+        same = [unusable[c].eqNullSafe(there[c]) for c in unusable.columns]
+        unusable = unusable.join(there, same, "left_anti")
+    unusable.write.mode("append").parquet(quarantine)
+    return spark.read.schema(schema).parquet(history)
 
 
 # Reference SQL (DuckDB dialect), over views named after the tables.

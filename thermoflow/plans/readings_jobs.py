@@ -41,8 +41,7 @@ def high_low_split(spark: SparkSession, folder: str) -> DataFrame:
     result is the three outputs read back, one row per reading per output.
     """
     path = new_run_dir(spark, "high_low_split") + "/outputs"
-    write_labelled(high_low_outputs(spark, folder), path)
-    return spark.read.parquet(path).select(*READING_COLUMNS, "output")
+    return write_labelled(high_low_outputs(spark, folder), path).select(*READING_COLUMNS, "output")
 
 
 def union_high_low(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,8 +149,7 @@ def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("double").alias("temperature"),
     )
     path = new_run_dir(spark, "alert_feed") + "/alerts"
-    write_table(jumps.unionByName(rises), path)
-    return spark.read.parquet(path)
+    return write_table(jumps.unionByName(rises), path)
 
 
 def export_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,8 +178,7 @@ def routed_outputs_write(spark: SparkSession, folder: str) -> DataFrame:
         F.explode(F.array(routing.high_low_label(F.col("temperature")), routing.freezing_label(F.col("temperature")))),
     )
     path = new_run_dir(spark, "routed_outputs_write") + "/outputs"
-    write_labelled(labelled, path)
-    return spark.read.parquet(path).select("seq", "output")
+    return write_labelled(labelled, path).select("seq", "output")
 
 
 # Reference SQL (DuckDB dialect) for the jobs above, over views named after the tables.

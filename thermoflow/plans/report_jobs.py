@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from thermoflow.functions.numbers import nan_aware_min
 from thermoflow.functions.text import space_tokens
+from thermoflow.functions.time import utc_day, utc_hour
+from thermoflow.operators.alerts import jump_alerts
 from thermoflow.operators.ordered import global_prefix_max, keyed_prefix
 from thermoflow.operators.routing import FREEZING_THRESHOLD
-from thermoflow.plans.readings_jobs import jump_alert_readings, readings, rising_alert_event_clock
+from thermoflow.plans.readings_jobs import readings, rising_alert_event_clock
 from thermoflow.session import new_run_dir
 from thermoflow.sources.sinks import write_table
 from thermoflow.sources.tables import read_table
@@ -62,7 +64,7 @@ def hourly_top_words(spark: SparkSession, folder: str, places: int = 10) -> Data
 
     Counts are partial aggregates, and each task passes on its best words of an hour only.
     """
-    lines = read_table(spark, folder, "word_lines").withColumn("hour_start", F.date_trunc("hour", "arrived_at"))
+    lines = read_table(spark, folder, "word_lines").withColumn("hour_start", utc_hour(F.col("arrived_at")))
     words = lines.select("hour_start", F.explode(space_tokens(F.col("value"))).alias("word")).where("word != ''")
     counts = words.groupBy("hour_start", "word").count()
     best = Window.partitionBy("hour_start").orderBy(F.desc("count"), "word")
@@ -72,9 +74,10 @@ def hourly_top_words(spark: SparkSession, folder: str, places: int = 10) -> Data
 def sensor_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """Readings, temperatures and alerts per sensor and UTC day, written as a table."""
     valid = readings(spark, folder).where(F.col("ts_sec") < SECONDS_LIMIT)
-    day = F.to_date(F.timestamp_seconds("ts_sec")).alias("report_date")
-    jumps = jump_alert_readings(spark, folder).select("seq").join(valid.select("seq", "id", "ts_sec"), "seq").select("id", day, F.lit("jump").alias("kind"))
-    rises = rising_alert_event_clock(spark, folder).select("id", F.to_date("fire_at").alias("report_date"), F.lit("rising").alias("kind"))
+    day = utc_day(F.col("ts_sec")).alias("report_date")
+    # Jumps are found among all readings, then those with a usable time are counted.
+    jumps = jump_alerts(readings(spark, folder)).where(F.col("ts_sec") < SECONDS_LIMIT).select("id", day, F.lit("jump").alias("kind"))
+    rises = rising_alert_event_clock(spark, folder).select("id", utc_day(F.unix_seconds("fire_at")).alias("report_date"), F.lit("rising").alias("kind"))
     rows = valid.select("id", day, F.lit("reading").alias("kind"), "temperature").unionByName(jumps.unionByName(rises), allowMissingColumns=True)
     value = F.col("temperature")
     report = rows.groupBy("id", "report_date").agg(
@@ -86,9 +89,7 @@ def sensor_daily_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("kind") == "jump").alias("jump_alerts"),
         F.count_if(F.col("kind") == "rising").alias("rising_alerts"),
     )
-    path = new_run_dir(spark, "sensor_daily_report") + "/report"
-    write_table(report, path)
-    return spark.read.parquet(path)
+    return write_table(report, new_run_dir(spark, "sensor_daily_report") + "/report")
 
 
 def late_reading_report(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:

@@ -32,6 +32,7 @@ from thermoflow.sources.lines import malformed_lines, parsed_readings, tag_lines
 from thermoflow.sources.readings import event_time_readings, valid_readings
 from thermoflow.sources.tables import path_exists, stream_table
 from thermoflow.streaming.carried import RANGE, OrderedStream, PrefixStream
+from thermoflow.streaming.closing import ClosingWindows
 from thermoflow.streaming.runner import latest, read_batch_output, run_until_idle, to_batch_outputs, to_changelog, to_files
 
 # Landed files per micro-batch.  Bounded batches keep a replayed batch, a cached batch
@@ -45,6 +46,7 @@ PYTHON_STATE_FILES_PER_TRIGGER = 64
 RISING_HOLD = 3_000_000
 
 LINE_READING = ["line_no", "id", "ts_sec", "temperature"]
+LINE_READING_DDL = "line_no long, id string, ts_sec long, temperature double"
 READING = ["seq", "id", "ts_sec", "temperature"]
 TOPIC_ORDER = ["rec_time", "topic_partition", "rec_offset"]
 
@@ -138,7 +140,7 @@ def resumable_freezing_split(spark: SparkSession, folder: str, run_dir: str | No
     """The freezing split as a resumable job; returns both outputs as written."""
     run = Run(spark, "resumable_freezing_split", run_dir)
     run_until_idle(start_resumable_freezing_split(spark, folder, run.out, run.checkpoint, trigger=None))
-    return spark.read.parquet(run.out).select(*LINE_READING, "output")
+    return spark.read.schema(f"{LINE_READING_DDL}, output string").parquet(run.out)
 
 
 def kafka_read(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -381,16 +383,23 @@ def arrival_window_min(spark: SparkSession, folder: str, run_dir: str | None = N
 # --- event-time windows with late data ----------------------------------------------
 
 
-def _late_dropping_min(run: Run, spark: SparkSession, folder: str, size: str, slide: str | None, delay: int) -> DataFrame:
-    """Stream-ingest the lines (the parsed readings are the second output), then window.
+def start_closing_windows(
+    spark: SparkSession, folder: str, run_dir: str, size: str, slide: str | None, delay: int, trigger: str | None = "5 seconds"
+) -> tuple[ClosingWindows, StreamingQuery]:
+    """Long-running window minimum over the line stream; closed windows are written as it runs.
 
-    The window result applies the ideal per-row watermark rule over the readings in
-    line order; ``windows.stream_window_min`` is the live form, whose watermark moves
-    once per micro-batch.
+    The parsed readings are the second output.  ``trigger=None`` runs to idle.
     """
+    run = Run(spark, "closing_windows", run_dir)
+    windows_of = ClosingWindows(run.out, size, slide, delay)
     readings = parsed_readings(_line_stream(spark, folder, trim_id=False), ["line_no"])
-    parsed = _files(spark, readings, run)
-    return windows.window_min_drop_late(event_time_readings(parsed), size, slide, delay, ["line_no"])
+    return windows_of, windows_of.start(readings, run.checkpoint, available_now=trigger is None, processing_time=trigger)
+
+
+def _late_dropping_min(run: Run, spark: SparkSession, folder: str, size: str, slide: str | None, delay: int) -> DataFrame:
+    found, query = start_closing_windows(spark, folder, run.root, size, slide, delay, trigger=None)
+    run_until_idle(query)
+    return found.all(spark)
 
 
 def tumbling_min_ascending(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
