@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from thermoflow.operators import alerts, rolling, text
-from thermoflow.operators.ordered import global_prefix_max, keyed_prefix
+from thermoflow.operators.ordered import assign_blocks, global_prefix_max, keyed_prefix
 
 SCHEMA = "seq long, id string, ts_sec long, temperature double"
 
@@ -48,6 +48,16 @@ def test_keyed_prefix_blocks_match_plain_window(spark, skewed):
         assert (v != v and a[k] != a[k]) or abs(a[k] - v) <= 1e-6 * max(1.0, abs(v))
 
 
+def test_blocks_of_a_hot_key_are_even_despite_outliers(spark):
+    rows = spark.range(20_000).select(F.lit("hot").alias("id"), F.when(F.col("id") == 7, F.lit(10**15)).otherwise(F.col("id")).alias("seq"))
+    rows = rows.unionByName(spark.range(3_000).select(F.lit("warm").alias("id"), F.col("id").alias("seq")))
+    for limit in (1_000, 6_000):
+        blocked = assign_blocks(rows, ["id"], ["seq"], limit)
+        sizes = blocked.df.groupBy("id", "_blk").count().collect()
+        assert max(r["count"] for r in sizes) <= 2 * limit
+        assert len(sizes) == blocked.carry_rows + (limit == 6_000)
+
+
 def test_operators_independent_of_block_size(spark, skewed):
     for op, cols in [
         (lambda m: alerts.jump_alerts(skewed, max_group_rows=m), ["seq", "previous_temperature"]),

@@ -6,9 +6,9 @@ lands in one task, and a key that holds a third of all rows then becomes a singl
 of a third of the data.  Here a key is cut into consecutive *blocks* of its order range
 when it holds more than ``max_group_rows`` rows:
 
-1. One aggregation finds the hot keys and their order range.  At most
-   ``rows / max_group_rows`` keys can be hot, so that table has a proven size bound; it
-   is broadcast when under ``BROADCAST_ROW_LIMIT`` and shuffle-joined otherwise.
+1. One aggregation finds the hot keys, another the quantiles of their order that cut them
+   into even blocks.  At most ``rows / max_group_rows`` keys can be hot, so that table has a
+   proven size bound; it is broadcast when small and shuffle-joined otherwise.
 2. Window functions run over ``partitionBy(key, block)``: bounded groups.
 3. For hot keys, a small per-block summary (count, sum, last and first values) is
    scanned in block order to give each block what came before it (its *carry*), which is
@@ -39,9 +39,6 @@ DEFAULT_MAX_GROUP_ROWS = 2_000_000
 DEFAULT_ROWS_PER_BLOCK = 1_000_000
 # Largest small side (rows) that is broadcast rather than shuffle-joined.
 BROADCAST_ROW_LIMIT = 500_000
-# Blocks per hot key are over-split by this factor, so uneven order ranges still give
-# groups near the target size.
-OVERSPLIT = 4
 
 BLK = "_blk"
 HOT = "_hot"
@@ -81,35 +78,51 @@ def assign_blocks(
     order: list[str],
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
 ) -> Blocked:
-    """Cut keys with more than ``max_group_rows`` rows into blocks of their order range.
+    """Cut keys with more than ``max_group_rows`` rows into even blocks of their order.
 
-    Runs one aggregation over ``keys`` and the leading order column (a column-pruned
-    scan with map-side combine).
+    Block borders are approximate quantiles of the leading order column, so single values far
+    off don't change them.  Rows with the same value there stay in one block.  Without hot keys
+    this runs one aggregation over ``keys`` only.
     """
     lead = numeric_order(df, order[0])
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(lead).alias("_lo"), F.max(lead).alias("_hi")
-    )
-    n_blocks_of = (F.ceil(F.col("_n") / F.lit(max_group_rows)) * OVERSPLIT).cast("bigint")
-    stats = stats.withColumn("_nb", F.when(F.col("_n") > max_group_rows, n_blocks_of))
-    summary = stats.agg(F.count("_nb").alias("keys"), F.sum("_nb").alias("blocks"), F.max("_n").alias("largest")).first()
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    blocks = F.ceil(F.col("_rows") / F.lit(max_group_rows)).cast("bigint")
+    sizes = sizes.withColumn("_nb", F.when(F.col("_rows") > max_group_rows, blocks))
+    summary = sizes.agg(F.count("_nb").alias("keys"), F.sum("_nb").alias("blocks"), F.max("_nb").alias("most"), F.max("_rows").alias("largest")).first()
     n_hot, n_blocks, largest = summary["keys"], summary["blocks"] or 0, summary["largest"] or 0
     if n_hot == 0:
         return one_block(df, keys, order, largest)
-    side = cut_lineage(stats.where(F.col("_nb").isNotNull()).select(*keys, "_lo", "_hi", "_nb"), "hot_keys")
+    hot = sizes.where(F.col("_nb").isNotNull()).select(*keys, "_nb")
     if n_hot <= BROADCAST_ROW_LIMIT:
+        hot = F.broadcast(hot)
+    borders = df.join(hot, keys).groupBy(*keys).agg(F.max("_nb").alias("_nb"), even_borders(lead, summary["most"]).alias("_borders"))
+    side = cut_lineage(borders, "hot_keys")
+    if n_hot * summary["most"] <= BROADCAST_ROW_LIMIT:
         side = F.broadcast(side)
-    span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
-    blk = F.floor((lead - F.col("_lo")).cast("double") / span * F.col("_nb"))
+    # Keys with fewer blocks than the largest one use every so many of their borders.
+    blk = F.floor(place_among(lead, F.col("_borders"), summary["most"]) * F.col("_nb") / F.lit(summary["most"]))
     out = (
         df.join(side, keys, "left")
         .withColumn(HOT, F.col("_nb").isNotNull())
-        .withColumn(BLK, F.coalesce(blk, F.lit(0)).cast("bigint"))
-        .drop("_lo", "_hi", "_nb")
+        .withColumn(BLK, F.when(F.col("_nb").isNull(), F.lit(0)).otherwise(blk).cast("bigint"))
+        .drop("_borders", "_nb")
     )
     return Blocked(out, keys, order, int(n_blocks), largest)
 
 
+def even_borders(value: Column, parts: int) -> Column:
+    """Aggregate: the values that cut the rows into about equal ``parts``, whatever their spread."""
+    shares = [i / parts for i in range(1, parts)] or [1.0]
+    return F.percentile_approx(value, shares, max(10_000, 10 * parts))
+
+
+def place_among(value: Column, borders: Column, parts: int) -> Column:
+    """How many of ``parts - 1`` sorted borders lie below ``value``, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(max(parts - 1, 1).bit_length()))])
+    below = lambda at: (at <= parts - 1) & F.coalesce(F.get(borders, at - 1) < value, F.lit(False))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(below(at + step), at + step).otherwise(at))
+
+
 def added(before: Column, now: Column) -> Column:
     """Sum of two partial sums, either of which is null while only nulls have been seen."""
     return F.when(before.isNull(), now).when(now.isNull(), before).otherwise(before + now)
@@ -226,17 +239,16 @@ def global_prefix_max(
     scanned in parallel and the block maxima (one row per block) give each block the
     maximum of everything before it.
     """
-    lead = numeric_order(df, order[0])
-    st = df.agg(F.count(F.lit(1)).alias("n"), F.min(lead).alias("lo"), F.max(lead).alias("hi")).first()
-    n, lo, hi = st["n"], st["lo"], st["hi"]
+    n = df.count()
     upper = Window.currentRow if inclusive else -1
     if n <= rows_per_block:
         # Bounded by rows_per_block: a single ordered scan is cheapest.
         w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
         return df.withColumn(out, F.max(value).over(w))
-    nb = math.ceil(n / rows_per_block) * OVERSPLIT
-    span = float(hi - lo) + 1.0
-    blocked = df.withColumn(BLK, F.floor((lead - F.lit(lo)).cast("double") / F.lit(span) * F.lit(nb)).cast("bigint"))
+    nb = math.ceil(n / rows_per_block)
+    lead = numeric_order(df, order[0])
+    borders = df.agg(even_borders(lead, nb)).first()[0]
+    blocked = df.withColumn(BLK, place_among(lead, F.lit(borders), nb).cast("bigint"))
     w = Window.partitionBy(BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     within = blocked.withColumn(out, F.max(value).over(w))
     block_max = blocked.groupBy(BLK).agg(F.max(value).alias("_bm"))
