@@ -24,8 +24,8 @@ _LEADING = re.compile(rf"{_BLANK}*")
 # The split pattern looks ahead at every character of a run of white space, and runs out of
 # stack on very long ones.
 _LONG_RUN = 10_000
-# Characters and ids remembered per process.
-_MOST_BYTES = 32 << 20
+# Memory for remembered pieces per process; every piece takes about 200 bytes beside its content.
+_MOST_BYTES = 20 << 20
 
 
 def byte_characters() -> dict[int, str]:
@@ -65,7 +65,7 @@ class ByteBpe(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self._encode(piece), dtype="<u4").tobytes()
-        self.held += len(piece) + len(ids) + 100
+        self.held += len(piece) + len(ids) + 200
         self[piece] = ids
         return ids
 

@@ -74,7 +74,7 @@ def _power_table(name: str, base: np.uint64, n: int) -> np.ndarray:
         table = np.full(max(n, BLOCK_BYTES + 1), base, dtype=np.uint64)
         table[0] = 1
         known = np.multiply.accumulate(table)
-        if n <= 4 * BLOCK_BYTES:
+        if n <= BLOCK_BYTES + 1:
             _powers[name] = known
     return known
 
