@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, spark_rows
@@ -92,3 +93,24 @@ def test_topic_alerts_are_published_once(spark, sf0001, tmp_path):
     for key, text in got.items():
         name, middle, last = text.rsplit(", ", 2)
         assert [name, float(middle), float(last)] == [want[key][0], float(want[key][1]), want[key][2]]
+
+
+@pytest.mark.parametrize("max_group_rows", [1, 7, 30, 1000])
+def test_fold_with_mergeable_state_is_the_same_for_every_block_size(spark, max_group_rows):
+    """Running count and maximum; their state covers all earlier rows, so no lookback would do."""
+    rows = [(i, "hot" if i % 4 else f"s{i % 12}", float((i * 37) % 101)) for i in range(200)]
+
+    def fold(key, batch, state):
+        n, top = state or (0, float("-inf"))
+        out = batch[["seq", "id"]].assign(n=range(n + 1, n + 1 + len(batch)), top=np.maximum(batch["t"].cummax(), top))
+        return out, (n + len(batch), float(out["top"].iloc[-1]))
+
+    df = spark.createDataFrame(rows, "seq long, id string, t double").repartition(3)
+    merge = lambda a, b: (a[0] + b[0], max(a[1], b[1]))
+    got = custom.keyed_fold_batch(df, ["id"], ["seq"], fold, "seq long, id string, n long, top double", merge=merge, max_group_rows=max_group_rows)
+    want, seen = [], {}
+    for seq, key, t in rows:
+        n, top = seen.get(key, (0, t))
+        seen[key] = (n + 1, max(top, t))
+        want.append((seq, key, *seen[key]))
+    assert sorted(map(tuple, got.collect())) == want

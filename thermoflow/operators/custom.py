@@ -6,6 +6,7 @@ Column-returning callables stay JVM-side.  Opaque Python runs in Arrow batches
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -159,6 +160,7 @@ def keyed_fold_batch(
     out_schema: str,
     *,
     lookback: int | None = None,
+    merge: Callable[[tuple, tuple], tuple] | None = None,
     max_group_rows: int = ordered.DEFAULT_MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Run an ordered per-key fold over a table, streaming through sorted partitions.
@@ -174,10 +176,24 @@ def keyed_fold_batch(
     are then cut into blocks of their order range (``ordered.assign_blocks``), and each
     block runs in its own task after the fold is primed, output discarded, with the
     ``lookback`` rows that come before the block.  Results equal the one-task fold.
+
+    A fold whose state covers all earlier rows can run in blocks too if ``merge(a, b)`` gives the
+    state after some rows from ``a``, the state after the first of them, and ``b``, the state that
+    the others leave when folded on their own.  Hot keys are then folded twice: once for the
+    states of their blocks, once for the output.
     """
 
     doubles = double_columns(out_schema)
     segment = list(keys)
+    if lookback is not None and merge is not None:
+        raise ValueError("a fold takes lookback or merge, not both")
+    if merge is not None:
+        blocked = ordered.assign_blocks(df, keys, order, max_group_rows)
+        if blocked.carry_rows == 0:
+            df = blocked.df.drop(ordered.BLK)
+        else:
+            df = blocked.df.withColumn(STATE, F.lit(None).cast("binary")).unionByName(_seeds(blocked, fold, merge))
+            segment = [*keys, ordered.BLK]
     if lookback is not None:
         if lookback < 1:
             raise ValueError("lookback must be at least 1")
@@ -187,17 +203,13 @@ def keyed_fold_batch(
         else:
             df = blocked.df.withColumn(PRIME, F.lit(False)).unionByName(_primers(blocked, lookback))
             segment = [*keys, ordered.BLK]
-    helpers = [c for c in (ordered.BLK, ordered.HOT, PRIME) if c in df.columns]
+    helpers = [c for c in (ordered.BLK, ordered.HOT, PRIME, STATE) if c in df.columns]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
         for batch in batches:
-            starts = (batch[segment] != batch[segment].shift()).any(axis=1).to_numpy()
-            bounds = list(np.flatnonzero(starts)) + [len(batch)]
             outs = []
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                rows = batch.iloc[lo:hi].reset_index(drop=True)
-                seg = tuple(rows.loc[0, segment])
+            for seg, rows in _segments(batch, segment):
                 if seg != current:
                     current, state = seg, None
                 k = seg[: len(keys)]
@@ -206,18 +218,79 @@ def keyed_fold_batch(
                     if prime.any():
                         _, state = fold(k, rows.loc[prime].drop(columns=helpers).reset_index(drop=True), state)
                         rows = rows.loc[~prime].reset_index(drop=True)
+                if STATE in rows.columns:
+                    seed = rows[STATE].notna().to_numpy()
+                    if seed.any():
+                        state = pickle.loads(rows.loc[seed, STATE].iloc[0])
+                        rows = rows.loc[~seed].reset_index(drop=True)
                 if len(rows):
                     out, state = fold(k, rows.drop(columns=helpers), state)
                     outs.append(out)
             if outs:
                 yield mark_nans(pd.concat(outs, ignore_index=True), doubles)
 
-    # Primer rows precede their block's rows in the order, so they are folded first.
-    wired = df.repartition(*segment).sortWithinPartitions(*segment, *order).mapInPandas(run, wire_schema(out_schema))
+    # Primer and seed rows come before their block's rows, so they are met first.
+    within = [*order, F.col(STATE).isNull()] if STATE in df.columns else order
+    wired = df.repartition(*segment).sortWithinPartitions(*segment, *within).mapInPandas(run, wire_schema(out_schema))
     return restore_nans(wired, out_schema)
 
 
 PRIME = "_prime"
+STATE = "_state"
+
+
+def _segments(batch: pd.DataFrame, segment: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """The runs of rows of a sorted batch that are equal in the ``segment`` columns."""
+    starts = (batch[segment] != batch[segment].shift()).any(axis=1).to_numpy()
+    bounds = list(np.flatnonzero(starts)) + [len(batch)]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        rows = batch.iloc[lo:hi].reset_index(drop=True)
+        yield tuple(rows.loc[0, segment]), rows
+
+
+def _seeds(blocked: ordered.Blocked, fold, merge) -> DataFrame:
+    """For every block of a hot key after its first, a row with the state that all blocks before it leave.
+
+    The row is a copy of the block's first row with the state in ``_state``.  Blocks are folded in
+    parallel; only their states, one row per block, are then merged in order.
+    """
+    keys, order = blocked.keys, blocked.order
+    block = [*keys, ordered.BLK]
+    hot = blocked.df.where(F.col(ordered.HOT))
+    schema = T.StructType([*[blocked.df.schema[c] for c in block], T.StructField(STATE, T.BinaryType())])
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=[*block, STATE])
+
+    def left_by_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, None
+        for batch in batches:
+            for seg, rows in _segments(batch, block):
+                if seg != current:
+                    if current is not None:
+                        yield frame([(*current, pickle.dumps(state))])
+                    current, state = seg, None
+                _, state = fold(seg[:-1], rows.drop(columns=[ordered.BLK, ordered.HOT]), state)
+        if current is not None:
+            yield frame([(*current, pickle.dumps(state))])
+
+    def left_before(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, before = None, None
+        for batch in batches:
+            seeds = []
+            for *key, blk, packed in batch.itertuples(index=False, name=None):
+                if key != current:
+                    current, before = key, None
+                if before is not None:
+                    seeds.append((*key, blk, pickle.dumps(before)))
+                state = pickle.loads(packed)
+                before = state if before is None else before if state is None else merge(before, state)
+            yield frame(seeds)
+
+    states = hot.repartition(*block).sortWithinPartitions(*block, *order).mapInPandas(left_by_blocks, schema)
+    before = states.repartition(*keys).sortWithinPartitions(*block).mapInPandas(left_before, schema)
+    firsts = hot.groupBy(*block).agg(F.min_by(F.struct(*blocked.df.columns), F.struct(*order)).alias("_first"))
+    return firsts.join(before, block).select("_first.*", STATE)
 
 
 def _primers(blocked: ordered.Blocked, lookback: int) -> DataFrame:
