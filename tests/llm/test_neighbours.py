@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from thermoflow.llm.neighbours import nearest_neighbours
+from thermoflow.llm.neighbours import nearest_neighbours, partitioned
 
 ROWS = "vec_id long, embedding array<float>, part string"
 
@@ -55,3 +55,25 @@ def test_queries_of_a_small_group_get_all_their_neighbours(spark):
     for r in nearest_neighbours(rows, rows.where("vec_id >= 600")).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append(r.vec_id)
     assert found == {q: [i for i, _ in best] for q, best in brute(vectors, range(600, 615), 20).items()}
+
+
+def test_parts_grow_with_the_table(spark):
+    """Four times the rows: a query meets fewer than twice as many of them, and finds its neighbours."""
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(200, 8))
+    met = []
+    for n in (3000, 12000):
+        values = centres[rng.integers(0, 200, n)] + 0.1 * rng.normal(size=(n, 8))
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, vector array<double>")
+        asked = rows.where("vec_id % 50 = 0")
+        placed, routed = partitioned(rows, asked, k=10, sample=1000, parts=16, part_rows=300)
+        assert placed.count() == placed.select("vec_id").distinct().count() == n
+        sizes = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
+        met.append(sum(sizes.get(r.part, 0) for r in routed.select("part").collect()) / asked.count())
+    assert met[1] < 2 * met[0]
+    found = {}
+    for r in nearest_neighbours(rows, asked, vector_col="vector", k=10, sample=1000, parts=16, part_rows=300).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    wanted = brute(dict(enumerate(values)), found, 10)
+    assert len(found) == 240
+    assert sum(len(found[q] & {i for i, _ in best}) for q, best in wanted.items()) >= 0.9 * 2400

@@ -5,10 +5,15 @@ together.  A small classifier learns the part of a vector, so every row gets a p
 being compared with others, and a query is routed to its most probable parts.  There its
 neighbours are ranked exactly.  How many parts a query visits is set by the recall measured
 on the sample; a query whose parts hold too few rows visits all.
+
+Parts that are too large are cut again in the same way, each from a sample of its own rows, so
+the rows that a query is compared with grow much more slowly than the table.
 """
 
 from __future__ import annotations
 
+import json
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from thermoflow.llm.components import join_summary
 from thermoflow.llm.tables import written
 
+# A part's number is its parent's times this, plus its place from 1 on.
+CHILDREN = 64
+# Rows that are routed to the parts of a part by one call.
+ROUTED_ROWS = 65_536
+
 
 def usable(vector: Column) -> Column:
     """Whether a vector takes part: not null, not zero, every component finite."""
@@ -87,16 +98,19 @@ class PartitionRouter:
         unit = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
         return np.hstack([unit, np.ones((len(unit), 1))]) @ self.weights
 
+    def best(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` most probable parts of every vector, the most probable one first."""
+        return np.argsort(-self.logits(vectors), axis=1, kind="stable")[:, :count]
+
     def parts(self, vector: Column, count: int) -> Column:
-        """The ``count`` most probable parts of a vector, as an array."""
+        """Numbers (from 1 on) of the ``count`` most probable parts of a vector, as an array."""
         router = self
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("array<long>")
         def route(vectors: pa.Array) -> pa.Array:
             if not len(vectors):
-                return pa.array([], pa.list_(pa.int32()))
-            logits = router.logits(_matrix(vectors))
-            best = np.argsort(-logits, axis=1, kind="stable")[:, :count].astype(np.int32)
+                return pa.array([], pa.list_(pa.int64()))
+            best = router.best(_matrix(vectors), count).astype(np.int64) + 1
             offsets = np.arange(0, best.size + 1, best.shape[1], dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(best.ravel()))
 
@@ -157,6 +171,58 @@ def _search(k: int):
     return run
 
 
+def _fit_parts(parts: int, k: int):
+    def run(group: pa.Table) -> pa.Table:
+        """The router of one part; two levels of parts lose less than the first one alone."""
+        router = fit_router(_matrix(group["vector"]), parts, k, recall=0.985)
+        return pa.table({"part": group["part"][:1], "router": pa.array([pickle.dumps(router)], pa.binary())})
+
+    return run
+
+
+def _sent_on(located: DataFrame, routers: DataFrame, every_probe: bool) -> DataFrame:
+    """Move the rows of parts that have a router to the parts below; others stay where they are.
+
+    A row goes to its most probable part, or with ``every_probe`` to all that a query visits.
+    """
+
+    def route(rows: pa.Table, own: pa.Table) -> pa.Table:
+        if not len(rows) or not len(own):
+            return rows.select(["vec_id", "vector", "part"]).slice(0, 0)
+        router = pickle.loads(own["router"][0].as_py())
+        best = router.best(_matrix(rows["vector"]), router.probes if every_probe else 1)
+        moved = rows.take(pa.array(np.repeat(np.arange(len(rows)), best.shape[1])))
+        part = own["part"][0].as_py() * CHILDREN + best.ravel() + 1
+        return pa.table({"vec_id": moved["vec_id"], "vector": moved["vector"], "part": pa.array(part, pa.int64())})
+
+    cut = join_summary(routers.select("part"), "part", located.groupBy("part").agg(F.ceil(F.count("*") / ROUTED_ROWS).alias("blocks")))
+    rows = join_summary(located, "part", cut).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
+    own = routers.join(cut, "part").select("part", "router", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    keys = ["part", "block"]
+    moved = rows.groupBy(*keys).cogroup(own.groupBy(*keys)).applyInArrow(route, "vec_id long, vector array<double>, part long")
+    return located.join(routers.select("part"), "part", "left_anti").select("vec_id", "vector", "part").unionByName(moved)
+
+
+def partitioned(rows: DataFrame, asked: DataFrame, k: int, sample: int, parts: int, part_rows: int) -> tuple[DataFrame, DataFrame]:
+    """``vec_id, vector, part`` of all rows, and of the queries once for each part they visit."""
+    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow()
+    router = fit_router(_matrix(chosen["vector"]), parts, k)
+    placed = written(rows.withColumn("part", router.parts(F.col("vector"), 1)[0]), "neighbours")
+    routed = written(asked.withColumn("parts", router.parts(F.col("vector"), router.probes)).select("vec_id", "vector", F.explode("parts").alias("part")), "neighbours")
+    above = placed.agg(F.count("*").alias("above")).withColumn("parent", F.lit(0).cast("long"))
+    while True:
+        sizes = written(placed.groupBy("part").agg(F.count("*").alias("n")), "neighbours")
+        # A part nearly as large as the one it comes from holds equal vectors; cutting doesn't help there.
+        shrunk = sizes.withColumn("parent", F.floor((F.col("part") - 1) / CHILDREN)).join(above, "parent").where(F.col("n") < 0.9 * F.col("above"))
+        large = written(shrunk.where(F.col("n") > part_rows).select("part", "n"), "neighbours")
+        if large.isEmpty():
+            return placed, routed
+        seen = join_summary(placed, "part", large).where(F.pmod(F.xxhash64("vec_id"), "n") < sample).select("part", "vector")
+        routers = written(seen.groupBy("part").applyInArrow(_fit_parts(parts, k), "part long, router binary"), "neighbours")
+        placed, routed = (written(_sent_on(df, routers, probe), "neighbours") for df, probe in ((placed, False), (routed, True)))
+        above = large.select(F.col("part").alias("parent"), F.col("n").alias("above"))
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -166,14 +232,16 @@ def nearest_neighbours(
     sample: int = 8192,
     parts: int = 16,
     block: int = 8192,
+    part_rows: int = 65_536,
 ) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
 
     Returns ``query_id, rank, vec_id, score``; ranks start at 1 and equal scores go by the
     smaller id.  A row is never its own neighbour.  Vectors that are null or zero, or hold a
     null or non-finite component, take no part, nor do rows without an id or of another length
-    than most.  Rows that repeat an id count once.  The router is fitted on at most ``sample``
-    rows, chosen by a hash of their id; all rows are indexed.
+    than most.  Rows that repeat an id count once.  A router to ``parts`` (63 at most) parts is
+    fitted on about ``sample`` rows, chosen by a hash of their id; all rows are indexed.  Parts of
+    more than ``part_rows`` rows are cut again.
     """
     slim = lambda df: df.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector")).where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
     rows, asked = slim(vectors), slim(queries)
@@ -181,27 +249,23 @@ def nearest_neighbours(
     if common is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows, asked = (df.where(F.size("vector") == common["n"]).dropDuplicates(["vec_id"]) for df in (rows, asked))
-    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow()
-    router = fit_router(_matrix(chosen["vector"]), parts, k)
+    placed, routed = partitioned(rows, asked, k, sample, parts, part_rows)
 
-    placed = written(rows.withColumn("part", router.parts(F.col("vector"), 1)[0]), "neighbours")
-    routed = written(asked.withColumn("parts", router.parts(F.col("vector"), router.probes)), "neighbours")
-    # A part is searched in blocks, so a part that holds very many rows is spread over tasks.
-    size = lambda n: max(1, -(-n // block))
-    held = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
-    row_blocks = {part: size(n) for part, n in held.items()}
-    query_blocks = size(routed.count())
-    blocks_of, rows_of = (F.create_map(*[F.lit(x) for item in m.items() for x in item]) for m in (row_blocks, held))
+    sizes = written(placed.groupBy("part").agg(F.count("*").alias("n")), "neighbours")
     # One row more than asked for, as the query itself may be among them.
-    reached = F.aggregate("parts", F.lit(0).cast("long"), lambda n, part: n + F.coalesce(rows_of[part], F.lit(0)))
-    routed = routed.withColumn("parts", F.when(reached > k, F.col("parts")).otherwise(F.array(*map(F.lit, held))))
-    query_block = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int")
-    left = placed.select("part", F.pmod(F.xxhash64("vec_id"), blocks_of[F.col("part")]).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"), F.lit(0).alias("side"), "vec_id", "vector")
-    right = (
-        routed.select(F.explode("parts").alias("part"), query_block.alias("query_block"), "vec_id", "vector")
-        .where(F.col("part").isin(*row_blocks))
-        .select("part", F.explode(F.sequence(F.lit(0), blocks_of[F.col("part")] - 1)).alias("block"), "query_block", F.lit(1).alias("side"), "vec_id", "vector")
-    )
+    reached = join_summary(routed.select("vec_id", "part"), "part", sizes).groupBy("vec_id").agg(F.sum("n").alias("n")).where(F.col("n") > k)
+    few = written(asked.join(reached, "vec_id", "left_anti"), "neighbours")
+    if not few.isEmpty():
+        everywhere = F.from_json(F.lit(json.dumps([r["part"] for r in sizes.select("part").collect()])), "array<long>")
+        routed = routed.join(few, "vec_id", "left_anti").unionByName(few.withColumn("part", F.explode(everywhere)))
+    # A part is searched in blocks, so one that holds very many rows or queries is spread over tasks.
+    in_blocks = lambda count, name: F.ceil(count / F.lit(block)).alias(name)
+    asked_in = routed.groupBy("part").agg(in_blocks(F.count("*"), "query_blocks"))
+    blocks = written(sizes.join(asked_in, "part").select("part", in_blocks(F.col("n"), "row_blocks"), "query_blocks"), "neighbours")
+    own = lambda of: F.pmod(F.xxhash64("vec_id"), of)
+    every = lambda of: F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
+    left = join_summary(placed, "part", blocks).select("part", own("row_blocks").alias("block"), every("query_blocks").alias("query_block"), F.lit(0).alias("side"), "vec_id", "vector")
+    right = join_summary(routed, "part", blocks).select("part", every("row_blocks").alias("block"), own("query_blocks").alias("query_block"), F.lit(1).alias("side"), "vec_id", "vector")
     found = left.unionByName(right).groupBy("part", "block", "query_block").applyInArrow(_search(k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
