@@ -66,9 +66,9 @@ def test_parts_grow_with_the_table(spark):
         values = centres[rng.integers(0, 200, n)] + 0.1 * rng.normal(size=(n, 8))
         rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, vector array<double>")
         asked = rows.where("vec_id % 50 = 0")
-        placed, routed = partitioned(rows, asked, k=10, sample=1000, parts=16, part_rows=300)
+        placed, routed, sizes = partitioned(rows, asked, k=10, sample=1000, parts=16, part_rows=300)
         assert placed.count() == placed.select("vec_id").distinct().count() == n
-        sizes = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
+        sizes = {r["part"]: r["n"] for r in sizes.collect()}
         met.append(sum(sizes.get(r.part, 0) for r in routed.select("part").collect()) / asked.count())
     assert met[1] < 2 * met[0]
     found = {}

@@ -45,8 +45,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _nearest(vectors: np.ndarray, k: int) -> np.ndarray:
     """Exact neighbours inside the sample, in blocks of rows."""
     out = []
-    for start in range(0, len(vectors), 512):
-        scores = vectors[start : start + 512] @ vectors.T
+    for start in range(0, len(vectors), 128):
+        scores = vectors[start : start + 128] @ vectors.T
         scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -np.inf
         out.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
     return np.vstack(out)
@@ -203,8 +203,8 @@ def _sent_on(located: DataFrame, routers: DataFrame, every_probe: bool) -> DataF
     return located.join(routers.select("part"), "part", "left_anti").select("vec_id", "vector", "part").unionByName(moved)
 
 
-def partitioned(rows: DataFrame, asked: DataFrame, k: int, sample: int, parts: int, part_rows: int) -> tuple[DataFrame, DataFrame]:
-    """``vec_id, vector, part`` of all rows, and of the queries once for each part they visit."""
+def partitioned(rows: DataFrame, asked: DataFrame, k: int, sample: int, parts: int, part_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``vec_id, vector, part`` of all rows, and of the queries once for each part they visit; the parts' sizes."""
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow()
     router = fit_router(_matrix(chosen["vector"]), parts, k)
     placed = written(rows.withColumn("part", router.parts(F.col("vector"), 1)[0]), "neighbours")
@@ -212,11 +212,14 @@ def partitioned(rows: DataFrame, asked: DataFrame, k: int, sample: int, parts: i
     above = placed.agg(F.count("*").alias("above")).withColumn("parent", F.lit(0).cast("long"))
     while True:
         sizes = written(placed.groupBy("part").agg(F.count("*").alias("n")), "neighbours")
+        large = sizes.where(F.col("n") > part_rows)
+        if large.isEmpty():
+            return placed, routed, sizes
         # A part nearly as large as the one it comes from holds equal vectors; cutting doesn't help there.
-        shrunk = sizes.withColumn("parent", F.floor((F.col("part") - 1) / CHILDREN)).join(above, "parent").where(F.col("n") < 0.9 * F.col("above"))
-        large = written(shrunk.where(F.col("n") > part_rows).select("part", "n"), "neighbours")
+        shrunk = large.withColumn("parent", F.floor((F.col("part") - 1) / CHILDREN)).join(above, "parent").where(F.col("n") < 0.9 * F.col("above"))
+        large = written(shrunk.select("part", "n"), "neighbours")
         if large.isEmpty():
-            return placed, routed
+            return placed, routed, sizes
         seen = join_summary(placed, "part", large).where(F.pmod(F.xxhash64("vec_id"), "n") < sample).select("part", "vector")
         routers = written(seen.groupBy("part").applyInArrow(_fit_parts(parts, k), "part long, router binary"), "neighbours")
         placed, routed = (written(_sent_on(df, routers, probe), "neighbours") for df, probe in ((placed, False), (routed, True)))
@@ -249,9 +252,7 @@ def nearest_neighbours(
     if common is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows, asked = (df.where(F.size("vector") == common["n"]).dropDuplicates(["vec_id"]) for df in (rows, asked))
-    placed, routed = partitioned(rows, asked, k, sample, parts, part_rows)
-
-    sizes = written(placed.groupBy("part").agg(F.count("*").alias("n")), "neighbours")
+    placed, routed, sizes = partitioned(rows, asked, k, sample, parts, part_rows)
     # One row more than asked for, as the query itself may be among them.
     reached = join_summary(routed.select("vec_id", "part"), "part", sizes).groupBy("vec_id").agg(F.sum("n").alias("n")).where(F.col("n") > k)
     few = written(asked.join(reached, "vec_id", "left_anti"), "neighbours")
