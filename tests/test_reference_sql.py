@@ -6,6 +6,7 @@ import pytest
 
 from frames import assert_same_rows, duck_rows, spark_rows
 from thermoflow.plans import custom_jobs as C
+from thermoflow.plans import feed_jobs as F
 from thermoflow.plans import line_jobs as L
 from thermoflow.plans import merged_jobs as M
 from thermoflow.plans import readings_jobs as R
@@ -53,6 +54,11 @@ CASES = [
     (P.sensor_outages, P.SENSOR_OUTAGES_SQL),
     (P.hourly_top_words, P.HOURLY_TOP_WORDS_SQL),
     (P.late_reading_report, P.LATE_READINGS_SQL),
+    (F.sensor_current_state, F.CURRENT_STATE_SQL),
+    (F.feed_agreement, F.FEED_AGREEMENT_SQL),
+    (F.feed_health_report, F.FEED_HEALTH_SQL),
+    (F.sensor_hourly_exposure, F.HOURLY_EXPOSURE_SQL),
+    (F.published_min_corrections, F.MIN_CORRECTIONS_SQL),
 ]
 
 
