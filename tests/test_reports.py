@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from frames import TABLES, assert_same_rows, spark_rows
-from thermoflow.plans import custom_jobs, line_jobs, merged_jobs, readings_jobs, report_jobs, stream_jobs
+from thermoflow.plans import custom_jobs, feed_jobs, line_jobs, merged_jobs, readings_jobs, report_jobs, stream_jobs
 
 
-@pytest.mark.parametrize("job", [report_jobs.sensor_daily_report, report_jobs.hourly_top_words, merged_jobs.reading_history_load])
+@pytest.mark.parametrize("job", [report_jobs.sensor_daily_report, report_jobs.hourly_top_words, merged_jobs.reading_history_load, feed_jobs.feed_health_report])
 def test_days_and_hours_are_utc_in_every_time_zone(spark, sf0001, job):
     usual = spark_rows(job(spark, sf0001))
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
@@ -84,3 +84,24 @@ def test_jobs_run_on_empty_tables(spark, sf0001, tmp_path, job):
     for table in TABLES:
         pq.write_table(pq.read_table(f"{sf0001}/{table}.parquet").slice(0, 0), f"{tmp_path}/{table}.parquet")
     assert job(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("job", [feed_jobs.sensor_current_state, feed_jobs.feed_agreement, feed_jobs.feed_health_report])
+def test_feed_jobs_run_on_empty_tables(spark, sf0001, tmp_path, job):
+    test_jobs_run_on_empty_tables(spark, sf0001, tmp_path, job)
+
+
+def test_current_state_resumes_and_ignores_older_readings(spark, sf0001, tmp_path):
+    """The newer half of every feed lands first; the older half changes only sensors it alone knows."""
+    halves = {}
+    for table in ("sensor_readings", "sensor_lines", "topic_records"):
+        rows = pq.read_table(f"{sf0001}/{table}.parquet")
+        (tmp_path / f"{table}.parquet").mkdir()
+        halves[table] = rows.slice(0, len(rows) // 2)
+        pq.write_table(rows.slice(len(rows) // 2), f"{tmp_path}/{table}.parquet/newer.parquet")
+    run_dir = f"{tmp_path}/run"
+    feed_jobs.sensor_current_state(spark, str(tmp_path), run_dir)
+    for table, rows in halves.items():
+        pq.write_table(rows, f"{tmp_path}/{table}.parquet/older.parquet")
+    resumed = feed_jobs.sensor_current_state(spark, str(tmp_path), run_dir)
+    assert_same_rows(spark_rows(resumed), spark_rows(feed_jobs.sensor_current_state(spark, sf0001)))
