@@ -6,26 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.functions.time import utc_day
-from thermoflow.plans.line_jobs import TRIMMED_LINE_READINGS_SQL, line_readings
-from thermoflow.plans.readings_jobs import readings
-from thermoflow.plans.topic_jobs import TOPIC_INGEST_SQL, topic_readings
+from thermoflow.plans.line_jobs import TRIMMED_LINE_READINGS_SQL
+from thermoflow.plans.topic_jobs import TOPIC_INGEST_SQL
 from thermoflow.session import new_run_dir
-from thermoflow.sources.kafka import parse_records
-from thermoflow.sources.lines import malformed_lines, tag_lines
-from thermoflow.sources.readings import merge_sources
+from thermoflow.sources.kafka import tag_records
+from thermoflow.sources.lines import PARSED, tag_lines
+from thermoflow.sources.readings import merge_sources, valid_readings
+from thermoflow.sources.sinks import write_table
 from thermoflow.sources.tables import path_exists, read_table
 
 
+def feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the typed source, the landed lines and the topic.
+
+    Rows that give no reading have a null temperature.
+    """
+    parsed = [f"{PARSED}.id", f"{PARSED}.ts_sec", F.when(F.col(f"{PARSED}.ok"), F.col(f"{PARSED}.temperature")).alias("temperature")]
+    nowhere = F.lit(None).alias("part_no")
+    typed = read_table(spark, folder, "sensor_readings").select(nowhere, F.col("seq").alias("position"), "id", "ts_sec", "temperature")
+    lines = tag_lines(read_table(spark, folder, "sensor_lines")).select(nowhere, F.col("line_no").alias("position"), *parsed)
+    records = tag_records(read_table(spark, folder, "topic_records"))
+    topic = records.select(F.col("topic_partition").alias("part_no"), F.col("rec_offset").alias("position"), *parsed)
+    return merge_sources({"readings": typed, "lines": lines, "topic": topic})
+
+
 def merged_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings from the typed source, the landed lines and the topic in one frame."""
-    typed = readings(spark, folder).select(F.lit(None).alias("part_no"), F.col("seq").alias("position"), "id", "ts_sec", "temperature")
-    lines = line_readings(read_table(spark, folder, "sensor_lines"), trim_id=True).select(
-        F.lit(None).alias("part_no"), F.col("line_no").alias("position"), "id", "ts_sec", "temperature"
-    )
-    topic = topic_readings(spark, folder).select(
-        F.col("topic_partition").alias("part_no"), F.col("rec_offset").alias("position"), "id", "ts_sec", "temperature"
-    )
-    return merge_sources({"readings": typed, "lines": lines, "topic": topic})
+    return valid_readings(feed_rows(spark, folder))
 
 
 HISTORY_KEY = ["id", "ts_sec", "temperature"]
@@ -33,20 +40,6 @@ HISTORY_KEY = ["id", "ts_sec", "temperature"]
 SECONDS_LIMIT = 100_000_000_000
 
 
-def unusable_rows(spark: SparkSession, folder: str, repaired: DataFrame) -> DataFrame:
-    """``feed, part_no, position`` of every row that gives no usable reading."""
-    lines = malformed_lines(tag_lines(read_table(spark, folder, "sensor_lines")), ["line_no"])
-    records = parse_records(read_table(spark, folder, "topic_records"))[1]
-    typed = read_table(spark, folder, "sensor_readings").where("temperature is null")
-    nowhere = F.lit(None).cast("int").alias("part_no")
-    return (
-        repaired.where("not usable").select(F.col("source").alias("feed"), "part_no", "position")
-        .unionByName(lines.select(F.lit("lines").alias("feed"), nowhere, F.col("line_no").alias("position")))
-        .unionByName(records.select(F.lit("topic").alias("feed"), F.col("topic_partition").alias("part_no"), F.col("rec_offset").alias("position")))
-        .unionByName(typed.select(F.lit("readings").alias("feed"), nowhere, F.col("seq").alias("position")))
-    )
-
-
 def reading_history_load(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
     """Load all three feeds into one history table, a folder per UTC day; returns the table.
 
@@ -54,9 +47,12 @@ def reading_history_load(spark: SparkSession, folder: str, history: str | None =
     are one, by whichever feed and however often they came, so loading the same input again
     into ``history`` adds nothing.  Unusable rows are listed once in ``<history>_quarantine``.
     """
-    history = history or new_run_dir(spark, "reading_history_load") + "/history"
+    work = new_run_dir(spark, "reading_history_load")
+    history = history or work + "/history"
     seconds = F.when(F.col("ts_sec") >= SECONDS_LIMIT, F.floor(F.col("ts_sec") / 1000)).otherwise(F.col("ts_sec")).cast("long")
-    repaired = merged_readings(spark, folder).withColumn("ts_sec", seconds).withColumn("usable", F.col("ts_sec").between(0, SECONDS_LIMIT - 1))
+    usable = F.col("temperature").isNotNull() & F.col("ts_sec").between(0, SECONDS_LIMIT - 1)
+    # Stored first: the history and the quarantine both come from it, and text is parsed once.
+    repaired = write_table(feed_rows(spark, folder).withColumn("ts_sec", seconds).withColumn("usable", F.coalesce(usable, F.lit(False))), work + "/rows")
     new = repaired.where("usable").select(*HISTORY_KEY).dropDuplicates(HISTORY_KEY).withColumn("event_date", utc_day(F.col("ts_sec")))
     schema = "id string, ts_sec long, temperature double, event_date date"
     if path_exists(spark, history):
@@ -65,7 +61,8 @@ def reading_history_load(spark: SparkSession, folder: str, history: str | None =
     # Few files per day; adaptive execution splits a day that holds far more than most.
     new.select(*HISTORY_KEY, "event_date").hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(history)
 
-    quarantine, unusable = history + "_quarantine", unusable_rows(spark, folder, repaired)
+    quarantine = history + "_quarantine"
+    unusable = repaired.where("not usable").select(F.col("source").alias("feed"), "part_no", "position")
     if path_exists(spark, quarantine):
         there = spark.read.schema(unusable.schema).parquet(quarantine)
         same = [unusable[c].eqNullSafe(there[c]) for c in unusable.columns]

@@ -63,6 +63,12 @@ def decode_values(records: DataFrame) -> DataFrame:
     return records.select(*RECORD_ID, utf8_text(F.col("rec_value")).alias("value"))
 
 
+def tag_records(records: DataFrame, trim_id: bool = True) -> DataFrame:
+    """Records with their decoded body ``value`` and its parse result; bad records stay."""
+    decoded = records.select(*RECORD_ID, "rec_time", utf8_text(F.col("rec_value")).alias("value"))
+    return tag_lines(decoded, "value", trim_id)
+
+
 def parse_records(records: DataFrame, trim_id: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split records into ``(readings, quarantine)``.
 
@@ -70,8 +76,7 @@ def parse_records(records: DataFrame, trim_id: bool = True) -> tuple[DataFrame,
     ``rec_time``); a null body, a JSON body or any parse failure is malformed and kept in
     the quarantine with its partition, offset and decoded text.
     """
-    decoded = records.select(*RECORD_ID, "rec_time", utf8_text(F.col("rec_value")).alias("value"))
-    tagged = tag_lines(decoded, "value", trim_id)
+    tagged = tag_records(records, trim_id)
     keep = [*RECORD_ID, "rec_time"]
     return parsed_readings(tagged, keep), malformed_lines(tagged, RECORD_ID)
 
