@@ -40,6 +40,9 @@ DEFAULT_ROWS_PER_BLOCK = 1_000_000
 # Largest small side (rows) that is broadcast rather than shuffle-joined.
 BROADCAST_ROW_LIMIT = 500_000
 
+# Rows that one task sorts or groups at a time, however large the table.
+ROWS_PER_TASK = 250_000
+
 BLK = "_blk"
 HOT = "_hot"
 
@@ -67,6 +70,17 @@ def numeric_order(df: DataFrame, name: str) -> Column:
     return F.col(name)
 
 
+def even_tasks(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal out ``rows`` rows by ``keys`` so that a task gets about ``ROWS_PER_TASK`` of them.
+
+    Sorting and grouping by these keys and further ones then needs no other exchange, and the
+    memory of a task stays the same while the table grows.
+    """
+    if rows <= ROWS_PER_TASK:
+        return df.repartition(*keys)
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK)), *keys)
+
+
 def one_block(df: DataFrame, keys: list[str], order: list[str], largest: int) -> Blocked:
     """Every key as one block, for keys known to have at most ``largest`` rows."""
     return Blocked(df.withColumn(BLK, F.lit(0).cast("bigint")), keys, order, 0, largest)

@@ -275,7 +275,8 @@ def stream_word_count(spark: SparkSession, folder: str, run_dir: str | None = No
     """Running count per word at each occurrence over the line stream."""
     lines = stream_table(spark, folder, "word_lines", FILES_PER_TRIGGER)
     words = text.line_tokens(lines).where(F.length("token") > 0).withColumnRenamed("token", "word").select("line_no", "token_pos", "word")
-    return _prefix(Run(spark, "stream_word_count", run_dir), words, ["word"], ["line_no", "token_pos"], count="count")
+    counted = _prefix(Run(spark, "stream_word_count", run_dir), words, ["word"], ["line_no", "token_pos"], count="count")
+    return counted.select("line_no", "token_pos", "word", "count")
 
 
 def _rising_stream(run: Run) -> OrderedStream:

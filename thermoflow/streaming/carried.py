@@ -20,6 +20,7 @@ goes further back.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from thermoflow.operators.ordered import DEFAULT_MAX_GROUP_ROWS, added, assign_blocks, drop_blocks, join_per_key, keyed_prefix, numeric_order, one_block
+from thermoflow.operators.ordered import DEFAULT_MAX_GROUP_ROWS, ROWS_PER_TASK, added, assign_blocks, drop_blocks, even_tasks, join_per_key, keyed_prefix, numeric_order, one_block
 from thermoflow.sources.tables import child_names, path_exists
 
 BATCH = "batch_id"
@@ -73,22 +74,24 @@ class OrderedStream:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Work on one micro-batch; a replayed one replaces what it has written before."""
         first = not path_exists(batch.sparkSession, f"{self.path}/state")
-        if first:
-            # Read twice: for the width of the ranges, and to be stored.
-            batch.persist()
+        # Read several times: for its size, the width and borders of the ranges, and to be stored.
+        batch.persist()
         try:
-            width = self._range_width(batch)
+            width, n = self._range_width(batch), batch.count()
             if width:
-                self._write_ranges(batch, batch_id, width, first)
+                self._write_ranges(batch, batch_id, width, n, first)
         finally:
-            if first:
-                batch.unpersist()
+            batch.unpersist()
 
-    def _write_ranges(self, batch: DataFrame, batch_id: int, width: float, first: bool) -> None:
-        spark, counted = batch.sparkSession, Observation()
+    def _write_ranges(self, batch: DataFrame, batch_id: int, width: float, n: int | None, first: bool) -> None:
+        spark = batch.sparkSession
         ranged = batch.withColumn(RANGE, F.floor(numeric_order(batch, self.order[0]) / F.lit(width)).cast("long"))
-        rows = self._store(ranged.observe(counted, F.count(F.lit(1)).alias("rows")), "rows", batch_id, by_range=True)
-        n = counted.get["rows"]
+        if n > ROWS_PER_TASK:
+            # Writing into folders sorts a task's rows, so a task gets a part of the order, not a whole file.
+            ranged = ranged.repartitionByRange(math.ceil(n / ROWS_PER_TASK), self.order[0])
+        rows = self._store(ranged, "rows", batch_id, by_range=True)
+        if n > ROWS_PER_TASK:
+            rows = even_tasks(rows, n, *self.cell)
         span = rows.groupBy(*self.cell).agg(F.min(F.struct(*self.order)).alias("_begins"), F.max(F.struct(*self.order)).alias(_REACHED))
         earlier: dict[int, list[int]] = {}
         if not first:
@@ -258,6 +261,9 @@ class PrefixStream:
     def read(self, spark: SparkSession) -> DataFrame:
         """The scanned rows of everything read so far."""
         rows, cells = self.stream.read(spark)
+        n = rows.count()
+        if n > ROWS_PER_TASK:
+            rows = even_tasks(rows, n, *self.keys, RANGE)
         by_range = Window.partitionBy(*self.keys).orderBy(RANGE)
         before = by_range.rowsBetween(Window.unboundedPreceding, -1)
         carry = cells.select(
