@@ -34,3 +34,14 @@ def test_running_word_count_deals_out_large_files(spark, tmp_path, monkeypatch):
         assert [r["count"] for r in counted.where(F.col("word") == word).orderBy("line_no").collect()] == list(range(1, n + 1))
     stored = spark.read.parquet(f"{tmp_path}/run/out/rows").groupBy(F.input_file_name()).count()
     assert stored.agg(F.max("count")).first()[0] < 600
+
+
+def test_short_windows_deal_out_readings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 100, raising=False)
+    readings_table(spark, str(tmp_path), 2000)
+    found = readings_jobs.sliding_min_readings(spark, str(tmp_path))
+    assert re.search(r"RepartitionByExpression .*, 20\b", plan_of(found))
+    timed = readings_jobs.event_time_readings(readings_jobs.readings(spark, str(tmp_path)))
+    plain = windows.window_min(timed, "15 seconds", "5 seconds")
+    assert found.count() == plain.count() > 2500
+    assert found.exceptAll(plain).count() == 0

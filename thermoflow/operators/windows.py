@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.functions.numbers import nan_aware_min
-from thermoflow.operators.ordered import DEFAULT_ROWS_PER_BLOCK, global_prefix_max
+from thermoflow.operators.ordered import DEFAULT_ROWS_PER_BLOCK, even_tasks, global_prefix_max
 
+# Seconds of a key's readings that stay together when short windows are computed.
+SPAN = 3600
 WINDOW_COLUMNS = ["window_start", "window_end"]
 
 
@@ -38,6 +40,27 @@ def window_min(
     )
 
 
+def short_window_min(
+    df: DataFrame, size: int, slide: int, ts: str = "ts_sec", key: str = "id", value: str = "temperature", out: str = "min_temperature"
+) -> DataFrame:
+    """``window_min`` for windows of ``size`` seconds so short that most hold few rows.
+
+    Grouping before the exchange would then save nothing and hold every row once per window.
+    Instead rows are dealt out by key and span of time first, those near a border to both
+    spans, and are copied into their windows only there.
+    """
+    newest = F.col(ts) - F.pmod(F.col(ts), F.lit(slide))
+    oldest = newest - (size - 1) // slide * slide
+    span = lambda second: F.floor(second / SPAN)
+    spread = df.select(key, value, ts, F.explode(F.array_distinct(F.array(span(oldest), span(newest)))).alias("_span"))
+    dealt = even_tasks(spread, df.count(), key, "_span")
+    windows = dealt.select(key, value, ts, "_span", F.explode(F.sequence(oldest, newest, F.lit(slide).cast("long"))).alias("_start"))
+    inside = windows.where((span(F.col("_start")) == F.col("_span")) & (F.col("_start") + size > F.col(ts)))
+    return inside.groupBy(key, "_span", "_start").agg(nan_aware_min(F.col(value)).alias(out)).select(
+        key, F.timestamp_seconds("_start").alias("window_start"), F.timestamp_seconds(F.col("_start") + size).alias("window_end"), out
+    )
+
+
 def merge_window_mins(partials: DataFrame, key: str = "id", out: str = "min_temperature") -> DataFrame:
     """Merge partial window minimums (several rows per key and window) into one row each."""
     return partials.groupBy(key, *WINDOW_COLUMNS).agg(nan_aware_min(F.col(out)).alias(out))
