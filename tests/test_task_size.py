@@ -45,3 +45,13 @@ def test_short_windows_deal_out_readings(spark, tmp_path, monkeypatch):
     plain = windows.window_min(timed, "15 seconds", "5 seconds")
     assert found.count() == plain.count() > 2500
     assert found.exceptAll(plain).count() == 0
+
+
+def test_hourly_exposure_deals_out_readings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 100, raising=False)
+    readings_table(spark, str(tmp_path), 2000)
+    found = feed_jobs.sensor_hourly_exposure(spark, str(tmp_path))
+    assert re.search(r"RepartitionByExpression .*, 20\b", plan_of(found))
+    covered = [r["covered_seconds"] for r in found.orderBy("hour_start").collect()]
+    # From second 5 on (no earlier one is usable) to 60 seconds after the last reading.
+    assert covered == [3595, 3600, 3600, 1999 * 7 - 100 + 60 - 3 * 3600]

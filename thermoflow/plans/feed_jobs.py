@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermoflow.functions.numbers import nan_aware_min
 from thermoflow.functions.time import utc_hour
-from thermoflow.operators.ordered import global_prefix_max, keyed_prefix
+from thermoflow.operators.ordered import even_tasks, global_prefix_max, keyed_prefix
 from thermoflow.operators.routing import FREEZING_THRESHOLD, above
 from thermoflow.plans.line_jobs import ASCENDING_10S_MIN_SQL, RAW_ID_LINE_READINGS_SQL, line_readings, parsed_text_sql
 from thermoflow.plans.merged_jobs import MERGED_READINGS_SQL, SECONDS_LIMIT, merged_readings
@@ -111,15 +111,20 @@ def sensor_hourly_exposure(spark: SparkSession, folder: str, hold: int = 60) ->
 
     A reading holds until the sensor's next one, ``hold`` seconds at most.  Repeated deliveries
     count once, and of several readings in a second the last one holds.
+
+    A sensor's hours are worked on apart from each other.  Readings that may end the hold of one
+    from the hour before are looked at there too.
     """
-    valid = readings(spark, folder).where(F.col("ts_sec").between(0, SECONDS_LIMIT - 1))
-    once = valid.groupBy("id", "ts_sec", "temperature").agg(F.min("seq").alias("seq"))
-    last = once.groupBy("id", "ts_sec").agg(F.max_by("temperature", "seq").alias("temperature"))
-    # In reverse order of time, the row before is the next reading.
-    backwards = keyed_prefix(last.withColumn("back", -F.col("ts_sec")), ["id"], ["back"], lasts=["ts_sec"])
-    until = F.least(F.coalesce("ts_sec_prev", F.col("ts_sec") + hold), F.col("ts_sec") + hold)
-    held = backwards.select("id", "temperature", "ts_sec", until.alias("until"))
     hour = lambda second: F.floor(second / 3600) * 3600
+    valid = readings(spark, folder).where(F.col("ts_sec").between(0, SECONDS_LIMIT - 1))
+    seen_in = F.sequence(hour(F.col("ts_sec") - hold), hour(F.col("ts_sec")), F.lit(3600).cast("long"))
+    spread = valid.select("id", "ts_sec", "temperature", "seq", F.explode(seen_in).alias("seen_in"))
+    together = ["id", "seen_in"]
+    once = even_tasks(spread, valid.count(), *together).groupBy(*together, "ts_sec", "temperature").agg(F.min("seq").alias("seq"))
+    last = once.groupBy(*together, "ts_sec").agg(F.max_by("temperature", "seq").alias("temperature"))
+    following = F.lead("ts_sec").over(Window.partitionBy(*together).orderBy("ts_sec"))
+    until = F.least(F.coalesce(following, F.col("ts_sec") + hold), F.col("ts_sec") + hold)
+    held = last.withColumn("until", until).where(F.col("seen_in") == hour(F.col("ts_sec")))
     parts = held.withColumn("hour", F.explode(F.sequence(hour(F.col("ts_sec")), hour(F.col("until") - 1), F.lit(3600).cast("long"))))
     seconds = F.least("until", F.col("hour") + 3600) - F.greatest("ts_sec", "hour")
     t, s = F.col("temperature"), F.col("seconds")
